@@ -66,7 +66,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 def valid_bar_versions(raw: DataFrame) -> DataFrame:
     """Valid rows reduced to distinct versions (exact copies are one version)."""
     version = ["open", "high", "low", "close", "volume", "fetched_at"]
-    return classify_bars(raw).filter(F.col("reason").isNull()).groupBy(*BAR_KEY, *version).agg()
+    return classify_bars(raw).filter(F.col("reason").isNull()).select(*BAR_KEY, *version).distinct()
 
 
 def bar_restatements(raw: DataFrame) -> DataFrame:

@@ -9,18 +9,24 @@ replacement, so a restart after a failed write leaves one copy per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", spread: Column | None = None
+) -> None:
     """Replace the partitions of ``path`` that ``df`` holds; keep all others.
 
     Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one file per task and partition.
+    files per partition instead of one file per task and partition. ``spread``
+    (for example a hash bucket of an id) adds a clustering key so a very large
+    partition is written by several tasks instead of one.
     """
+    keys = [F.col(c) for c in partition_cols] + ([spread] if spread is not None else [])
     (
-        df.repartition(*partition_cols)
+        df.repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
@@ -42,3 +48,16 @@ def read_store(
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.format(fmt).load(path).select(*schema.fieldNames())
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace a whole unpartitioned table."""
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -51,15 +51,17 @@ def bars_quarantine(raw: DataFrame) -> DataFrame:
 def clean_bars(raw: DataFrame) -> DataFrame:
     """One bar per (exchange, symbol, bar_date): the valid row fetched last.
 
-    Ties on ``fetched_at`` go to the largest (close, open, high, low, volume).
+    Ties on ``fetched_at`` go to the largest (close, open, high, low, volume);
+    a missing volume ranks below any volume.
     """
+    return latest_versions(classify_bars(raw).filter(F.col("reason").isNull()))
+
+
+def latest_versions(valid: DataFrame) -> DataFrame:
+    """Reduce valid bar rows (with ``bar_date``) to the latest delivered version per key."""
     latest = F.max(F.struct("fetched_at", "close", "open", "high", "low", "volume")).alias("b")
-    return (
-        classify_bars(raw)
-        .filter(F.col("reason").isNull())
-        .groupBy(*BAR_KEY)
-        .agg(latest)
-        .select(*BAR_KEY, "b.open", "b.high", "b.low", "b.close", "b.volume", "b.fetched_at")
+    return valid.groupBy(*BAR_KEY).agg(latest).select(
+        *BAR_KEY, "b.open", "b.high", "b.low", "b.close", "b.volume", "b.fetched_at"
     )
 
 

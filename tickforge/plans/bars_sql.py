@@ -7,7 +7,8 @@ These state the jobs' results independently of the Spark code and serve as
 test oracles. Fragments are shared as CTE text so every statement is whole.
 """
 
-# Clean vendor bars: date rule, price checks, latest delivery per key.
+# Clean vendor bars: date rule, price checks, latest delivery per key (a missing
+# volume ranks below any volume when two deliveries tie on everything else).
 CLEAN_BARS_CTES = r"""
 raw_bars AS (
   SELECT *,
@@ -33,7 +34,7 @@ clean_bars AS (
   FROM (
     SELECT exchange, symbol, bar_date,
       arg_max({'open': open, 'high': high, 'low': low, 'close': close, 'volume': volume, 'fetched_at': fetched_at},
-              {'f': fetched_at, 'c': close, 'o': open, 'h': high, 'l': low, 'v': volume}) AS b
+              {'f': fetched_at, 'c': close, 'o': open, 'h': high, 'l': low, 'v': coalesce(volume, '-inf'::DOUBLE)}) AS b
     FROM classified_bars WHERE reason IS NULL
     GROUP BY exchange, symbol, bar_date
   )

@@ -198,15 +198,15 @@ sm AS (SELECT *, {_sma('close', 50, P_EX)} AS sma_50, {_sma('close', 100, P_EX)}
 # Stand-in bars from order lines.
 _LINE_BARS = """
 SELECT symbol, bar_date,
-  arg_min(l_extendedprice, {{'s': l_shipdate, 'o': l_orderkey, 'l': l_linenumber, 'p': l_extendedprice}}) AS open,
+  arg_min(l_extendedprice, {{'s': l_shipdate, 'o': l_orderkey, 'l': coalesce(l_linenumber, -2147483648), 'p': l_extendedprice}}) AS open,
   max(l_extendedprice) AS high, min(l_extendedprice) AS low,
-  arg_max(l_extendedprice, {{'s': l_shipdate, 'o': l_orderkey, 'l': l_linenumber, 'p': l_extendedprice}}) AS close,
+  arg_max(l_extendedprice, {{'s': l_shipdate, 'o': l_orderkey, 'l': coalesce(l_linenumber, -2147483648), 'p': l_extendedprice}}) AS close,
   sum(l_quantity) AS volume
 FROM (SELECT *, {symbol} AS symbol, CAST(l_shipdate AS DATE) AS bar_date FROM lineitem) t
-{where}
+WHERE symbol IS NOT NULL AND bar_date IS NOT NULL AND l_extendedprice IS NOT NULL {where}
 GROUP BY symbol, bar_date"""
 
-LINEITEM_WIDE_BARS_SQL = _LINE_BARS.format(symbol="'S' || CAST(l_suppkey AS VARCHAR)", where="WHERE isodow(bar_date) <= 5")
+LINEITEM_WIDE_BARS_SQL = _LINE_BARS.format(symbol="'S' || CAST(l_suppkey AS VARCHAR)", where="AND isodow(bar_date) <= 5")
 LINEITEM_LONG_BARS_SQL = _LINE_BARS.format(symbol="l_returnflag", where="")
 
 LINEITEM_TREND_SNAPSHOT_SQL = f"""WITH wide AS ({LINEITEM_WIDE_BARS_SQL}),

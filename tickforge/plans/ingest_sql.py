@@ -89,3 +89,19 @@ ranked AS (
   FROM clean_bars c JOIN wanted w ON c.symbol = w.symbol WHERE c.exchange = 'MYX'
 )
 SELECT symbol, bar_date, open, high, low, close, volume FROM ranked WHERE rdesc <= 2000"""
+
+# Stream bars: trades count if they arrive before the end of the next day; later ones are dropped.
+TRADES_STREAM_DAILY_BARS_SQL = f"""WITH {VALID_TRADES_CTES},
+t AS (
+  SELECT *, CAST(ts AS DATE) AS bar_date,
+    received_at < CAST(CAST(ts AS DATE) + INTERVAL 2 DAY AS TIMESTAMP) AS counted
+  FROM valid_trades
+),
+bars AS (
+  SELECT exchange, symbol, bar_date,
+    arg_min(price, {{'t': ts, 's': seq, 'p': price}}) AS open, max(price) AS high, min(price) AS low,
+    arg_max(price, {{'t': ts, 's': seq, 'p': price}}) AS close, sum(quantity) AS volume, count(*) AS trades
+  FROM t WHERE counted GROUP BY ALL
+),
+dropped AS (SELECT exchange, symbol, bar_date, count(*) AS dropped FROM t WHERE NOT counted GROUP BY ALL)
+SELECT b.*, coalesce(d.dropped, 0) AS dropped FROM bars b LEFT JOIN dropped d USING (exchange, symbol, bar_date)"""

@@ -124,3 +124,15 @@ MODELS_SCHEMA = T.StructType(
         T.StructField("val_loss", T.ArrayType(D)),
     ]
 )
+
+# One forecast step of an answered request.
+ANSWERS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("symbol", S),
+        T.StructField("kind", S),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("bar_date", T.DateType()),
+        *[T.StructField(c, D) for c in PRICE_COLUMNS],
+    ]
+)

@@ -1,0 +1,342 @@
+"""Stacked LSTM and GRU regressors in NumPy, trained with Adam by back-propagation through time.
+
+These run inside grouped pandas jobs, one small network per symbol and
+look-back, so they are written for batches of a few samples on one core: the
+input projections of a whole batch are one matrix product per layer, and only
+the recurrent product runs per time step.
+
+Layouts (the usual Keras ones, so parameter counts match):
+
+- LSTM layer: kernel (D, 4H), recurrent kernel (H, 4H), bias (4H); gates i, f, c, o;
+  the forget-gate bias starts at 1.
+- GRU layer: kernel (D, 3H), recurrent kernel (H, 3H), bias (2, 3H) for the
+  input and the recurrent part; gates z, r, h; the reset gate applies after
+  the recurrent product.
+- Dense layer: kernel (D, K), bias (K).
+
+Input kernels start Glorot-uniform, recurrent kernels orthogonal, biases zero.
+Every window starts from a zero state.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (np.tanh(0.5 * x) + 1.0)
+
+
+def glorot_uniform(rng: np.random.Generator, shape: tuple[int, int], dtype) -> np.ndarray:
+    limit = np.sqrt(6.0 / (shape[0] + shape[1]))
+    return rng.uniform(-limit, limit, size=shape).astype(dtype)
+
+
+def orthogonal(rng: np.random.Generator, shape: tuple[int, int], dtype) -> np.ndarray:
+    rows, cols = shape
+    a = rng.normal(size=(max(rows, cols), min(rows, cols)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    if rows < cols:
+        q = q.T
+    return np.ascontiguousarray(q[:rows, :cols], dtype=dtype)
+
+
+# ---- layers -----------------------------------------------------------------------------
+
+
+def lstm_forward(x, kernel, recurrent, bias):
+    """x (B, T, D) -> hidden states (B, T, H) and a cache for the backward pass."""
+    batch, steps, _ = x.shape
+    units = recurrent.shape[0]
+    proj = x @ kernel + bias
+    h = np.zeros((batch, units), dtype=x.dtype)
+    c = np.zeros((batch, units), dtype=x.dtype)
+    hs = np.empty((batch, steps, units), dtype=x.dtype)
+    gates = np.empty((batch, steps, 4 * units), dtype=x.dtype)
+    cells = np.empty((batch, steps + 1, units), dtype=x.dtype)
+    tcs = np.empty((batch, steps, units), dtype=x.dtype)
+    cells[:, 0] = 0.0
+    hprev = np.empty((batch, steps, units), dtype=x.dtype)
+    for t in range(steps):
+        hprev[:, t] = h
+        z = proj[:, t] + h @ recurrent
+        ifo = _sigmoid(z)
+        g = np.tanh(z[:, 2 * units : 3 * units])
+        i, f, o = ifo[:, :units], ifo[:, units : 2 * units], ifo[:, 3 * units :]
+        c = f * c + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        gates[:, t, :units] = i
+        gates[:, t, units : 2 * units] = f
+        gates[:, t, 2 * units : 3 * units] = g
+        gates[:, t, 3 * units :] = o
+        cells[:, t + 1] = c
+        tcs[:, t] = tc
+        hs[:, t] = h
+    return hs, (x, kernel, recurrent, gates, cells, tcs, hprev)
+
+
+def lstm_backward(dhs, cache):
+    x, kernel, recurrent, gates, cells, tcs, hprev = cache
+    batch, steps, units = dhs.shape
+    dz_all = np.empty((batch, steps, 4 * units), dtype=x.dtype)
+    dh_next = np.zeros((batch, units), dtype=x.dtype)
+    dc_next = np.zeros((batch, units), dtype=x.dtype)
+    rec_t = recurrent.T
+    for t in range(steps - 1, -1, -1):
+        i = gates[:, t, :units]
+        f = gates[:, t, units : 2 * units]
+        g = gates[:, t, 2 * units : 3 * units]
+        o = gates[:, t, 3 * units :]
+        tc = tcs[:, t]
+        dh = dhs[:, t] + dh_next
+        dc = dc_next + dh * o * (1.0 - tc * tc)
+        dz = dz_all[:, t]
+        dz[:, :units] = dc * g * i * (1.0 - i)
+        dz[:, units : 2 * units] = dc * cells[:, t] * f * (1.0 - f)
+        dz[:, 2 * units : 3 * units] = dc * i * (1.0 - g * g)
+        dz[:, 3 * units :] = dh * tc * o * (1.0 - o)
+        dc_next = dc * f
+        dh_next = dz @ rec_t
+    flat_dz = dz_all.reshape(-1, 4 * units)
+    d_kernel = x.reshape(-1, x.shape[2]).T @ flat_dz
+    d_recurrent = hprev.reshape(-1, units).T @ flat_dz
+    d_bias = flat_dz.sum(axis=0)
+    dx = dz_all @ kernel.T
+    return dx, d_kernel, d_recurrent, d_bias
+
+
+def gru_forward(x, kernel, recurrent, bias):
+    """GRU with the reset gate after the recurrent product; bias is (2, 3H)."""
+    batch, steps, _ = x.shape
+    units = recurrent.shape[0]
+    proj = x @ kernel + bias[0]
+    h = np.zeros((batch, units), dtype=x.dtype)
+    hs = np.empty((batch, steps, units), dtype=x.dtype)
+    zs = np.empty((batch, steps, units), dtype=x.dtype)
+    rs = np.empty((batch, steps, units), dtype=x.dtype)
+    cands = np.empty((batch, steps, units), dtype=x.dtype)
+    rec_h = np.empty((batch, steps, units), dtype=x.dtype)
+    hprev = np.empty((batch, steps, units), dtype=x.dtype)
+    for t in range(steps):
+        hprev[:, t] = h
+        hu = h @ recurrent + bias[1]
+        zr = _sigmoid(proj[:, t, : 2 * units] + hu[:, : 2 * units])
+        z, r = zr[:, :units], zr[:, units:]
+        cand = np.tanh(proj[:, t, 2 * units :] + r * hu[:, 2 * units :])
+        h = z * h + (1.0 - z) * cand
+        zs[:, t], rs[:, t], cands[:, t], rec_h[:, t], hs[:, t] = z, r, cand, hu[:, 2 * units :], h
+    return hs, (x, kernel, recurrent, zs, rs, cands, rec_h, hprev)
+
+
+def gru_backward(dhs, cache):
+    x, kernel, recurrent, zs, rs, cands, rec_h, hprev = cache
+    batch, steps, units = dhs.shape
+    d_in = np.empty((batch, steps, 3 * units), dtype=x.dtype)
+    d_rec = np.empty((batch, steps, 3 * units), dtype=x.dtype)
+    dh_next = np.zeros((batch, units), dtype=x.dtype)
+    rec_t = recurrent.T
+    for t in range(steps - 1, -1, -1):
+        z, r, cand, hu_h, hp = zs[:, t], rs[:, t], cands[:, t], rec_h[:, t], hprev[:, t]
+        dh = dhs[:, t] + dh_next
+        da_h = dh * (1.0 - z) * (1.0 - cand * cand)
+        da_z = dh * (hp - cand) * z * (1.0 - z)
+        da_r = da_h * hu_h * r * (1.0 - r)
+        di = d_in[:, t]
+        di[:, :units], di[:, units : 2 * units], di[:, 2 * units :] = da_z, da_r, da_h
+        dr_ = d_rec[:, t]
+        dr_[:, :units], dr_[:, units : 2 * units], dr_[:, 2 * units :] = da_z, da_r, da_h * r
+        dh_next = dh * z + dr_ @ rec_t
+    flat_in = d_in.reshape(-1, 3 * units)
+    flat_rec = d_rec.reshape(-1, 3 * units)
+    d_kernel = x.reshape(-1, x.shape[2]).T @ flat_in
+    d_recurrent = hprev.reshape(-1, units).T @ flat_rec
+    d_bias = np.stack([flat_in.sum(axis=0), flat_rec.sum(axis=0)])
+    dx = d_in @ kernel.T
+    return dx, d_kernel, d_recurrent, d_bias
+
+
+# ---- networks ---------------------------------------------------------------------------
+
+
+@dataclass
+class RecurrentRegressor:
+    """A stack of recurrent layers, then dense layers; predicts from the last hidden state.
+
+    ``cell`` is 'lstm' or 'gru'; ``dense`` lists (units, activation) pairs after
+    the recurrent stack, the last being the output layer.
+    """
+
+    cell: str
+    n_features: int
+    units: int
+    layers: int
+    dense: list[tuple[int, str]]
+    dtype: type = np.float32
+    params: list[np.ndarray] = field(default_factory=list)
+
+    def init(self, rng: np.random.Generator) -> "RecurrentRegressor":
+        gates = 4 if self.cell == "lstm" else 3
+        params = []
+        d = self.n_features
+        for _ in range(self.layers):
+            kernel = glorot_uniform(rng, (d, gates * self.units), self.dtype)
+            recurrent = orthogonal(rng, (self.units, gates * self.units), self.dtype)
+            if self.cell == "lstm":
+                bias = np.zeros(gates * self.units, dtype=self.dtype)
+                bias[self.units : 2 * self.units] = 1.0
+            else:
+                bias = np.zeros((2, gates * self.units), dtype=self.dtype)
+            params += [kernel, recurrent, bias]
+            d = self.units
+        for k, _ in self.dense:
+            params += [glorot_uniform(rng, (d, k), self.dtype), np.zeros(k, dtype=self.dtype)]
+            d = k
+        self.params = params
+        return self
+
+    @property
+    def size(self) -> int:
+        return int(sum(p.size for p in self.params))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([p.ravel() for p in self.params]).astype(np.float32)
+
+    def load_flat(self, flat: np.ndarray) -> "RecurrentRegressor":
+        """Set parameters from a flat vector in :meth:`flat` order (shapes from a fresh init)."""
+        if not self.params:
+            self.init(np.random.default_rng(0))
+        out, pos = [], 0
+        for p in self.params:
+            out.append(np.asarray(flat[pos : pos + p.size], dtype=self.dtype).reshape(p.shape))
+            pos += p.size
+        if pos != len(flat):
+            raise ValueError(f"expected {pos} weights, got {len(flat)}")
+        self.params = out
+        return self
+
+    def forward(self, x: np.ndarray):
+        fwd = lstm_forward if self.cell == "lstm" else gru_forward
+        caches = []
+        h = x.astype(self.dtype, copy=False)
+        for layer in range(self.layers):
+            kernel, recurrent, bias = self.params[3 * layer : 3 * layer + 3]
+            h, cache = fwd(h, kernel, recurrent, bias)
+            caches.append(cache)
+        a = h[:, -1]
+        dense_cache = []
+        base = 3 * self.layers
+        for j, (_, act) in enumerate(self.dense):
+            w, b = self.params[base + 2 * j], self.params[base + 2 * j + 1]
+            pre = a @ w + b
+            dense_cache.append((a, pre))
+            a = np.maximum(pre, 0.0) if act == "relu" else pre
+        return a, (caches, dense_cache, h.shape)
+
+    def predict(self, x: np.ndarray, batch: int = 256) -> np.ndarray:
+        if len(x) == 0:
+            return np.zeros((0, self.dense[-1][0]), dtype=np.float64)
+        return np.concatenate([self.forward(x[i : i + batch])[0] for i in range(0, len(x), batch)]).astype(np.float64)
+
+    def backward(self, dout: np.ndarray, cache) -> list[np.ndarray]:
+        caches, dense_cache, hshape = cache
+        grads: list[np.ndarray | None] = [None] * len(self.params)
+        base = 3 * self.layers
+        da = dout
+        for j in range(len(self.dense) - 1, -1, -1):
+            a_in, pre = dense_cache[j]
+            if self.dense[j][1] == "relu":
+                da = da * (pre > 0)
+            w = self.params[base + 2 * j]
+            grads[base + 2 * j] = a_in.T @ da
+            grads[base + 2 * j + 1] = da.sum(axis=0)
+            da = da @ w.T
+        dhs = np.zeros(hshape, dtype=self.dtype)
+        dhs[:, -1] = da
+        bwd = lstm_backward if self.cell == "lstm" else gru_backward
+        for layer in range(self.layers - 1, -1, -1):
+            dhs, dk, dr, db = bwd(dhs, caches[layer])
+            grads[3 * layer], grads[3 * layer + 1], grads[3 * layer + 2] = dk, dr, db
+        return grads
+
+    def loss_and_grads(self, x: np.ndarray, y: np.ndarray) -> tuple[float, list[np.ndarray]]:
+        """Mean squared error over the batch and outputs, and its gradients."""
+        pred, cache = self.forward(x)
+        diff = pred - y.astype(self.dtype, copy=False)
+        loss = float(np.mean(diff.astype(np.float64) ** 2))
+        dout = (2.0 / diff.size) * diff
+        return loss, self.backward(dout.astype(self.dtype), cache)
+
+
+def lstm_network(n_features: int, units: int = 64) -> RecurrentRegressor:
+    """Three LSTM layers, a 16-unit ReLU layer and a 4-unit ReLU output."""
+    return RecurrentRegressor("lstm", n_features, units, 3, [(16, "relu"), (4, "relu")])
+
+
+def gru_network(n_features: int, units: int = 64) -> RecurrentRegressor:
+    """Four tanh GRU layers and a 4-unit linear output."""
+    return RecurrentRegressor("gru", n_features, units, 4, [(4, "linear")])
+
+
+@dataclass
+class Adam:
+    """Adam with a decaying rate lr / (1 + decay t) and bias-corrected step size."""
+
+    lr: float = 0.001
+    beta1: float = 0.9
+    beta2: float = 0.999
+    epsilon: float = 1e-7
+    decay: float = 1e-6
+    t: int = 0
+    m: list[np.ndarray] = field(default_factory=list)
+    v: list[np.ndarray] = field(default_factory=list)
+
+    def step(self, params: list[np.ndarray], grads: list[np.ndarray]) -> None:
+        if not self.m:
+            self.m = [np.zeros_like(p) for p in params]
+            self.v = [np.zeros_like(p) for p in params]
+        rate = self.lr / (1.0 + self.decay * self.t)
+        self.t += 1
+        step = rate * np.sqrt(1.0 - self.beta2**self.t) / (1.0 - self.beta1**self.t)
+        for p, g, m, v in zip(params, grads, self.m, self.v):
+            m *= self.beta1
+            m += (1.0 - self.beta1) * g
+            v *= self.beta2
+            v += (1.0 - self.beta2) * (g * g)
+            p -= (step * m / (np.sqrt(v) + self.epsilon)).astype(p.dtype)
+
+
+def fit(
+    net: RecurrentRegressor,
+    x: np.ndarray,
+    y: np.ndarray,
+    x_val: np.ndarray,
+    y_val: np.ndarray,
+    epochs: int = 25,
+    batch: int = 15,
+    rng: np.random.Generator | None = None,
+    optimizer: Adam | None = None,
+) -> tuple[list[float], list[float]]:
+    """Train with shuffled mini-batches; return the per-epoch training and validation losses."""
+    rng = rng or np.random.default_rng(0)
+    opt = optimizer or Adam()
+    losses, val_losses = [], []
+    for _ in range(epochs):
+        order = rng.permutation(len(x))
+        total, seen = 0.0, 0
+        for start in range(0, len(order), batch):
+            idx = order[start : start + batch]
+            loss, grads = net.loss_and_grads(x[idx], y[idx])
+            opt.step(net.params, grads)
+            total += loss * len(idx)
+            seen += len(idx)
+        losses.append(total / max(seen, 1))
+        if len(x_val):
+            pred = net.predict(x_val)
+            val_losses.append(float(np.mean((pred - y_val) ** 2)))
+        else:
+            val_losses.append(float("nan"))
+    return losses, val_losses

@@ -1,0 +1,240 @@
+"""Per-symbol recurrent models as grouped pandas jobs: fit, score and recursive forecast.
+
+Every job is keyed by (symbol, lookback): Spark shuffles each series' feature
+rows (at most the 2,000-bar cap) to one Python task, which cuts windows with
+strided views, trains or applies the network, and returns a few rows. Models
+travel as rows (weights, feature order and scaler state together), so nothing
+is collected to the driver and groups run in parallel across executors.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickforge.nets.features import FEATURE_MATRIX
+from tickforge.nets.recurrent import Adam, RecurrentRegressor, fit, gru_network, lstm_network
+from tickforge.operators.series import TRAIN_FRACTION
+from tickforge.session import ship_package
+from tickforge.sources.schemas import MODELS_SCHEMA, OSCILLATOR_FEATURES, PRICE_COLUMNS, TREND_FEATURES
+
+FEATURES = {"lstm": TREND_FEATURES, "gru": OSCILLATOR_FEATURES}
+NETWORKS = {"lstm": lstm_network, "gru": gru_network}
+
+SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("lookback", T.IntegerType()),
+        T.StructField("bar_date", T.DateType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("y", T.ArrayType(T.DoubleType())),
+        T.StructField("pred", T.ArrayType(T.DoubleType())),
+        T.StructField("pred_close", T.DoubleType()),
+    ]
+)
+
+FORECAST_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("lookback", T.IntegerType()),
+        T.StructField("step", T.IntegerType()),
+        *[T.StructField(c, T.DoubleType()) for c in PRICE_COLUMNS],
+    ]
+)
+
+
+def stable_seed(*parts) -> int:
+    """A seed from a stable hash of its parts, the same on every run and machine."""
+    digest = hashlib.sha256("|".join(str(p) for p in parts).encode()).digest()
+    return int.from_bytes(digest[:8], "little")
+
+
+def _scale(matrix: np.ndarray, mins: np.ndarray, maxs: np.ndarray) -> np.ndarray:
+    span = maxs - mins
+    safe = np.where(span == 0, 1.0, span)
+    return np.where(span == 0, 0.0, (matrix - mins) / safe)
+
+
+def _samples(scaled: np.ndarray, lookback: int, fraction: float = TRAIN_FRACTION):
+    """Train and test sample row indices (targets), and a window view: window of row i is view[i - L]."""
+    n = len(scaled)
+    t = int(np.floor(n * fraction))
+    view = sliding_window_view(scaled, (lookback, scaled.shape[1]))[:, 0] if n >= lookback else np.zeros((0, lookback, scaled.shape[1]))
+    train = np.arange(lookback, t)
+    test = np.arange(t + lookback, n)
+    return view, train, test, t
+
+
+def _network(kind: str, n_features: int, units: int, weights=None, seed: int = 0) -> RecurrentRegressor:
+    net = NETWORKS[kind](n_features, units)
+    net.init(np.random.default_rng(seed))
+    if weights is not None:
+        net.load_flat(np.asarray(weights, dtype=np.float32))
+    return net
+
+
+def _series(pdf: pd.DataFrame, kind: str) -> tuple[pd.DataFrame, np.ndarray]:
+    pdf = pdf.sort_values("bar_date").reset_index(drop=True)
+    return pdf, pdf[FEATURES[kind]].to_numpy(dtype=np.float64)
+
+
+def fit_models(rows: DataFrame, pairs: DataFrame, kind: str, units: int = 64, epochs: int = 25, batch: int = 15, seed: int = 0) -> DataFrame:
+    """One fitted model row per (symbol, lookback) of ``pairs``, trained on the train windows.
+
+    ``rows`` holds each symbol's feature rows (the ``kind``'s feature set);
+    the test windows give the validation loss of every epoch.
+    """
+    features = FEATURES[kind]
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        symbol, lookback = pdf["symbol"].iloc[0], int(pdf["lookback"].iloc[0])
+        pdf, matrix = _series(pdf, kind)
+        mins, maxs = matrix.min(axis=0), matrix.max(axis=0)
+        scaled = _scale(matrix, mins, maxs).astype(np.float32)
+        view, train, test, _ = _samples(scaled, lookback)
+        rng = np.random.default_rng(stable_seed(seed, kind, symbol, lookback))
+        net = _network(kind, len(features), units, seed=int(rng.integers(2**31)))
+        x_train, y_train = view[train - lookback], scaled[train, :4]
+        x_test, y_test = view[test - lookback], scaled[test, :4]
+        loss, val_loss = fit(net, x_train, y_train, x_test, y_test, epochs=epochs, batch=batch, rng=rng, optimizer=Adam())
+        return pd.DataFrame(
+            {
+                "symbol": [symbol],
+                "lookback": [lookback],
+                "kind": [kind],
+                "units": [units],
+                "features": [list(features)],
+                "mins": [mins.tolist()],
+                "maxs": [maxs.tolist()],
+                "weights": [net.flat()],
+                "loss": [loss],
+                "val_loss": [val_loss],
+            }
+        )
+
+    ship_package(rows.sparkSession)
+    data = rows.select("symbol", "bar_date", *features).join(pairs.select("symbol", "lookback"), "symbol")
+    return data.groupBy("symbol", "lookback").applyInPandas(fit_group, MODELS_SCHEMA)
+
+
+def _fresh_keys(df: DataFrame, *extra: str) -> DataFrame:
+    """Key columns under new aliases, so a frame joined to ``df`` can be cogrouped with ``df``."""
+    return df.select(*[F.col(c).alias(c) for c in ("symbol", "lookback", *extra)])
+
+
+def _model_of(models: pd.DataFrame, kind: str) -> tuple[RecurrentRegressor, int] | None:
+    if models.empty:
+        return None
+    m = models.iloc[0]
+    return _network(kind, len(FEATURES[kind]), int(m["units"]), weights=m["weights"]), int(m["lookback"])
+
+
+def score_models(rows: DataFrame, models: DataFrame, kind: str) -> DataFrame:
+    """Predictions for every train and test window of each model's series, with the predicted close unscaled.
+
+    Scaling and unscaling use each column's own range over the series.
+    """
+    features = FEATURES[kind]
+
+    def score_group(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        loaded = _model_of(mdf, kind)
+        if loaded is None or pdf.empty:
+            return pd.DataFrame(columns=SCORES_SCHEMA.fieldNames())
+        net, lookback = loaded
+        symbol = pdf["symbol"].iloc[0]
+        pdf, matrix = _series(pdf, kind)
+        mins, maxs = matrix.min(axis=0), matrix.max(axis=0)
+        scaled = _scale(matrix, mins, maxs).astype(np.float32)
+        view, train, test, _ = _samples(scaled, lookback)
+        idx = np.concatenate([train, test])
+        pred = net.predict(view[idx - lookback]) if len(idx) else np.zeros((0, 4))
+        close_lo, close_hi = mins[3], maxs[3]
+        return pd.DataFrame(
+            {
+                "symbol": symbol,
+                "lookback": lookback,
+                "bar_date": pdf["bar_date"].to_numpy()[idx],
+                "split": np.where(np.isin(idx, train), "train", "test"),
+                "y": list(scaled[idx, :4].astype(np.float64)),
+                "pred": list(pred),
+                "pred_close": pred[:, 3] * (close_hi - close_lo) + close_lo,
+            }
+        )
+
+    ship_package(rows.sparkSession)
+    data = rows.select("symbol", "bar_date", *features).join(_fresh_keys(models), "symbol")
+    return (
+        data.groupBy("symbol", "lookback")
+        .cogroup(models.groupBy("symbol", "lookback"))
+        .applyInPandas(score_group, SCORES_SCHEMA)
+    )
+
+
+def forecast_models(bars: DataFrame, models: DataFrame, kind: str, horizons: DataFrame) -> DataFrame:
+    """Recursive multi-step forecasts per (symbol, lookback).
+
+    Step 1 reads the last L rows of the series; each later step appends the
+    previous forecast bar, rebuilds the feature set and its scaling over history
+    plus forecasts, and reads the last L rows again. Predictions are unscaled
+    with each price column's range over the history alone. ``horizons`` gives
+    (symbol, lookback, horizon).
+    """
+    build = FEATURE_MATRIX[kind]
+
+    def forecast_group(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        loaded = _model_of(mdf, kind)
+        if loaded is None or pdf.empty:
+            return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
+        net, lookback = loaded
+        horizon = int(pdf["horizon"].iloc[0])
+        symbol = pdf["symbol"].iloc[0]
+        pdf = pdf.sort_values("bar_date")
+        prices = pdf[PRICE_COLUMNS].to_numpy(dtype=np.float64)
+        lo, hi = prices.min(axis=0), prices.max(axis=0)
+        out = []
+        for step in range(1, horizon + 1):
+            matrix = build(prices[:, 0], prices[:, 1], prices[:, 2], prices[:, 3])
+            scaled = _scale(matrix, matrix.min(axis=0), matrix.max(axis=0)).astype(np.float32)
+            pred = net.predict(scaled[-lookback:][None])[0]
+            bar = pred * (hi - lo) + lo
+            out.append([symbol, lookback, step, *bar.tolist()])
+            prices = np.vstack([prices, bar])
+        return pd.DataFrame(out, columns=FORECAST_SCHEMA.fieldNames())
+
+    ship_package(bars.sparkSession)
+    data = bars.select("symbol", "bar_date", *PRICE_COLUMNS).join(_fresh_keys(horizons, "horizon"), "symbol")
+    keyed_models = models.join(_fresh_keys(horizons), ["symbol", "lookback"], "left_semi")
+    return (
+        data.groupBy("symbol", "lookback")
+        .cogroup(keyed_models.groupBy("symbol", "lookback"))
+        .applyInPandas(forecast_group, FORECAST_SCHEMA)
+    )
+
+
+def scaled_errors(scores: DataFrame) -> DataFrame:
+    """Samples, MSE and RMSE per (symbol, lookback, split) over all four scaled outputs."""
+    sq = F.aggregate(F.zip_with("pred", "y", lambda p, y: (p - y) * (p - y)), F.lit(0.0), lambda acc, v: acc + v)
+    return (
+        scores.groupBy("symbol", "lookback", "split")
+        .agg(F.count(F.lit(1)).alias("samples"), (F.avg(sq) / F.lit(4.0)).alias("mse_scaled"))
+        .withColumn("rmse_scaled", F.sqrt("mse_scaled"))
+    )
+
+
+def backtest_table(rows: DataFrame, scores: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every series bar per (symbol, lookback) with the actual close and the train or test prediction."""
+    base = rows.select("symbol", "bar_date", F.col("close").alias("original_close")).join(pairs.select("symbol", "lookback"), "symbol")
+    preds = scores.select(
+        "symbol",
+        "lookback",
+        "bar_date",
+        F.when(F.col("split") == "train", F.col("pred_close")).alias("train_predicted_close"),
+        F.when(F.col("split") == "test", F.col("pred_close")).alias("test_predicted_close"),
+    )
+    return base.join(preds, ["symbol", "lookback", "bar_date"], "left")

@@ -150,6 +150,21 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(history.unionByName(forecasts, allowMissingColumns=True))
 
 
+def forecast_window_mean_compat(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
+    """Window-mean forecast reproducing the original tool's stale window, swapped and pooled outputs and weekday-only dates.
+
+    Only the price columns enter the window-mean prediction, so rebuilding the
+    indicators at each step does not change it; the per-step rescaling does.
+    """
+    rows = trend_rows(spark, data_dir)
+    steps = WM.compat_window_mean_forecast(rows, lookback, horizon)
+    last = rows.groupBy("symbol").agg(F.max("bar_date").alias("last_date")).select("symbol", F.lit("MYX").alias("exchange"), "last_date")
+    no_holidays = read_holidays(spark, data_dir).filter(F.lit(False))
+    dates = CAL.next_trading_days(last, no_holidays, horizon)
+    out = steps.join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
+    return rounded(out.select("symbol", "step", "bar_date", *PRICE_COLUMNS))
+
+
 # ---- requests ---------------------------------------------------------------------------
 
 

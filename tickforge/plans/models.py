@@ -1,0 +1,198 @@
+"""Model jobs: fit, backtest, errors and forecasts of the per-symbol LSTM and GRU networks, and the whole runs.
+
+Models are kept in a store partitioned by (kind, symbol, lookback). A job
+first fits only the requested pairs the store lacks, so every later job (and
+a rerun after a stop) reuses stored models instead of training again, and a
+refit replaces exactly its own partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickforge.operators import calendar as CAL
+from tickforge.operators import models as M
+from tickforge.operators import requests as RQ
+from tickforge.operators.indicators import oscillator_features, trend_features
+from tickforge.plans.common import capped_series, clean_bar_table, rounded
+from tickforge.plans.features import OSCILLATOR_OUT, TREND_OUT
+from tickforge.session import store_root
+from tickforge.sources.schemas import ANSWERS_SCHEMA, MODELS_SCHEMA, PRICE_COLUMNS
+from tickforge.sources.stores import path_exists, read_store, write_partitioned, write_table
+from tickforge.sources.tables import read_holidays, read_requests
+
+FORECAST_HORIZON = 5
+MODEL_COLUMNS = MODELS_SCHEMA.fieldNames()
+
+
+def feature_rows(clean: DataFrame, kind: str) -> DataFrame:
+    """The kind's feature set over each MYX symbol's latest 2,000 clean bars."""
+    build = trend_features if kind == "lstm" else oscillator_features
+    return build(capped_series(clean), ["symbol"])
+
+
+def accepted_of_kind(spark: SparkSession, data_dir: str, clean: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The intake of all requests, and the accepted requests of one kind."""
+    intake = RQ.request_intake(read_requests(spark, data_dir), clean)
+    return intake, RQ.accepted(intake).filter(F.col("kind") == kind)
+
+
+def requested_pairs(accepted: DataFrame) -> DataFrame:
+    """Distinct (symbol, lookback) with the largest horizon asked for."""
+    return accepted.groupBy("symbol", "lookback").agg(F.max("horizon").alias("horizon"))
+
+
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    return f"{store_root(spark, data_dir)}/models"
+
+
+def ensure_models(spark: SparkSession, store: str, rows: DataFrame, pairs: DataFrame, kind: str) -> DataFrame:
+    """Fit and store the models of ``pairs`` the store lacks; return the stored models of ``pairs``."""
+    wanted = pairs.select("symbol", "lookback")
+    if path_exists(spark, store):
+        have = read_store(spark, store, MODELS_SCHEMA).filter(F.col("kind") == kind).select("symbol", "lookback")
+        missing = wanted.join(have, ["symbol", "lookback"], "left_anti")
+    else:
+        missing = wanted
+    missing = missing.checkpoint(eager=True)
+    if not missing.isEmpty():
+        fitted = M.fit_models(rows, missing, kind)
+        write_partitioned(fitted, store, ["kind", "symbol", "lookback"])
+    stored = read_store(spark, store, MODELS_SCHEMA).filter(F.col("kind") == kind)
+    return stored.join(wanted, ["symbol", "lookback"], "left_semi")
+
+
+def _context(spark: SparkSession, data_dir: str, kind: str):
+    clean = clean_bar_table(spark, data_dir)
+    rows = feature_rows(clean, kind).checkpoint(eager=True)
+    intake, accepted = accepted_of_kind(spark, data_dir, clean, kind)
+    pairs = requested_pairs(accepted).checkpoint(eager=True)
+    models = ensure_models(spark, model_store(spark, data_dir), rows, pairs, kind)
+    return rows, intake, accepted, pairs, models
+
+
+def _fit(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    _, _, _, _, models = _context(spark, data_dir, kind)
+    return rounded(models.select(*MODEL_COLUMNS))
+
+
+def _backtest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    rows, _, _, pairs, models = _context(spark, data_dir, kind)
+    scores = M.score_models(rows, models, kind)
+    return rounded(M.backtest_table(rows, scores, pairs))
+
+
+def _errors(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    rows, _, _, _, models = _context(spark, data_dir, kind)
+    return rounded(M.scaled_errors(M.score_models(rows, models, kind)))
+
+
+def dated_forecasts(spark: SparkSession, data_dir: str, rows: DataFrame, models: DataFrame, horizons: DataFrame, kind: str) -> DataFrame:
+    """Model forecasts per (symbol, lookback) dated on MYX trading days after each series' last bar."""
+    steps = M.forecast_models(rows, models, kind, horizons)
+    last = rows.groupBy("symbol").agg(F.max("bar_date").alias("last_date"))
+    needed = horizons.groupBy("symbol").agg(F.max("horizon").alias("horizon"))
+    dates = CAL.next_trading_days(
+        last.join(needed, "symbol").select("symbol", F.lit("MYX").alias("exchange"), "last_date", "horizon"),
+        read_holidays(spark, data_dir),
+        F.col("horizon"),
+    )
+    return steps.join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
+
+
+def _forecast(spark: SparkSession, data_dir: str, kind: str, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    rows, _, _, pairs, models = _context(spark, data_dir, kind)
+    horizons = pairs.select("symbol", "lookback", F.lit(horizon).alias("horizon"))
+    out = dated_forecasts(spark, data_dir, rows, models, horizons, kind)
+    return rounded(out.select("symbol", "lookback", "step", "bar_date", *PRICE_COLUMNS))
+
+
+def _run(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Requests to stored features, models, backtests, errors and one forecast per accepted request.
+
+    Answers are stored per symbol; a rerun answers only requests without
+    stored answers, and reuses every stored model.
+    """
+    root = f"{store_root(spark, data_dir)}/runs/{kind}"
+    rows, intake, accepted, pairs, models = _context(spark, data_dir, kind)
+    write_table(intake.filter(F.col("status") == "rejected"), f"{root}/rejected")
+    write_partitioned(rows.select(*(TREND_OUT if kind == "lstm" else OSCILLATOR_OUT)), f"{root}/features", ["symbol"])
+    scores = M.score_models(rows, models, kind).checkpoint(eager=True)
+    write_partitioned(M.backtest_table(rows, scores, pairs), f"{root}/backtest", ["symbol"])
+    write_table(M.scaled_errors(scores), f"{root}/errors")
+    answers_path = f"{root}/answers"
+    todo = accepted
+    if path_exists(spark, answers_path):
+        done = read_store(spark, answers_path, ANSWERS_SCHEMA).select("request_id").distinct()
+        todo = accepted.join(done, "request_id", "left_anti")
+    todo = todo.checkpoint(eager=True)
+    if not todo.isEmpty():
+        horizons = requested_pairs(todo)
+        forecasts = dated_forecasts(spark, data_dir, rows, models, horizons, kind)
+        answers = (
+            todo.select("request_id", "symbol", "kind", "lookback", "horizon")
+            .join(forecasts, ["symbol", "lookback"])
+            .filter(F.col("step") <= F.col("horizon"))
+            .select(*ANSWERS_SCHEMA.fieldNames())
+        )
+        touched = todo.select("symbol").distinct()
+        earlier = (
+            read_store(spark, answers_path, ANSWERS_SCHEMA).join(touched, "symbol", "left_semi")
+            if path_exists(spark, answers_path)
+            else None
+        )
+        merged = answers.unionByName(earlier) if earlier is not None else answers
+        write_partitioned(merged.checkpoint(eager=True), answers_path, ["symbol"])
+    out = read_store(spark, answers_path, ANSWERS_SCHEMA).join(accepted.select("request_id"), "request_id", "left_semi")
+    return rounded(out.select("request_id", "symbol", "step", "bar_date", *PRICE_COLUMNS))
+
+
+def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One LSTM per requested (symbol, lookback) on scaled trend-feature windows, with scaler state and losses."""
+    return _fit(spark, data_dir, "lstm")
+
+
+def gru_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One GRU per requested (symbol, lookback) on scaled oscillator-feature windows, with scaler state and losses."""
+    return _fit(spark, data_dir, "gru")
+
+
+def lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual close against each LSTM's train and test predictions on every series date."""
+    return _backtest(spark, data_dir, "lstm")
+
+
+def gru_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual close against each GRU's train and test predictions on every series date."""
+    return _backtest(spark, data_dir, "gru")
+
+
+def lstm_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test error of each LSTM in scaled units."""
+    return _errors(spark, data_dir, "lstm")
+
+
+def gru_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test error of each GRU in scaled units."""
+    return _errors(spark, data_dir, "gru")
+
+
+def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five MYX trading days forecast recursively by each LSTM."""
+    return _forecast(spark, data_dir, "lstm")
+
+
+def gru_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five MYX trading days forecast recursively by each GRU."""
+    return _forecast(spark, data_dir, "gru")
+
+
+def lstm_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole LSTM job from typed requests to one forecast per accepted request."""
+    return _run(spark, data_dir, "lstm")
+
+
+def gru_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole GRU job from typed requests to one forecast per accepted request."""
+    return _run(spark, data_dir, "gru")

@@ -1,0 +1,64 @@
+"""The NumPy networks: sizes, gradients, learning, determinism and a trip through a Spark table."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from tickforge.nets.recurrent import Adam, fit, gru_network, lstm_network
+
+
+def test_parameter_counts():
+    assert lstm_network(11).init(np.random.default_rng(0)).size == 86_612
+    assert gru_network(12).init(np.random.default_rng(0)).size == 90_116
+
+
+@pytest.mark.parametrize("make", [lstm_network, gru_network])
+def test_gradients_match_finite_differences(make):
+    rng = np.random.default_rng(1)
+    net = make(3, units=4)
+    net.dtype = np.float64
+    net.init(np.random.default_rng(2))
+    x, y = rng.normal(size=(3, 5, 3)), rng.uniform(size=(3, 4))
+    _, grads = net.loss_and_grads(x, y)
+    for p, g in zip(net.params, grads):
+        flat, gflat = p.reshape(-1), g.reshape(-1)
+        for k in range(0, flat.size, max(1, flat.size // 7)):
+            old = flat[k]
+            flat[k] = old + 1e-6
+            up, _ = net.loss_and_grads(x, y)
+            flat[k] = old - 1e-6
+            down, _ = net.loss_and_grads(x, y)
+            flat[k] = old
+            assert abs((up - down) / 2e-6 - gflat[k]) < 1e-7
+
+
+def sine_samples(lookback=10, n=400):
+    t = np.arange(n)
+    wave = 0.5 + 0.4 * np.sin(t / 8.0)
+    feats = np.column_stack([wave, wave + 0.02, wave - 0.02, wave]).astype(np.float32)
+    x = np.stack([feats[i - lookback : i] for i in range(lookback, n)])
+    y = feats[lookback:, :4]
+    return x, y
+
+
+@pytest.mark.parametrize("make", [lstm_network, gru_network])
+def test_loss_falls_on_a_sine_wave_and_seeds_repeat(make):
+    x, y = sine_samples()
+    runs = []
+    for _ in range(2):
+        net = make(4, units=8).init(np.random.default_rng(3))
+        loss, val = fit(net, x[:300], y[:300], x[300:], y[300:], epochs=6, batch=15, rng=np.random.default_rng(4), optimizer=Adam(lr=0.01))
+        runs.append(net.flat())
+        assert loss[-1] < loss[0] and np.all(np.isfinite(val))
+    assert np.array_equal(runs[0], runs[1])
+
+
+def test_weights_survive_a_table_round_trip(spark):
+    net = lstm_network(11).init(np.random.default_rng(0))
+    x = np.random.default_rng(1).uniform(size=(5, 7, 11)).astype(np.float32)
+    before = net.predict(x)
+    df = spark.createDataFrame([(net.flat().tolist(),)], "weights array<float>")
+    weights = np.array(df.first()["weights"], dtype=np.float32)
+    again = lstm_network(11).load_flat(weights)
+    assert np.allclose(again.predict(x), before)

@@ -1,0 +1,39 @@
+"""Keep NumPy's BLAS on one thread inside executor tasks.
+
+Executors already run one task per core; a multi-threaded BLAS inside each
+task oversubscribes the cores, and the small matrix products of a recurrent
+network then run tens of times slower. ``threadpoolctl`` is used when it is
+installed; otherwise the OpenBLAS bundled with NumPy is asked directly.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import glob
+import os
+
+_DONE = False
+
+
+def single_thread_blas() -> None:
+    global _DONE
+    if _DONE:
+        return
+    _DONE = True
+    try:
+        from threadpoolctl import threadpool_limits
+
+        threadpool_limits(1)
+        return
+    except ImportError:
+        pass
+    import numpy
+
+    libs_dir = os.path.join(os.path.dirname(os.path.dirname(numpy.__file__)), "numpy.libs")
+    for path in glob.glob(os.path.join(libs_dir, "*openblas*")):
+        lib = ctypes.CDLL(path)
+        for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads64_", "openblas_set_num_threads"):
+            setter = getattr(lib, name, None)
+            if setter is not None:
+                setter(1)
+                return

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.nets.blas import single_thread_blas
 from tickforge.nets.features import FEATURE_MATRIX
 from tickforge.nets.recurrent import Adam, RecurrentRegressor, fit, gru_network, lstm_network
 from tickforge.operators.series import TRAIN_FRACTION
@@ -93,6 +94,7 @@ def fit_models(rows: DataFrame, pairs: DataFrame, kind: str, units: int = 64, ep
     features = FEATURES[kind]
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_thread_blas()
         symbol, lookback = pdf["symbol"].iloc[0], int(pdf["lookback"].iloc[0])
         pdf, matrix = _series(pdf, kind)
         mins, maxs = matrix.min(axis=0), matrix.max(axis=0)
@@ -143,6 +145,7 @@ def score_models(rows: DataFrame, models: DataFrame, kind: str) -> DataFrame:
     features = FEATURES[kind]
 
     def score_group(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        single_thread_blas()
         loaded = _model_of(mdf, kind)
         if loaded is None or pdf.empty:
             return pd.DataFrame(columns=SCORES_SCHEMA.fieldNames())
@@ -188,6 +191,7 @@ def forecast_models(bars: DataFrame, models: DataFrame, kind: str, horizons: Dat
     build = FEATURE_MATRIX[kind]
 
     def forecast_group(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        single_thread_blas()
         loaded = _model_of(mdf, kind)
         if loaded is None or pdf.empty:
             return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())

@@ -17,6 +17,7 @@ from tickforge.plans import forecasting as FC
 from tickforge.plans import forecasting_sql as CQ
 from tickforge.plans import ingest as IN
 from tickforge.plans import ingest_sql as IQ
+from tickforge.streaming import jobs as ST
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,12 @@ JOBS: list[Job] = [
     Job("forecast_requests_window_mean", FC.forecast_requests_window_mean, ("request_id", "step"), CQ.FORECAST_REQUESTS_WINDOW_MEAN_SQL),
     Job("trading_calendar", FC.trading_calendar, ("exchange", "cal_date"), CQ.TRADING_CALENDAR_SQL),
     Job("next_trading_days", FC.next_trading_days, ("exchange", "symbol", "step"), CQ.NEXT_TRADING_DAYS_SQL),
+    Job("forecast_window_mean_compat", FC.forecast_window_mean_compat, ("symbol", "step")),
+    # streams: once everything has arrived they equal the batch results
+    Job("trades_stream_ingest", ST.trades_stream_ingest, ("trade_id",), IQ.TRADES_INGEST_SQL),
+    Job("trades_stream_daily_bars", ST.trades_stream_daily_bars, E, IQ.TRADES_STREAM_DAILY_BARS_SQL),
+    Job("bars_stream_trend_features", ST.bars_stream_trend_features, S, FQ.TREND_FEATURES_SQL),
+    Job("requests_stream_forecasts", ST.requests_stream_forecasts, ("request_id", "step"), CQ.FORECAST_REQUESTS_WINDOW_MEAN_SQL),
 ]
 
 BY_NAME = {job.name: job for job in JOBS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 
 from tests.sqlcheck import run_sql
 from tickforge.plans import ingest
@@ -28,6 +29,8 @@ def test_quantiles_within_one_percent_rank(spark, small_dir):
 def test_distinct_symbols_within_five_percent(spark, small_dir):
     got = ingest.active_symbols_per_day_approx(spark, small_dir).toPandas()
     exact = run_sql(ACTIVE_SYMBOLS_EXACT_SQL, small_dir)
+    for frame in (got, exact):
+        frame["trade_date"] = pd.to_datetime(frame["trade_date"])
     merged = got.merge(exact, on=["exchange", "trade_date"], suffixes=("", "_exact"))
     assert len(merged) == len(exact) == len(got)
     assert (merged.trades == merged.trades_exact).all()

@@ -1,0 +1,79 @@
+"""Model jobs on small series built here, with a small network so they run in seconds."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tickforge.operators import models as M
+from tickforge.operators.indicators import oscillator_features, trend_features
+from tickforge.operators.series import number_series
+
+KEYS = ["symbol"]
+
+
+@pytest.fixture(scope="module")
+def bars(spark):
+    rows = []
+    start = dt.date(2020, 1, 1)
+    for sym, n, phase in [("A", 160, 0.0), ("B", 90, 1.0)]:
+        for i in range(n):
+            c = 10 + 2 * math.sin(i / 6 + phase) + 0.01 * i
+            rows.append((sym, start + dt.timedelta(days=i), c - 0.1, c + 0.3, c - 0.3, c, 1000.0))
+    df = spark.createDataFrame(rows, "symbol string, bar_date date, open double, high double, low double, close double, volume double")
+    return number_series(df, KEYS)
+
+
+@pytest.mark.parametrize("kind", ["lstm", "gru"])
+def test_fit_score_backtest_errors_forecast(spark, bars, kind):
+    rows = (trend_features if kind == "lstm" else oscillator_features)(bars, KEYS).checkpoint()
+    pairs = spark.createDataFrame([("A", 5, 3), ("B", 4, 2)], "symbol string, lookback int, horizon int")
+    models = M.fit_models(rows, pairs, kind, units=6, epochs=3).checkpoint()
+    got = {r["symbol"]: r for r in models.collect()}
+    n_features = 11 if kind == "lstm" else 12
+    for sym in ["A", "B"]:
+        m = got[sym]
+        assert len(m["features"]) == n_features and len(m["mins"]) == n_features
+        assert len(m["loss"]) == 3 and all(np.isfinite(m["loss"])) and all(np.isfinite(m["val_loss"]))
+        assert np.all(np.isfinite(m["weights"]))
+
+    scores = M.score_models(rows, models, kind)
+    errors = {(r["symbol"], r["split"]): r for r in M.scaled_errors(scores).collect()}
+    for sym, n, lookback in [("A", 160, 5), ("B", 90, 4)]:
+        t = math.floor(0.8 * n)
+        assert errors[(sym, "train")]["samples"] == t - lookback
+        assert errors[(sym, "test")]["samples"] == n - t - lookback
+        for split in ("train", "test"):
+            e = errors[(sym, split)]
+            assert e["rmse_scaled"] == pytest.approx(math.sqrt(e["mse_scaled"]))
+
+    bt = M.backtest_table(rows, scores, pairs).join(rows.select("symbol", "bar_date", "rn", "n"), ["symbol", "bar_date"])
+    for r in bt.collect():
+        lookback = 5 if r["symbol"] == "A" else 4
+        t = math.floor(0.8 * r["n"])
+        assert (r["train_predicted_close"] is not None) == (lookback + 1 <= r["rn"] <= t)
+        assert (r["test_predicted_close"] is not None) == (r["rn"] >= t + lookback + 1)
+
+    fc = M.forecast_models(rows, models, kind, pairs).collect()
+    assert sorted((r["symbol"], r["step"]) for r in fc) == [("A", 1), ("A", 2), ("A", 3), ("B", 1), ("B", 2)]
+    assert all(np.isfinite([r["open"], r["high"], r["low"], r["close"]]).all() for r in fc)
+
+
+def test_a_model_is_the_same_when_refitted(spark, bars):
+    rows = trend_features(bars, KEYS).checkpoint()
+    pairs = spark.createDataFrame([("B", 4)], "symbol string, lookback int")
+    first = M.fit_models(rows, pairs, "lstm", units=4, epochs=2).first()
+    second = M.fit_models(rows, pairs, "lstm", units=4, epochs=2).first()
+    assert np.array_equal(np.array(first["weights"]), np.array(second["weights"]))
+    assert first["loss"] == second["loss"]
+
+
+def test_a_series_without_a_model_gives_no_rows(spark, bars):
+    rows = trend_features(bars, KEYS)
+    pairs = spark.createDataFrame([("A", 5)], "symbol string, lookback int")
+    models = M.fit_models(rows, pairs, "lstm", units=4, epochs=1).filter(F.col("symbol") == "none")
+    assert M.score_models(rows, models, "lstm").count() == 0

@@ -1,0 +1 @@
+"""NumPy recurrent networks and feature recurrences run inside grouped jobs on the executors."""

@@ -48,114 +48,125 @@ def orthogonal(rng: np.random.Generator, shape: tuple[int, int], dtype) -> np.nd
 
 
 def lstm_forward(x, kernel, recurrent, bias):
-    """x (B, T, D) -> hidden states (B, T, H) and a cache for the backward pass."""
-    batch, steps, _ = x.shape
+    """x (T, B, D), time-major -> hidden states (T, B, H) and a cache for the backward pass.
+
+    Gate derivatives are computed for all steps at once after the loop, so the
+    backward loop only multiplies.
+    """
+    steps, batch, _ = x.shape
     units = recurrent.shape[0]
-    proj = x @ kernel + bias
-    h = np.zeros((batch, units), dtype=x.dtype)
-    c = np.zeros((batch, units), dtype=x.dtype)
-    hs = np.empty((batch, steps, units), dtype=x.dtype)
-    gates = np.empty((batch, steps, 4 * units), dtype=x.dtype)
-    cells = np.empty((batch, steps + 1, units), dtype=x.dtype)
-    tcs = np.empty((batch, steps, units), dtype=x.dtype)
-    cells[:, 0] = 0.0
-    hprev = np.empty((batch, steps, units), dtype=x.dtype)
+    u1, u2, u3 = units, 2 * units, 3 * units
+    acts = x @ kernel + bias
+    cells = np.zeros((steps + 1, batch, units), dtype=x.dtype)
+    tcs = np.empty((steps, batch, units), dtype=x.dtype)
+    hs = np.zeros((steps + 1, batch, units), dtype=x.dtype)
     for t in range(steps):
-        hprev[:, t] = h
-        z = proj[:, t] + h @ recurrent
-        ifo = _sigmoid(z)
-        g = np.tanh(z[:, 2 * units : 3 * units])
-        i, f, o = ifo[:, :units], ifo[:, units : 2 * units], ifo[:, 3 * units :]
-        c = f * c + i * g
-        tc = np.tanh(c)
-        h = o * tc
-        gates[:, t, :units] = i
-        gates[:, t, units : 2 * units] = f
-        gates[:, t, 2 * units : 3 * units] = g
-        gates[:, t, 3 * units :] = o
-        cells[:, t + 1] = c
-        tcs[:, t] = tc
-        hs[:, t] = h
-    return hs, (x, kernel, recurrent, gates, cells, tcs, hprev)
+        a = acts[t]
+        a += hs[t] @ recurrent
+        g = np.tanh(a[:, u2:u3])
+        a *= 0.5
+        np.tanh(a, out=a)
+        a *= 0.5
+        a += 0.5
+        a[:, u2:u3] = g
+        c = cells[t + 1]
+        np.multiply(a[:, u1:u2], cells[t], out=c)
+        c += a[:, :u1] * g
+        np.tanh(c, out=tcs[t])
+        np.multiply(a[:, u3:], tcs[t], out=hs[t + 1])
+    deriv = acts * (1.0 - acts)
+    deriv[:, :, u2:u3] = 1.0 - acts[:, :, u2:u3] ** 2
+    dtanh_c = 1.0 - tcs * tcs
+    return hs[1:], (x, kernel, recurrent, acts, deriv, cells, tcs, dtanh_c, hs)
 
 
 def lstm_backward(dhs, cache):
-    x, kernel, recurrent, gates, cells, tcs, hprev = cache
-    batch, steps, units = dhs.shape
-    dz_all = np.empty((batch, steps, 4 * units), dtype=x.dtype)
-    dh_next = np.zeros((batch, units), dtype=x.dtype)
-    dc_next = np.zeros((batch, units), dtype=x.dtype)
-    rec_t = recurrent.T
+    x, kernel, recurrent, acts, deriv, cells, tcs, dtanh_c, hs = cache
+    steps, batch, units = dhs.shape
+    u1, u2, u3 = units, 2 * units, 3 * units
+    dz_all = np.empty((steps, batch, 4 * units), dtype=x.dtype)
+    dh = np.zeros((batch, units), dtype=x.dtype)
+    dc = np.zeros((batch, units), dtype=x.dtype)
+    rec_t = np.ascontiguousarray(recurrent.T)
     for t in range(steps - 1, -1, -1):
-        i = gates[:, t, :units]
-        f = gates[:, t, units : 2 * units]
-        g = gates[:, t, 2 * units : 3 * units]
-        o = gates[:, t, 3 * units :]
-        tc = tcs[:, t]
-        dh = dhs[:, t] + dh_next
-        dc = dc_next + dh * o * (1.0 - tc * tc)
-        dz = dz_all[:, t]
-        dz[:, :units] = dc * g * i * (1.0 - i)
-        dz[:, units : 2 * units] = dc * cells[:, t] * f * (1.0 - f)
-        dz[:, 2 * units : 3 * units] = dc * i * (1.0 - g * g)
-        dz[:, 3 * units :] = dh * tc * o * (1.0 - o)
-        dc_next = dc * f
-        dh_next = dz @ rec_t
+        a = acts[t]
+        dh += dhs[t]
+        dc += dh * a[:, u3:] * dtanh_c[t]
+        dz = dz_all[t]
+        np.multiply(dc, a[:, u2:u3], out=dz[:, :u1])
+        np.multiply(dc, cells[t], out=dz[:, u1:u2])
+        np.multiply(dc, a[:, :u1], out=dz[:, u2:u3])
+        np.multiply(dh, tcs[t], out=dz[:, u3:])
+        dz *= deriv[t]
+        dc *= a[:, u1:u2]
+        dh = dz @ rec_t
     flat_dz = dz_all.reshape(-1, 4 * units)
     d_kernel = x.reshape(-1, x.shape[2]).T @ flat_dz
-    d_recurrent = hprev.reshape(-1, units).T @ flat_dz
+    d_recurrent = hs[:-1].reshape(-1, units).T @ flat_dz
     d_bias = flat_dz.sum(axis=0)
-    dx = dz_all @ kernel.T
+    dx = (flat_dz @ kernel.T).reshape(steps, batch, -1)
     return dx, d_kernel, d_recurrent, d_bias
 
 
 def gru_forward(x, kernel, recurrent, bias):
-    """GRU with the reset gate after the recurrent product; bias is (2, 3H)."""
-    batch, steps, _ = x.shape
+    """Time-major GRU with the reset gate after the recurrent product; bias is (2, 3H)."""
+    steps, batch, _ = x.shape
     units = recurrent.shape[0]
+    u1, u2 = units, 2 * units
     proj = x @ kernel + bias[0]
-    h = np.zeros((batch, units), dtype=x.dtype)
-    hs = np.empty((batch, steps, units), dtype=x.dtype)
-    zs = np.empty((batch, steps, units), dtype=x.dtype)
-    rs = np.empty((batch, steps, units), dtype=x.dtype)
-    cands = np.empty((batch, steps, units), dtype=x.dtype)
-    rec_h = np.empty((batch, steps, units), dtype=x.dtype)
-    hprev = np.empty((batch, steps, units), dtype=x.dtype)
+    hs = np.zeros((steps + 1, batch, units), dtype=x.dtype)
+    zr_all = np.empty((steps, batch, u2), dtype=x.dtype)
+    cands = np.empty((steps, batch, units), dtype=x.dtype)
+    rec_h = np.empty((steps, batch, units), dtype=x.dtype)
     for t in range(steps):
-        hprev[:, t] = h
-        hu = h @ recurrent + bias[1]
-        zr = _sigmoid(proj[:, t, : 2 * units] + hu[:, : 2 * units])
-        z, r = zr[:, :units], zr[:, units:]
-        cand = np.tanh(proj[:, t, 2 * units :] + r * hu[:, 2 * units :])
-        h = z * h + (1.0 - z) * cand
-        zs[:, t], rs[:, t], cands[:, t], rec_h[:, t], hs[:, t] = z, r, cand, hu[:, 2 * units :], h
-    return hs, (x, kernel, recurrent, zs, rs, cands, rec_h, hprev)
+        hu = hs[t] @ recurrent
+        hu += bias[1]
+        zr = zr_all[t]
+        np.add(proj[t, :, :u2], hu[:, :u2], out=zr)
+        zr *= 0.5
+        np.tanh(zr, out=zr)
+        zr *= 0.5
+        zr += 0.5
+        rec_h[t] = hu[:, u2:]
+        cand = cands[t]
+        np.multiply(zr[:, u1:], hu[:, u2:], out=cand)
+        cand += proj[t, :, u2:]
+        np.tanh(cand, out=cand)
+        h = hs[t + 1]
+        np.subtract(hs[t], cand, out=h)
+        h *= zr[:, :u1]
+        h += cand
+    z, r = zr_all[:, :, :u1], zr_all[:, :, u1:]
+    coef_z = (hs[:-1] - cands) * z * (1.0 - z)
+    coef_h = (1.0 - z) * (1.0 - cands * cands)
+    coef_r = rec_h * r * (1.0 - r)
+    return hs[1:], (x, kernel, recurrent, zr_all, coef_z, coef_h, coef_r, hs)
 
 
 def gru_backward(dhs, cache):
-    x, kernel, recurrent, zs, rs, cands, rec_h, hprev = cache
-    batch, steps, units = dhs.shape
-    d_in = np.empty((batch, steps, 3 * units), dtype=x.dtype)
-    d_rec = np.empty((batch, steps, 3 * units), dtype=x.dtype)
-    dh_next = np.zeros((batch, units), dtype=x.dtype)
-    rec_t = recurrent.T
+    x, kernel, recurrent, zr_all, coef_z, coef_h, coef_r, hs = cache
+    steps, batch, units = dhs.shape
+    u1, u2 = units, 2 * units
+    d_in = np.empty((steps, batch, 3 * units), dtype=x.dtype)
+    d_rec = np.empty((steps, batch, 3 * units), dtype=x.dtype)
+    dh = np.zeros((batch, units), dtype=x.dtype)
+    rec_t = np.ascontiguousarray(recurrent.T)
     for t in range(steps - 1, -1, -1):
-        z, r, cand, hu_h, hp = zs[:, t], rs[:, t], cands[:, t], rec_h[:, t], hprev[:, t]
-        dh = dhs[:, t] + dh_next
-        da_h = dh * (1.0 - z) * (1.0 - cand * cand)
-        da_z = dh * (hp - cand) * z * (1.0 - z)
-        da_r = da_h * hu_h * r * (1.0 - r)
-        di = d_in[:, t]
-        di[:, :units], di[:, units : 2 * units], di[:, 2 * units :] = da_z, da_r, da_h
-        dr_ = d_rec[:, t]
-        dr_[:, :units], dr_[:, units : 2 * units], dr_[:, 2 * units :] = da_z, da_r, da_h * r
-        dh_next = dh * z + dr_ @ rec_t
+        dh += dhs[t]
+        di, dr_ = d_in[t], d_rec[t]
+        da_h = di[:, u2:]
+        np.multiply(dh, coef_h[t], out=da_h)
+        np.multiply(dh, coef_z[t], out=di[:, :u1])
+        np.multiply(da_h, coef_r[t], out=di[:, u1:u2])
+        dr_[:, :u2] = di[:, :u2]
+        np.multiply(da_h, zr_all[t, :, u1:], out=dr_[:, u2:])
+        dh = dh * zr_all[t, :, :u1] + dr_ @ rec_t
     flat_in = d_in.reshape(-1, 3 * units)
     flat_rec = d_rec.reshape(-1, 3 * units)
     d_kernel = x.reshape(-1, x.shape[2]).T @ flat_in
-    d_recurrent = hprev.reshape(-1, units).T @ flat_rec
+    d_recurrent = hs[:-1].reshape(-1, units).T @ flat_rec
     d_bias = np.stack([flat_in.sum(axis=0), flat_rec.sum(axis=0)])
-    dx = d_in @ kernel.T
+    dx = (flat_in @ kernel.T).reshape(steps, batch, -1)
     return dx, d_kernel, d_recurrent, d_bias
 
 
@@ -221,12 +232,12 @@ class RecurrentRegressor:
     def forward(self, x: np.ndarray):
         fwd = lstm_forward if self.cell == "lstm" else gru_forward
         caches = []
-        h = x.astype(self.dtype, copy=False)
+        h = np.ascontiguousarray(np.swapaxes(x, 0, 1), dtype=self.dtype)
         for layer in range(self.layers):
             kernel, recurrent, bias = self.params[3 * layer : 3 * layer + 3]
             h, cache = fwd(h, kernel, recurrent, bias)
             caches.append(cache)
-        a = h[:, -1]
+        a = h[-1]
         dense_cache = []
         base = 3 * self.layers
         for j, (_, act) in enumerate(self.dense):
@@ -255,7 +266,7 @@ class RecurrentRegressor:
             grads[base + 2 * j + 1] = da.sum(axis=0)
             da = da @ w.T
         dhs = np.zeros(hshape, dtype=self.dtype)
-        dhs[:, -1] = da
+        dhs[-1] = da
         bwd = lstm_backward if self.cell == "lstm" else gru_backward
         for layer in range(self.layers - 1, -1, -1):
             dhs, dk, dr, db = bwd(dhs, caches[layer])

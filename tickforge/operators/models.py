@@ -122,7 +122,7 @@ def fit_models(rows: DataFrame, pairs: DataFrame, kind: str, units: int = 64, ep
 
     ship_package(rows.sparkSession)
     data = rows.select("symbol", "bar_date", *features).join(pairs.select("symbol", "lookback"), "symbol")
-    return data.groupBy("symbol", "lookback").applyInPandas(fit_group, MODELS_SCHEMA)
+    return _spread(data).groupBy("symbol", "lookback").applyInPandas(fit_group, MODELS_SCHEMA)
 
 
 def _fresh_keys(df: DataFrame, *extra: str) -> DataFrame:
@@ -130,6 +130,15 @@ def _fresh_keys(df: DataFrame, *extra: str) -> DataFrame:
     return df.select(*[F.col(c).alias(c) for c in ("symbol", "lookback", *extra)])
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-partition by (symbol, lookback) over all task slots.
+
+    Model groups are small in bytes but long in CPU time; an explicit partition
+    count keeps adaptive execution from packing many groups into one task.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "symbol", "lookback")
+
+
 def _model_of(models: pd.DataFrame, kind: str) -> tuple[RecurrentRegressor, int] | None:
     if models.empty:
         return None
@@ -173,8 +182,9 @@ def score_models(rows: DataFrame, models: DataFrame, kind: str) -> DataFrame:
     ship_package(rows.sparkSession)
     data = rows.select("symbol", "bar_date", *features).join(_fresh_keys(models), "symbol")
     return (
-        data.groupBy("symbol", "lookback")
-        .cogroup(models.groupBy("symbol", "lookback"))
+        _spread(data)
+        .groupBy("symbol", "lookback")
+        .cogroup(_spread(models).groupBy("symbol", "lookback"))
         .applyInPandas(score_group, SCORES_SCHEMA)
     )
 
@@ -215,8 +225,9 @@ def forecast_models(bars: DataFrame, models: DataFrame, kind: str, horizons: Dat
     data = bars.select("symbol", "bar_date", *PRICE_COLUMNS).join(_fresh_keys(horizons, "horizon"), "symbol")
     keyed_models = models.join(_fresh_keys(horizons), ["symbol", "lookback"], "left_semi")
     return (
-        data.groupBy("symbol", "lookback")
-        .cogroup(keyed_models.groupBy("symbol", "lookback"))
+        _spread(data)
+        .groupBy("symbol", "lookback")
+        .cogroup(_spread(keyed_models).groupBy("symbol", "lookback"))
         .applyInPandas(forecast_group, FORECAST_SCHEMA)
     )
 

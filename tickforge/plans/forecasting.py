@@ -21,7 +21,7 @@ from tickforge.operators.scaling import minmax_scale as scale_columns
 from tickforge.operators.scaling import scaler_state as state_of
 from tickforge.operators.series import with_split
 from tickforge.plans.common import clean_bar_table, rounded
-from tickforge.plans.features import trend_feature_rows
+from tickforge.plans.features import TREND_OUT, store_features, trend_feature_rows, trend_store_path
 from tickforge.session import store_root
 from tickforge.sources.schemas import PRICE_COLUMNS, TREND_FEATURES
 from tickforge.sources.stores import read_store, write_partitioned, write_table
@@ -222,7 +222,8 @@ def forecast_requests_window_mean(spark: SparkSession, data_dir: str) -> DataFra
     root = store_root(spark, data_dir)
     intake = intake_table(spark, data_dir)
     write_intake(spark, data_dir, intake)
-    rows = trend_rows(spark, data_dir)
+    rows = trend_rows(spark, data_dir).checkpoint(eager=True)
+    store_features(rows, trend_store_path(spark, data_dir), TREND_OUT)
     answers = answer_requests_window_mean(RQ.accepted(intake), rows, read_holidays(spark, data_dir))
     path = f"{root}/answers/window_mean"
     write_partitioned(answers, path, ["symbol"])

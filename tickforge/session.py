@@ -2,7 +2,7 @@
 
 Jobs that cut lineage or keep stores write below the folder the cluster names
 in ``spark.checkpoint.dir``. That setting is read from the session; only a
-local-mode session without it gets a fresh folder of its own.
+local-mode session without it gets a folder of its own on the local machine.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ DEFAULT_CONF = {
 }
 
 
+# Bumped whenever a stored table's layout or meaning changes.
+STORE_VERSION = 1
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tickforge") -> SparkSession:
     """A local session with the settings above, for tests and single-node runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
@@ -60,7 +64,10 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        path = tempfile.mkdtemp(prefix="tickforge-")
+        # Local mode only: one folder per machine and user, so stores (fitted
+        # models above all) outlive a single session on the same input.
+        path = os.path.join(tempfile.gettempdir(), f"tickforge-work-{os.getuid()}")
+        os.makedirs(path, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -70,7 +77,7 @@ def work_dir(spark: SparkSession) -> str:
 def store_root(spark: SparkSession, data_dir: str) -> str:
     """Store folder for one input dataset: stable across reruns on the same input."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/tickforge-stores/{tag}"
+    return f"{work_dir(spark)}/tickforge-stores/v{STORE_VERSION}/{tag}"
 
 
 _SHIPPED: set[str] = set()

@@ -110,6 +110,9 @@ def ingest_trade_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     valid = TR.valid_trades(batch).withColumn("trade_date", F.to_date("ts"))
     seen = _earlier(spark, f"{root}/valid", STORED_TRADES, batch_id)
     if seen is not None:
+        # Semi-join on the partition columns first so only the batch's trade dates are read.
+        days = valid.select("exchange", "trade_date").distinct()
+        seen = seen.join(days, ["exchange", "trade_date"], "left_semi")
         valid = valid.join(seen.select("exchange", "trade_date", "trade_id"), ["exchange", "trade_date", "trade_id"], "left_anti")
     new = valid.checkpoint(eager=True)
     _write_batch(new, f"{root}/valid", batch_id, ["exchange", "trade_date"])
@@ -180,7 +183,7 @@ def bars_stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
         classified = B.classify_bars(batch)
         _write_batch(classified.filter(F.col("reason").isNotNull()).select(*BARS_SCHEMA.fieldNames(), "reason"), f"{root}/quarantine", batch_id)
         valid = classified.filter(F.col("reason").isNull()).select(*[f.name for f in BAR_VERSIONS.fields if f.name != "batch_id"])
-        _write_batch(valid, f"{root}/versions", batch_id)
+        _write_batch(valid, f"{root}/versions", batch_id, ["exchange", "symbol"])
         touched = valid.filter(F.col("exchange") == "MYX").select("exchange", "symbol").distinct()
         versions = _earlier(spark, f"{root}/versions", BAR_VERSIONS, batch_id, inclusive=True)
         mine = versions.join(touched, ["exchange", "symbol"], "left_semi")
@@ -215,8 +218,9 @@ def requests_stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
         accepted = RQ.accepted(intake)
         answered = _earlier(spark, f"{root}/answers", STREAM_ANSWERS, batch_id)
         if answered is not None:
+            answered = answered.join(accepted.select("symbol").distinct(), "symbol", "left_semi")
             accepted = accepted.join(answered.select("request_id").distinct(), "request_id", "left_anti")
-        _write_batch(answer_requests_window_mean(accepted, rows, holidays), f"{root}/answers", batch_id)
+        _write_batch(answer_requests_window_mean(accepted, rows, holidays), f"{root}/answers", batch_id, ["symbol"])
 
     run_available(read_stream(spark, data_dir, "requests"), handle, f"{root}/_checkpoint")
     if not path_exists(spark, f"{root}/answers"):

@@ -62,3 +62,51 @@ def test_weights_survive_a_table_round_trip(spark):
     weights = np.array(df.first()["weights"], dtype=np.float32)
     again = lstm_network(11).load_flat(weights)
     assert np.allclose(again.predict(x), before)
+
+
+def _sig(v):
+    return 1.0 / (1.0 + np.exp(-v))
+
+
+def naive_output(net, x):
+    """The network's output for one window, written as plain per-step loops."""
+    n = 3 * net.layers
+    seq = [row.astype(np.float64) for row in x]
+    for layer in range(net.layers):
+        kernel, recurrent, bias = (np.asarray(p, dtype=np.float64) for p in net.params[3 * layer : 3 * layer + 3])
+        units = recurrent.shape[0]
+        h = np.zeros(units)
+        c = np.zeros(units)
+        out = []
+        for xt in seq:
+            if net.cell == "lstm":
+                z = xt @ kernel + h @ recurrent + bias
+                i, f, g, o = _sig(z[:units]), _sig(z[units : 2 * units]), np.tanh(z[2 * units : 3 * units]), _sig(z[3 * units :])
+                c = f * c + i * g
+                h = o * np.tanh(c)
+            else:
+                xz = xt @ kernel + bias[0]
+                hz = h @ recurrent + bias[1]
+                zg = _sig(xz[:units] + hz[:units])
+                rg = _sig(xz[units : 2 * units] + hz[units : 2 * units])
+                cand = np.tanh(xz[2 * units :] + rg * hz[2 * units :])
+                h = zg * h + (1 - zg) * cand
+            out.append(h)
+        seq = out
+    a = seq[-1]
+    for j, (_, act) in enumerate(net.dense):
+        a = a @ np.asarray(net.params[n + 2 * j], dtype=np.float64) + net.params[n + 2 * j + 1]
+        if act == "relu":
+            a = np.maximum(a, 0.0)
+    return a
+
+
+@pytest.mark.parametrize("make,steps", [(lstm_network, 7), (gru_network, 7), (lstm_network, 2), (gru_network, 1)])
+def test_batched_wavefront_equals_plain_loops(make, steps):
+    net = make(5, units=6)
+    net.dtype = np.float64
+    net.init(np.random.default_rng(9))
+    x = np.random.default_rng(10).normal(size=(3, steps, 5))
+    got = net.predict(x)
+    for k in range(3):
+        assert np.allclose(got[k], naive_output(net, x[k]), atol=1e-12)

@@ -47,127 +47,200 @@ def orthogonal(rng: np.random.Generator, shape: tuple[int, int], dtype) -> np.nd
 # ---- layers -----------------------------------------------------------------------------
 
 
-def lstm_forward(x, kernel, recurrent, bias):
-    """x (T, B, D), time-major -> hidden states (T, B, H) and a cache for the backward pass.
+# The stacks run as a wavefront: at wave s, layer l processes time t = s - l,
+# so every active layer's step is one batched NumPy call on a (layers, B, .)
+# block. Per-layer states are stored skewed: layer l's state after time t sits
+# at position p = t + l + 1, and position l holds its zero initial state, so the
+# previous state and the input from the layer below are both at position p - 1.
 
-    Gate derivatives are computed for all steps at once after the loop, so the
-    backward loop only multiplies.
-    """
+
+def _active(s: int, steps: int, layers: int) -> tuple[int, int]:
+    return max(0, s - steps + 1), min(layers - 1, s)
+
+
+def lstm_stack_forward(x, kernels, recurrents, biases):
+    """x (T, B, D), time-major, through stacked LSTM layers; returns the top layer's last state and a cache."""
     steps, batch, _ = x.shape
-    units = recurrent.shape[0]
+    layers = len(kernels)
+    units = recurrents[0].shape[0]
     u1, u2, u3 = units, 2 * units, 3 * units
-    acts = x @ kernel + bias
-    cells = np.zeros((steps + 1, batch, units), dtype=x.dtype)
-    tcs = np.empty((steps, batch, units), dtype=x.dtype)
-    hs = np.zeros((steps + 1, batch, units), dtype=x.dtype)
-    for t in range(steps):
-        a = acts[t]
-        a += hs[t] @ recurrent
-        g = np.tanh(a[:, u2:u3])
-        a *= 0.5
-        np.tanh(a, out=a)
-        a *= 0.5
-        a += 0.5
-        a[:, u2:u3] = g
-        c = cells[t + 1]
-        np.multiply(a[:, u1:u2], cells[t], out=c)
-        c += a[:, :u1] * g
-        np.tanh(c, out=tcs[t])
-        np.multiply(a[:, u3:], tcs[t], out=hs[t + 1])
+    positions = steps + layers
+    dt = x.dtype
+    hs = np.zeros((layers, positions, batch, units), dtype=dt)
+    cs = np.zeros((layers, positions, batch, units), dtype=dt)
+    tcs = np.zeros((layers, positions, batch, units), dtype=dt)
+    acts = np.zeros((layers, positions, batch, 4 * units), dtype=dt)
+    rec = np.stack(recurrents)
+    up_w = np.stack(kernels[1:]) if layers > 1 else None
+    up_b = np.stack(biases[1:])[:, None, :] if layers > 1 else None
+    proj0 = x @ kernels[0] + biases[0]
+    for s in range(steps + layers - 1):
+        lo, hi = _active(s, steps, layers)
+        p = s + 1
+        z = acts[lo : hi + 1, p]
+        np.matmul(hs[lo : hi + 1, p - 1], rec[lo : hi + 1], out=z)
+        if lo == 0:
+            z[0] += proj0[s]
+        first_up = max(lo, 1)
+        if first_up <= hi:
+            z[first_up - lo :] += hs[first_up - 1 : hi, p - 1] @ up_w[first_up - 1 : hi] + up_b[first_up - 1 : hi]
+        g = np.tanh(z[..., u2:u3])
+        z *= 0.5
+        np.tanh(z, out=z)
+        z *= 0.5
+        z += 0.5
+        z[..., u2:u3] = g
+        c = cs[lo : hi + 1, p]
+        np.multiply(z[..., u1:u2], cs[lo : hi + 1, p - 1], out=c)
+        c += z[..., :u1] * g
+        tc = tcs[lo : hi + 1, p]
+        np.tanh(c, out=tc)
+        np.multiply(z[..., u3:], tc, out=hs[lo : hi + 1, p])
     deriv = acts * (1.0 - acts)
-    deriv[:, :, u2:u3] = 1.0 - acts[:, :, u2:u3] ** 2
-    dtanh_c = 1.0 - tcs * tcs
-    return hs[1:], (x, kernel, recurrent, acts, deriv, cells, tcs, dtanh_c, hs)
+    deriv[..., u2:u3] = 1.0 - acts[..., u2:u3] ** 2
+    dtanh = 1.0 - tcs * tcs
+    top = hs[layers - 1, steps + layers - 1]
+    return top, (x, kernels, rec, up_w, acts, deriv, cs, tcs, dtanh, hs)
 
 
-def lstm_backward(dhs, cache):
-    x, kernel, recurrent, acts, deriv, cells, tcs, dtanh_c, hs = cache
-    steps, batch, units = dhs.shape
+def lstm_stack_backward(d_top, cache):
+    """Gradients of the kernels, recurrent kernels and biases from the gradient of the top layer's last state."""
+    x, kernels, rec, up_w, acts, deriv, cs, tcs, dtanh, hs = cache
+    layers, positions, batch, units = hs.shape
+    steps = positions - layers
     u1, u2, u3 = units, 2 * units, 3 * units
-    dz_all = np.empty((steps, batch, 4 * units), dtype=x.dtype)
-    dh = np.zeros((batch, units), dtype=x.dtype)
-    dc = np.zeros((batch, units), dtype=x.dtype)
-    rec_t = np.ascontiguousarray(recurrent.T)
-    for t in range(steps - 1, -1, -1):
-        a = acts[t]
-        dh += dhs[t]
-        dc += dh * a[:, u3:] * dtanh_c[t]
-        dz = dz_all[t]
-        np.multiply(dc, a[:, u2:u3], out=dz[:, :u1])
-        np.multiply(dc, cells[t], out=dz[:, u1:u2])
-        np.multiply(dc, a[:, :u1], out=dz[:, u2:u3])
-        np.multiply(dh, tcs[t], out=dz[:, u3:])
-        dz *= deriv[t]
-        dc *= a[:, u1:u2]
-        dh = dz @ rec_t
-    flat_dz = dz_all.reshape(-1, 4 * units)
-    d_kernel = x.reshape(-1, x.shape[2]).T @ flat_dz
-    d_recurrent = hs[:-1].reshape(-1, units).T @ flat_dz
-    d_bias = flat_dz.sum(axis=0)
-    dx = (flat_dz @ kernel.T).reshape(steps, batch, -1)
-    return dx, d_kernel, d_recurrent, d_bias
-
-
-def gru_forward(x, kernel, recurrent, bias):
-    """Time-major GRU with the reset gate after the recurrent product; bias is (2, 3H)."""
+    d_z = np.zeros_like(acts)
+    dh = np.zeros((layers, batch, units), dtype=x.dtype)
+    dc = np.zeros((layers, batch, units), dtype=x.dtype)
+    dh[layers - 1] = d_top
+    rec_t = np.ascontiguousarray(np.swapaxes(rec, 1, 2))
+    up_t = np.ascontiguousarray(np.swapaxes(up_w, 1, 2)) if up_w is not None else None
+    for s in range(steps + layers - 2, -1, -1):
+        lo, hi = _active(s, steps, layers)
+        p = s + 1
+        a = acts[lo : hi + 1, p]
+        d = dh[lo : hi + 1]
+        dcs = dc[lo : hi + 1]
+        dcs += d * a[..., u3:] * dtanh[lo : hi + 1, p]
+        dz = d_z[lo : hi + 1, p]
+        np.multiply(dcs, a[..., u2:u3], out=dz[..., :u1])
+        np.multiply(dcs, cs[lo : hi + 1, p - 1], out=dz[..., u1:u2])
+        np.multiply(dcs, a[..., :u1], out=dz[..., u2:u3])
+        np.multiply(d, tcs[lo : hi + 1, p], out=dz[..., u3:])
+        dz *= deriv[lo : hi + 1, p]
+        dcs *= a[..., u1:u2]
+        nxt = np.zeros_like(dh)
+        np.matmul(dz, rec_t[lo : hi + 1], out=nxt[lo : hi + 1])
+        first_up = max(lo, 1)
+        if first_up <= hi:
+            nxt[first_up - 1 : hi] += dz[first_up - lo :] @ up_t[first_up - 1 : hi]
+        dh = nxt
+    grads = []
+    for layer in range(layers):
+        dz_l = d_z[layer, layer + 1 : steps + layer + 1].reshape(-1, 4 * units)
+        inp = x if layer == 0 else hs[layer - 1, layer : steps + layer]
+        hprev = hs[layer, layer : steps + layer]
+        grads += [inp.reshape(-1, inp.shape[-1]).T @ dz_l, hprev.reshape(-1, units).T @ dz_l, dz_l.sum(axis=0)]
+    return grads
+
+
+def gru_stack_forward(x, kernels, recurrents, biases):
+    """Stacked GRU layers (reset gate after the recurrent product; bias (2, 3H)) as a wavefront."""
     steps, batch, _ = x.shape
-    units = recurrent.shape[0]
+    layers = len(kernels)
+    units = recurrents[0].shape[0]
     u1, u2 = units, 2 * units
-    proj = x @ kernel + bias[0]
-    hs = np.zeros((steps + 1, batch, units), dtype=x.dtype)
-    zr_all = np.empty((steps, batch, u2), dtype=x.dtype)
-    cands = np.empty((steps, batch, units), dtype=x.dtype)
-    rec_h = np.empty((steps, batch, units), dtype=x.dtype)
-    for t in range(steps):
-        hu = hs[t] @ recurrent
-        hu += bias[1]
-        zr = zr_all[t]
-        np.add(proj[t, :, :u2], hu[:, :u2], out=zr)
-        zr *= 0.5
-        np.tanh(zr, out=zr)
-        zr *= 0.5
-        zr += 0.5
-        rec_h[t] = hu[:, u2:]
-        cand = cands[t]
-        np.multiply(zr[:, u1:], hu[:, u2:], out=cand)
-        cand += proj[t, :, u2:]
-        np.tanh(cand, out=cand)
-        h = hs[t + 1]
-        np.subtract(hs[t], cand, out=h)
-        h *= zr[:, :u1]
-        h += cand
-    z, r = zr_all[:, :, :u1], zr_all[:, :, u1:]
-    coef_z = (hs[:-1] - cands) * z * (1.0 - z)
-    coef_h = (1.0 - z) * (1.0 - cands * cands)
-    coef_r = rec_h * r * (1.0 - r)
-    return hs[1:], (x, kernel, recurrent, zr_all, coef_z, coef_h, coef_r, hs)
-
-
-def gru_backward(dhs, cache):
-    x, kernel, recurrent, zr_all, coef_z, coef_h, coef_r, hs = cache
-    steps, batch, units = dhs.shape
+    positions = steps + layers
+    dt = x.dtype
+    hs = np.zeros((layers, positions, batch, units), dtype=dt)
+    zr = np.zeros((layers, positions, batch, u2), dtype=dt)
+    cand = np.zeros((layers, positions, batch, units), dtype=dt)
+    rec_h = np.zeros((layers, positions, batch, units), dtype=dt)
+    rec = np.stack(recurrents)
+    rec_b = np.stack([b[1] for b in biases])[:, None, :]
+    up_w = np.stack(kernels[1:]) if layers > 1 else None
+    up_b = np.stack([b[0] for b in biases[1:]])[:, None, :] if layers > 1 else None
+    proj0 = x @ kernels[0] + biases[0][0]
+    proj = np.empty((layers, batch, 3 * units), dtype=dt)
+    for s in range(steps + layers - 1):
+        lo, hi = _active(s, steps, layers)
+        p = s + 1
+        hu = hs[lo : hi + 1, p - 1] @ rec[lo : hi + 1] + rec_b[lo : hi + 1]
+        pr = proj[lo : hi + 1]
+        if lo == 0:
+            pr[0] = proj0[s]
+        first_up = max(lo, 1)
+        if first_up <= hi:
+            np.matmul(hs[first_up - 1 : hi, p - 1], up_w[first_up - 1 : hi], out=pr[first_up - lo :])
+            pr[first_up - lo :] += up_b[first_up - 1 : hi]
+        g = zr[lo : hi + 1, p]
+        np.add(pr[..., :u2], hu[..., :u2], out=g)
+        g *= 0.5
+        np.tanh(g, out=g)
+        g *= 0.5
+        g += 0.5
+        rec_h[lo : hi + 1, p] = hu[..., u2:]
+        cd = cand[lo : hi + 1, p]
+        np.multiply(g[..., u1:], hu[..., u2:], out=cd)
+        cd += pr[..., u2:]
+        np.tanh(cd, out=cd)
+        h = hs[lo : hi + 1, p]
+        np.subtract(hs[lo : hi + 1, p - 1], cd, out=h)
+        h *= g[..., :u1]
+        h += cd
+    z, r = zr[:, 1:, :, :u1], zr[:, 1:, :, u1:]
+    coef_z = np.zeros_like(hs)
+    coef_h = np.zeros_like(hs)
+    coef_r = np.zeros_like(hs)
+    coef_z[:, 1:] = (hs[:, :-1] - cand[:, 1:]) * z * (1.0 - z)
+    coef_h[:, 1:] = (1.0 - z) * (1.0 - cand[:, 1:] ** 2)
+    coef_r[:, 1:] = rec_h[:, 1:] * r * (1.0 - r)
+    top = hs[layers - 1, steps + layers - 1]
+    return top, (x, kernels, rec, up_w, zr, coef_z, coef_h, coef_r, hs)
+
+
+def gru_stack_backward(d_top, cache):
+    x, kernels, rec, up_w, zr, coef_z, coef_h, coef_r, hs = cache
+    layers, positions, batch, units = hs.shape
+    steps = positions - layers
     u1, u2 = units, 2 * units
-    d_in = np.empty((steps, batch, 3 * units), dtype=x.dtype)
-    d_rec = np.empty((steps, batch, 3 * units), dtype=x.dtype)
-    dh = np.zeros((batch, units), dtype=x.dtype)
-    rec_t = np.ascontiguousarray(recurrent.T)
-    for t in range(steps - 1, -1, -1):
-        dh += dhs[t]
-        di, dr_ = d_in[t], d_rec[t]
-        da_h = di[:, u2:]
-        np.multiply(dh, coef_h[t], out=da_h)
-        np.multiply(dh, coef_z[t], out=di[:, :u1])
-        np.multiply(da_h, coef_r[t], out=di[:, u1:u2])
-        dr_[:, :u2] = di[:, :u2]
-        np.multiply(da_h, zr_all[t, :, u1:], out=dr_[:, u2:])
-        dh = dh * zr_all[t, :, :u1] + dr_ @ rec_t
-    flat_in = d_in.reshape(-1, 3 * units)
-    flat_rec = d_rec.reshape(-1, 3 * units)
-    d_kernel = x.reshape(-1, x.shape[2]).T @ flat_in
-    d_recurrent = hs[:-1].reshape(-1, units).T @ flat_rec
-    d_bias = np.stack([flat_in.sum(axis=0), flat_rec.sum(axis=0)])
-    dx = (flat_in @ kernel.T).reshape(steps, batch, -1)
-    return dx, d_kernel, d_recurrent, d_bias
+    d_in = np.zeros((layers, positions, batch, 3 * units), dtype=x.dtype)
+    d_rec = np.zeros((layers, positions, batch, 3 * units), dtype=x.dtype)
+    dh = np.zeros((layers, batch, units), dtype=x.dtype)
+    dh[layers - 1] = d_top
+    rec_t = np.ascontiguousarray(np.swapaxes(rec, 1, 2))
+    up_t = np.ascontiguousarray(np.swapaxes(up_w, 1, 2)) if up_w is not None else None
+    for s in range(steps + layers - 2, -1, -1):
+        lo, hi = _active(s, steps, layers)
+        p = s + 1
+        d = dh[lo : hi + 1]
+        di = d_in[lo : hi + 1, p]
+        dr = d_rec[lo : hi + 1, p]
+        da_h = di[..., u2:]
+        np.multiply(d, coef_h[lo : hi + 1, p], out=da_h)
+        np.multiply(d, coef_z[lo : hi + 1, p], out=di[..., :u1])
+        np.multiply(da_h, coef_r[lo : hi + 1, p], out=di[..., u1:u2])
+        dr[..., :u2] = di[..., :u2]
+        np.multiply(da_h, zr[lo : hi + 1, p, :, u1:], out=dr[..., u2:])
+        nxt = np.zeros_like(dh)
+        np.matmul(dr, rec_t[lo : hi + 1], out=nxt[lo : hi + 1])
+        nxt[lo : hi + 1] += d * zr[lo : hi + 1, p, :, :u1]
+        first_up = max(lo, 1)
+        if first_up <= hi:
+            nxt[first_up - 1 : hi] += di[first_up - lo :] @ up_t[first_up - 1 : hi]
+        dh = nxt
+    grads = []
+    for layer in range(layers):
+        di_l = d_in[layer, layer + 1 : steps + layer + 1].reshape(-1, 3 * units)
+        dr_l = d_rec[layer, layer + 1 : steps + layer + 1].reshape(-1, 3 * units)
+        inp = x if layer == 0 else hs[layer - 1, layer : steps + layer]
+        hprev = hs[layer, layer : steps + layer]
+        grads += [
+            inp.reshape(-1, inp.shape[-1]).T @ di_l,
+            hprev.reshape(-1, units).T @ dr_l,
+            np.stack([di_l.sum(axis=0), dr_l.sum(axis=0)]),
+        ]
+    return grads
 
 
 # ---- networks ---------------------------------------------------------------------------
@@ -230,22 +303,18 @@ class RecurrentRegressor:
         return self
 
     def forward(self, x: np.ndarray):
-        fwd = lstm_forward if self.cell == "lstm" else gru_forward
-        caches = []
-        h = np.ascontiguousarray(np.swapaxes(x, 0, 1), dtype=self.dtype)
-        for layer in range(self.layers):
-            kernel, recurrent, bias = self.params[3 * layer : 3 * layer + 3]
-            h, cache = fwd(h, kernel, recurrent, bias)
-            caches.append(cache)
-        a = h[-1]
+        fwd = lstm_stack_forward if self.cell == "lstm" else gru_stack_forward
+        n = 3 * self.layers
+        kernels, recurrents, biases = self.params[0:n:3], self.params[1:n:3], self.params[2:n:3]
+        xt = np.ascontiguousarray(np.swapaxes(x, 0, 1), dtype=self.dtype)
+        a, stack_cache = fwd(xt, kernels, recurrents, biases)
         dense_cache = []
-        base = 3 * self.layers
         for j, (_, act) in enumerate(self.dense):
-            w, b = self.params[base + 2 * j], self.params[base + 2 * j + 1]
+            w, b = self.params[n + 2 * j], self.params[n + 2 * j + 1]
             pre = a @ w + b
             dense_cache.append((a, pre))
             a = np.maximum(pre, 0.0) if act == "relu" else pre
-        return a, (caches, dense_cache, h.shape)
+        return a, (stack_cache, dense_cache)
 
     def predict(self, x: np.ndarray, batch: int = 256) -> np.ndarray:
         if len(x) == 0:
@@ -253,24 +322,19 @@ class RecurrentRegressor:
         return np.concatenate([self.forward(x[i : i + batch])[0] for i in range(0, len(x), batch)]).astype(np.float64)
 
     def backward(self, dout: np.ndarray, cache) -> list[np.ndarray]:
-        caches, dense_cache, hshape = cache
-        grads: list[np.ndarray | None] = [None] * len(self.params)
-        base = 3 * self.layers
+        stack_cache, dense_cache = cache
+        n = 3 * self.layers
+        grads: list[np.ndarray] = [None] * len(self.params)
         da = dout
         for j in range(len(self.dense) - 1, -1, -1):
             a_in, pre = dense_cache[j]
             if self.dense[j][1] == "relu":
                 da = da * (pre > 0)
-            w = self.params[base + 2 * j]
-            grads[base + 2 * j] = a_in.T @ da
-            grads[base + 2 * j + 1] = da.sum(axis=0)
-            da = da @ w.T
-        dhs = np.zeros(hshape, dtype=self.dtype)
-        dhs[-1] = da
-        bwd = lstm_backward if self.cell == "lstm" else gru_backward
-        for layer in range(self.layers - 1, -1, -1):
-            dhs, dk, dr, db = bwd(dhs, caches[layer])
-            grads[3 * layer], grads[3 * layer + 1], grads[3 * layer + 2] = dk, dr, db
+            grads[n + 2 * j] = a_in.T @ da
+            grads[n + 2 * j + 1] = da.sum(axis=0)
+            da = da @ self.params[n + 2 * j].T
+        bwd = lstm_stack_backward if self.cell == "lstm" else gru_stack_backward
+        grads[:n] = bwd(da.astype(self.dtype, copy=False), stack_cache)
         return grads
 
     def loss_and_grads(self, x: np.ndarray, y: np.ndarray) -> tuple[float, list[np.ndarray]]:

@@ -49,9 +49,10 @@ def orthogonal(rng: np.random.Generator, shape: tuple[int, int], dtype) -> np.nd
 
 # The stacks run as a wavefront: at wave s, layer l processes time t = s - l,
 # so every active layer's step is one batched NumPy call on a (layers, B, .)
-# block. Per-layer states are stored skewed: layer l's state after time t sits
-# at position p = t + l + 1, and position l holds its zero initial state, so the
-# previous state and the input from the layer below are both at position p - 1.
+# block. States are stored position-major and skewed: layer l's state after
+# time t sits at position p = t + l + 1 and position l holds its zero initial
+# state, so the previous state and the input from the layer below are both at
+# position p - 1, and the layers' blocks at one position are contiguous.
 
 
 def _active(s: int, steps: int, layers: int) -> tuple[int, int]:
@@ -66,10 +67,10 @@ def lstm_stack_forward(x, kernels, recurrents, biases):
     u1, u2, u3 = units, 2 * units, 3 * units
     positions = steps + layers
     dt = x.dtype
-    hs = np.zeros((layers, positions, batch, units), dtype=dt)
-    cs = np.zeros((layers, positions, batch, units), dtype=dt)
-    tcs = np.zeros((layers, positions, batch, units), dtype=dt)
-    acts = np.zeros((layers, positions, batch, 4 * units), dtype=dt)
+    hs = np.zeros((positions, layers, batch, units), dtype=dt)
+    cs = np.zeros((positions, layers, batch, units), dtype=dt)
+    tcs = np.zeros((positions, layers, batch, units), dtype=dt)
+    acts = np.zeros((positions, layers, batch, 4 * units), dtype=dt)
     rec = np.stack(recurrents)
     up_w = np.stack(kernels[1:]) if layers > 1 else None
     up_b = np.stack(biases[1:])[:, None, :] if layers > 1 else None
@@ -77,40 +78,41 @@ def lstm_stack_forward(x, kernels, recurrents, biases):
     for s in range(steps + layers - 1):
         lo, hi = _active(s, steps, layers)
         p = s + 1
-        z = acts[lo : hi + 1, p]
-        np.matmul(hs[lo : hi + 1, p - 1], rec[lo : hi + 1], out=z)
+        z = acts[p, lo : hi + 1]
+        np.matmul(hs[p - 1, lo : hi + 1], rec[lo : hi + 1], out=z)
         if lo == 0:
             z[0] += proj0[s]
         first_up = max(lo, 1)
         if first_up <= hi:
-            z[first_up - lo :] += hs[first_up - 1 : hi, p - 1] @ up_w[first_up - 1 : hi] + up_b[first_up - 1 : hi]
+            z[first_up - lo :] += hs[p - 1, first_up - 1 : hi] @ up_w[first_up - 1 : hi] + up_b[first_up - 1 : hi]
         g = np.tanh(z[..., u2:u3])
         z *= 0.5
         np.tanh(z, out=z)
         z *= 0.5
         z += 0.5
         z[..., u2:u3] = g
-        c = cs[lo : hi + 1, p]
-        np.multiply(z[..., u1:u2], cs[lo : hi + 1, p - 1], out=c)
+        c = cs[p, lo : hi + 1]
+        np.multiply(z[..., u1:u2], cs[p - 1, lo : hi + 1], out=c)
         c += z[..., :u1] * g
-        tc = tcs[lo : hi + 1, p]
+        tc = tcs[p, lo : hi + 1]
         np.tanh(c, out=tc)
-        np.multiply(z[..., u3:], tc, out=hs[lo : hi + 1, p])
+        np.multiply(z[..., u3:], tc, out=hs[p, lo : hi + 1])
     deriv = acts * (1.0 - acts)
     deriv[..., u2:u3] = 1.0 - acts[..., u2:u3] ** 2
     dtanh = 1.0 - tcs * tcs
-    top = hs[layers - 1, steps + layers - 1]
+    top = hs[steps + layers - 1, layers - 1]
     return top, (x, kernels, rec, up_w, acts, deriv, cs, tcs, dtanh, hs)
 
 
 def lstm_stack_backward(d_top, cache):
     """Gradients of the kernels, recurrent kernels and biases from the gradient of the top layer's last state."""
     x, kernels, rec, up_w, acts, deriv, cs, tcs, dtanh, hs = cache
-    layers, positions, batch, units = hs.shape
+    positions, layers, batch, units = hs.shape
     steps = positions - layers
     u1, u2, u3 = units, 2 * units, 3 * units
     d_z = np.zeros_like(acts)
     dh = np.zeros((layers, batch, units), dtype=x.dtype)
+    nxt = np.zeros((layers, batch, units), dtype=x.dtype)
     dc = np.zeros((layers, batch, units), dtype=x.dtype)
     dh[layers - 1] = d_top
     rec_t = np.ascontiguousarray(np.swapaxes(rec, 1, 2))
@@ -118,28 +120,28 @@ def lstm_stack_backward(d_top, cache):
     for s in range(steps + layers - 2, -1, -1):
         lo, hi = _active(s, steps, layers)
         p = s + 1
-        a = acts[lo : hi + 1, p]
+        a = acts[p, lo : hi + 1]
         d = dh[lo : hi + 1]
         dcs = dc[lo : hi + 1]
-        dcs += d * a[..., u3:] * dtanh[lo : hi + 1, p]
-        dz = d_z[lo : hi + 1, p]
+        dcs += d * a[..., u3:] * dtanh[p, lo : hi + 1]
+        dz = d_z[p, lo : hi + 1]
         np.multiply(dcs, a[..., u2:u3], out=dz[..., :u1])
-        np.multiply(dcs, cs[lo : hi + 1, p - 1], out=dz[..., u1:u2])
+        np.multiply(dcs, cs[p - 1, lo : hi + 1], out=dz[..., u1:u2])
         np.multiply(dcs, a[..., :u1], out=dz[..., u2:u3])
-        np.multiply(d, tcs[lo : hi + 1, p], out=dz[..., u3:])
-        dz *= deriv[lo : hi + 1, p]
+        np.multiply(d, tcs[p, lo : hi + 1], out=dz[..., u3:])
+        dz *= deriv[p, lo : hi + 1]
         dcs *= a[..., u1:u2]
-        nxt = np.zeros_like(dh)
+        nxt[:] = 0.0
         np.matmul(dz, rec_t[lo : hi + 1], out=nxt[lo : hi + 1])
         first_up = max(lo, 1)
         if first_up <= hi:
             nxt[first_up - 1 : hi] += dz[first_up - lo :] @ up_t[first_up - 1 : hi]
-        dh = nxt
+        dh, nxt = nxt, dh
     grads = []
     for layer in range(layers):
-        dz_l = d_z[layer, layer + 1 : steps + layer + 1].reshape(-1, 4 * units)
-        inp = x if layer == 0 else hs[layer - 1, layer : steps + layer]
-        hprev = hs[layer, layer : steps + layer]
+        dz_l = d_z[layer + 1 : steps + layer + 1, layer].reshape(-1, 4 * units)
+        inp = x if layer == 0 else hs[layer : steps + layer, layer - 1]
+        hprev = hs[layer : steps + layer, layer]
         grads += [inp.reshape(-1, inp.shape[-1]).T @ dz_l, hprev.reshape(-1, units).T @ dz_l, dz_l.sum(axis=0)]
     return grads
 
@@ -152,61 +154,65 @@ def gru_stack_forward(x, kernels, recurrents, biases):
     u1, u2 = units, 2 * units
     positions = steps + layers
     dt = x.dtype
-    hs = np.zeros((layers, positions, batch, units), dtype=dt)
-    zr = np.zeros((layers, positions, batch, u2), dtype=dt)
-    cand = np.zeros((layers, positions, batch, units), dtype=dt)
-    rec_h = np.zeros((layers, positions, batch, units), dtype=dt)
+    hs = np.zeros((positions, layers, batch, units), dtype=dt)
+    zr = np.zeros((positions, layers, batch, u2), dtype=dt)
+    cand = np.zeros((positions, layers, batch, units), dtype=dt)
+    rec_h = np.zeros((positions, layers, batch, units), dtype=dt)
     rec = np.stack(recurrents)
     rec_b = np.stack([b[1] for b in biases])[:, None, :]
     up_w = np.stack(kernels[1:]) if layers > 1 else None
     up_b = np.stack([b[0] for b in biases[1:]])[:, None, :] if layers > 1 else None
     proj0 = x @ kernels[0] + biases[0][0]
     proj = np.empty((layers, batch, 3 * units), dtype=dt)
+    hu_all = np.empty((layers, batch, 3 * units), dtype=dt)
     for s in range(steps + layers - 1):
         lo, hi = _active(s, steps, layers)
         p = s + 1
-        hu = hs[lo : hi + 1, p - 1] @ rec[lo : hi + 1] + rec_b[lo : hi + 1]
+        hu = hu_all[lo : hi + 1]
+        np.matmul(hs[p - 1, lo : hi + 1], rec[lo : hi + 1], out=hu)
+        hu += rec_b[lo : hi + 1]
         pr = proj[lo : hi + 1]
         if lo == 0:
             pr[0] = proj0[s]
         first_up = max(lo, 1)
         if first_up <= hi:
-            np.matmul(hs[first_up - 1 : hi, p - 1], up_w[first_up - 1 : hi], out=pr[first_up - lo :])
+            np.matmul(hs[p - 1, first_up - 1 : hi], up_w[first_up - 1 : hi], out=pr[first_up - lo :])
             pr[first_up - lo :] += up_b[first_up - 1 : hi]
-        g = zr[lo : hi + 1, p]
+        g = zr[p, lo : hi + 1]
         np.add(pr[..., :u2], hu[..., :u2], out=g)
         g *= 0.5
         np.tanh(g, out=g)
         g *= 0.5
         g += 0.5
-        rec_h[lo : hi + 1, p] = hu[..., u2:]
-        cd = cand[lo : hi + 1, p]
+        rec_h[p, lo : hi + 1] = hu[..., u2:]
+        cd = cand[p, lo : hi + 1]
         np.multiply(g[..., u1:], hu[..., u2:], out=cd)
         cd += pr[..., u2:]
         np.tanh(cd, out=cd)
-        h = hs[lo : hi + 1, p]
-        np.subtract(hs[lo : hi + 1, p - 1], cd, out=h)
+        h = hs[p, lo : hi + 1]
+        np.subtract(hs[p - 1, lo : hi + 1], cd, out=h)
         h *= g[..., :u1]
         h += cd
-    z, r = zr[:, 1:, :, :u1], zr[:, 1:, :, u1:]
+    z, r = zr[1:, :, :, :u1], zr[1:, :, :, u1:]
     coef_z = np.zeros_like(hs)
     coef_h = np.zeros_like(hs)
     coef_r = np.zeros_like(hs)
-    coef_z[:, 1:] = (hs[:, :-1] - cand[:, 1:]) * z * (1.0 - z)
-    coef_h[:, 1:] = (1.0 - z) * (1.0 - cand[:, 1:] ** 2)
-    coef_r[:, 1:] = rec_h[:, 1:] * r * (1.0 - r)
-    top = hs[layers - 1, steps + layers - 1]
+    coef_z[1:] = (hs[:-1] - cand[1:]) * z * (1.0 - z)
+    coef_h[1:] = (1.0 - z) * (1.0 - cand[1:] ** 2)
+    coef_r[1:] = rec_h[1:] * r * (1.0 - r)
+    top = hs[steps + layers - 1, layers - 1]
     return top, (x, kernels, rec, up_w, zr, coef_z, coef_h, coef_r, hs)
 
 
 def gru_stack_backward(d_top, cache):
     x, kernels, rec, up_w, zr, coef_z, coef_h, coef_r, hs = cache
-    layers, positions, batch, units = hs.shape
+    positions, layers, batch, units = hs.shape
     steps = positions - layers
     u1, u2 = units, 2 * units
-    d_in = np.zeros((layers, positions, batch, 3 * units), dtype=x.dtype)
-    d_rec = np.zeros((layers, positions, batch, 3 * units), dtype=x.dtype)
+    d_in = np.zeros((positions, layers, batch, 3 * units), dtype=x.dtype)
+    d_rec = np.zeros((positions, layers, batch, 3 * units), dtype=x.dtype)
     dh = np.zeros((layers, batch, units), dtype=x.dtype)
+    nxt = np.zeros((layers, batch, units), dtype=x.dtype)
     dh[layers - 1] = d_top
     rec_t = np.ascontiguousarray(np.swapaxes(rec, 1, 2))
     up_t = np.ascontiguousarray(np.swapaxes(up_w, 1, 2)) if up_w is not None else None
@@ -214,27 +220,27 @@ def gru_stack_backward(d_top, cache):
         lo, hi = _active(s, steps, layers)
         p = s + 1
         d = dh[lo : hi + 1]
-        di = d_in[lo : hi + 1, p]
-        dr = d_rec[lo : hi + 1, p]
+        di = d_in[p, lo : hi + 1]
+        dr = d_rec[p, lo : hi + 1]
         da_h = di[..., u2:]
-        np.multiply(d, coef_h[lo : hi + 1, p], out=da_h)
-        np.multiply(d, coef_z[lo : hi + 1, p], out=di[..., :u1])
-        np.multiply(da_h, coef_r[lo : hi + 1, p], out=di[..., u1:u2])
+        np.multiply(d, coef_h[p, lo : hi + 1], out=da_h)
+        np.multiply(d, coef_z[p, lo : hi + 1], out=di[..., :u1])
+        np.multiply(da_h, coef_r[p, lo : hi + 1], out=di[..., u1:u2])
         dr[..., :u2] = di[..., :u2]
-        np.multiply(da_h, zr[lo : hi + 1, p, :, u1:], out=dr[..., u2:])
-        nxt = np.zeros_like(dh)
+        np.multiply(da_h, zr[p, lo : hi + 1, :, u1:], out=dr[..., u2:])
+        nxt[:] = 0.0
         np.matmul(dr, rec_t[lo : hi + 1], out=nxt[lo : hi + 1])
-        nxt[lo : hi + 1] += d * zr[lo : hi + 1, p, :, :u1]
+        nxt[lo : hi + 1] += d * zr[p, lo : hi + 1, :, :u1]
         first_up = max(lo, 1)
         if first_up <= hi:
             nxt[first_up - 1 : hi] += di[first_up - lo :] @ up_t[first_up - 1 : hi]
-        dh = nxt
+        dh, nxt = nxt, dh
     grads = []
     for layer in range(layers):
-        di_l = d_in[layer, layer + 1 : steps + layer + 1].reshape(-1, 3 * units)
-        dr_l = d_rec[layer, layer + 1 : steps + layer + 1].reshape(-1, 3 * units)
-        inp = x if layer == 0 else hs[layer - 1, layer : steps + layer]
-        hprev = hs[layer, layer : steps + layer]
+        di_l = d_in[layer + 1 : steps + layer + 1, layer].reshape(-1, 3 * units)
+        dr_l = d_rec[layer + 1 : steps + layer + 1, layer].reshape(-1, 3 * units)
+        inp = x if layer == 0 else hs[layer : steps + layer, layer - 1]
+        hprev = hs[layer : steps + layer, layer]
         grads += [
             inp.reshape(-1, inp.shape[-1]).T @ di_l,
             hprev.reshape(-1, units).T @ dr_l,

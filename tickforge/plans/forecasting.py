@@ -101,7 +101,7 @@ def backtest_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_window_mean_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest reproducing the original tool's 'predicted close': the predicted open on the pooled range."""
+    """Compatibility backtest: the 'predicted close' is the predicted open unscaled with the pooled price range."""
     scored = scored_rows(spark, data_dir)
     pooled = scored.withColumn("_lo", F.least(*[F.col(f"_min_{c}") for c in PRICE_COLUMNS])).withColumn(
         "_hi", F.greatest(*[F.col(f"_max_{c}") for c in PRICE_COLUMNS])
@@ -115,8 +115,9 @@ def backtest_window_mean_compat(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_rows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
     """Recursive window-mean forecasts of every MYX symbol with at least ``lookback`` bars, dated."""
-    rows = trend_rows(spark, data_dir).filter(F.col("n") >= lookback).withColumn("lookback", F.lit(lookback))
-    tails = WM.series_tails(rows, KEY)
+    rows = trend_rows(spark, data_dir).filter(F.col("n") >= lookback)
+    pairs = rows.select("symbol").distinct().withColumn("lookback", F.lit(lookback))
+    tails = WM.series_tails(rows, pairs, KEY)
     steps = WM.forecast_steps(tails, KEY, F.lit(lookback), F.lit(horizon))
     dates = CAL.next_trading_days(
         tails.select("symbol", F.lit("MYX").alias("exchange"), "last_date"), read_holidays(spark, data_dir), horizon
@@ -151,7 +152,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_window_mean_compat(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
-    """Window-mean forecast reproducing the original tool's stale window, swapped and pooled outputs and weekday-only dates.
+    """Compatibility forecast: stale window, swapped outputs, pooled unscaling and weekday-only dates.
 
     Only the price columns enter the window-mean prediction, so rebuilding the
     indicators at each step does not change it; the per-step rescaling does.
@@ -201,12 +202,11 @@ def answer_requests_window_mean(accepted: DataFrame, rows: DataFrame, holidays:
 
     Work is done once per distinct (symbol, look-back) at the largest horizon
     asked for; requests then pick their steps. A symbol asked for by many
-    requests therefore costs one forecast per look-back, and the final join
-    on (symbol, lookback, step) spreads its requests over tasks.
+    requests therefore costs one forecast per look-back, and adaptive skew-join
+    handling splits a symbol's many requests over tasks in the final join.
     """
     pairs = accepted.groupBy("symbol", "lookback").agg(F.max("horizon").alias("horizon"))
-    wanted = rows.join(pairs, "symbol", "inner")
-    tails = WM.series_tails(wanted, KEY).join(pairs, ["symbol", "lookback"])
+    tails = WM.series_tails(rows, pairs, KEY).join(pairs, ["symbol", "lookback"])
     steps = WM.forecast_steps(tails, KEY, F.col("lookback"), F.col("horizon"))
     last = tails.groupBy("symbol").agg(F.max("last_date").alias("last_date"), F.max("horizon").alias("horizon"))
     dates = CAL.next_trading_days(last.select("symbol", F.lit("MYX").alias("exchange"), "last_date", "horizon"), holidays, F.col("horizon"))

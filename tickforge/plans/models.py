@@ -47,8 +47,17 @@ def model_store(spark: SparkSession, data_dir: str) -> str:
     return f"{store_root(spark, data_dir)}/models"
 
 
+# Model groups per task slot in one fitting wave.
+GROUPS_PER_SLOT = 4
+
+
 def ensure_models(spark: SparkSession, store: str, rows: DataFrame, pairs: DataFrame, kind: str) -> DataFrame:
-    """Fit and store the models of ``pairs`` the store lacks; return the stored models of ``pairs``."""
+    """Fit and store the models of ``pairs`` the store lacks; return the stored models of ``pairs``.
+
+    Missing pairs are fitted in waves of about four groups per task slot, each
+    wave written before the next starts, so a stopped run keeps every finished
+    wave and a rerun fits only what is still missing.
+    """
     wanted = pairs.select("symbol", "lookback")
     if path_exists(spark, store):
         have = read_store(spark, store, MODELS_SCHEMA).filter(F.col("kind") == kind).select("symbol", "lookback")
@@ -56,8 +65,12 @@ def ensure_models(spark: SparkSession, store: str, rows: DataFrame, pairs: DataF
     else:
         missing = wanted
     missing = missing.checkpoint(eager=True)
-    if not missing.isEmpty():
-        fitted = M.fit_models(rows, missing, kind)
+    count = missing.count()
+    slots = spark.sparkContext.defaultParallelism
+    waves = max(1, -(-count // (slots * GROUPS_PER_SLOT)))
+    bucket = F.pmod(F.xxhash64("symbol", "lookback"), F.lit(waves))
+    for wave in range(waves if count else 0):
+        fitted = M.fit_models(rows, missing.filter(bucket == wave), kind)
         write_partitioned(fitted, store, ["kind", "symbol", "lookback"])
     stored = read_store(spark, store, MODELS_SCHEMA).filter(F.col("kind") == kind)
     return stored.join(wanted, ["symbol", "lookback"], "left_semi")

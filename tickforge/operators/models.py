@@ -14,7 +14,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,8 +121,36 @@ def fit_models(rows: DataFrame, pairs: DataFrame, kind: str, units: int = 64, ep
         )
 
     ship_package(rows.sparkSession)
-    data = rows.select("symbol", "bar_date", *features).join(pairs.select("symbol", "lookback"), "symbol")
-    return _spread(data).groupBy("symbol", "lookback").applyInPandas(fit_group, MODELS_SCHEMA)
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    data = rows.select("symbol", "bar_date", *features).join(_balanced_slots(rows, pairs, slots), "symbol")
+    return (
+        data.repartitionByRange(slots, "_slot")
+        .groupBy("_slot", "symbol", "lookback")
+        .applyInPandas(lambda pdf: fit_group(pdf.drop(columns="_slot")), MODELS_SCHEMA)
+    )
+
+
+def _balanced_slots(rows: DataFrame, pairs: DataFrame, slots: int) -> DataFrame:
+    """Assign each (symbol, lookback) to a task slot so slots get similar training work.
+
+    The work of a fit grows with its train windows times the look-back. Pairs
+    are ranked by that cost and dealt to slots in snake order (0..k-1, then
+    k-1..0), so the largest fits land on different slots. Only the pair keys
+    are ranked, one row per requested model.
+    """
+    sizes = rows.groupBy("symbol").agg(F.max("n").alias("_n"))
+    train = F.floor(F.col("_n") * F.lit(TRAIN_FRACTION)) - F.col("lookback")
+    cost = F.greatest(train, F.lit(1)) * F.col("lookback")
+    rank = F.row_number().over(Window.orderBy(F.desc("_cost"), "symbol", "lookback")) - 1
+    wave, pos = F.floor(F.col("_rank") / slots), F.col("_rank") % slots
+    slot = F.when(wave % 2 == 0, pos).otherwise(F.lit(slots - 1) - pos)
+    return (
+        pairs.select("symbol", "lookback")
+        .join(sizes, "symbol")
+        .withColumn("_cost", cost)
+        .withColumn("_rank", rank)
+        .select("symbol", "lookback", slot.cast("int").alias("_slot"))
+    )
 
 
 def _fresh_keys(df: DataFrame, *extra: str) -> DataFrame:

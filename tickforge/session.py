@@ -68,7 +68,6 @@ def work_dir(spark: SparkSession) -> str:
         # models above all) outlive a single session on the same input.
         path = os.path.join(tempfile.gettempdir(), f"tickforge-work-{os.getuid()}")
         os.makedirs(path, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -121,43 +121,37 @@ def fit_models(rows: DataFrame, pairs: DataFrame, kind: str, units: int = 64, ep
         )
 
     ship_package(rows.sparkSession)
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    data = rows.select("symbol", "bar_date", *features).join(_balanced_slots(rows, pairs, slots), "symbol")
+    ranked = _by_cost(rows, pairs).checkpoint(eager=True)
+    tasks = max(1, ranked.count())
+    data = rows.select("symbol", "bar_date", *features).join(ranked, "symbol")
     return (
-        data.repartitionByRange(slots, "_slot")
-        .groupBy("_slot", "symbol", "lookback")
-        .applyInPandas(lambda pdf: fit_group(pdf.drop(columns="_slot")), MODELS_SCHEMA)
+        data.repartitionByRange(tasks, "_rank")
+        .groupBy("_rank", "symbol", "lookback")
+        .applyInPandas(lambda pdf: fit_group(pdf.drop(columns="_rank")), MODELS_SCHEMA)
     )
 
 
-def _balanced_slots(rows: DataFrame, pairs: DataFrame, slots: int) -> DataFrame:
-    """Assign each (symbol, lookback) to a task slot so slots get similar training work.
+def _by_cost(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rank each (symbol, lookback) by its training work, largest first.
 
-    The work of a fit grows with its train windows times the look-back. Pairs
-    are ranked by that cost and dealt to slots in snake order (0..k-1, then
-    k-1..0), so the largest fits land on different slots. Only the pair keys
-    are ranked, one row per requested model.
+    The work of a fit grows with its train windows times the look-back. Each
+    pair becomes its own task, in rank order, so the scheduler starts the
+    largest fits first and hands the next one to whichever slot frees up
+    (longest-first list scheduling). Only the pair keys are ranked: one row
+    per requested model.
     """
     sizes = rows.groupBy("symbol").agg(F.max("n").alias("_n"))
     train = F.floor(F.col("_n") * F.lit(TRAIN_FRACTION)) - F.col("lookback")
     cost = F.greatest(train, F.lit(1)) * F.col("lookback")
-    rank = F.row_number().over(Window.orderBy(F.desc("_cost"), "symbol", "lookback")) - 1
-    wave, pos = F.floor(F.col("_rank") / slots), F.col("_rank") % slots
-    slot = F.when(wave % 2 == 0, pos).otherwise(F.lit(slots - 1) - pos)
+    rank = F.row_number().over(Window.orderBy(F.desc("_cost"), "symbol", "lookback"))
     return (
         pairs.select("symbol", "lookback")
         .join(sizes, "symbol")
         .withColumn("_cost", cost)
-        .withColumn("_rank", rank)
-        .select("symbol", "lookback", slot.cast("int").alias("_slot"))
+        .select("symbol", "lookback", rank.alias("_rank"))
     )
 
 
-def _fresh_keys(df: DataFrame, *extra: str) -> DataFrame:
-    """Key columns under new aliases, so a frame joined to ``df`` can be cogrouped with ``df``."""
-    return df.select(*[F.col(c).alias(c) for c in ("symbol", "lookback", *extra)])
-
-
 def _spread(df: DataFrame) -> DataFrame:
     """Hash-partition by (symbol, lookback) over all task slots.
 
@@ -167,6 +161,11 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "symbol", "lookback")
 
 
+def _fresh_keys(df: DataFrame, *extra: str) -> DataFrame:
+    """Key columns under new aliases, so a frame joined to ``df`` can be cogrouped with ``df``."""
+    return df.select(*[F.col(c).alias(c) for c in ("symbol", "lookback", *extra)])
+
+
 def _model_of(models: pd.DataFrame, kind: str) -> tuple[RecurrentRegressor, int] | None:
     if models.empty:
         return None

@@ -46,9 +46,6 @@ MERGED_BARS_SCHEMA = T.StructType(
 
 STORED_TRADES_SCHEMA = T.StructType(TRADES_SCHEMA.fields + [T.StructField("trade_date", T.DateType())])
 
-# Hash buckets per stored trade-date partition, so one busy day is written by several tasks.
-TRADE_WRITE_BUCKETS = 8
-
 
 def valid_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.valid_trades(read_trades(spark, data_dir))
@@ -113,8 +110,7 @@ def trades_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_trades(spark, data_dir)
     write_table(TR.trades_quarantine(raw), f"{root}/trades/quarantine")
     valid = TR.valid_trades(raw).withColumn("trade_date", F.to_date("ts"))
-    bucket = F.pmod(F.xxhash64("trade_id"), F.lit(TRADE_WRITE_BUCKETS))
-    write_partitioned(valid, f"{root}/trades/valid", ["exchange", "trade_date"], spread=bucket)
+    write_partitioned(valid, f"{root}/trades/valid", ["exchange", "trade_date"])
     stored = read_store(spark, f"{root}/trades/valid", STORED_TRADES_SCHEMA)
     return rounded(stored.select(*TRADES_SCHEMA.fieldNames()))
 

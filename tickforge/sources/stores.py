@@ -9,24 +9,20 @@ replacement, so a restart after a failed write leaves one copy per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", spread: Column | None = None
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions of ``path`` that ``df`` holds; keep all others.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition instead of one file per task and partition. ``spread``
-    (for example a hash bucket of an id) adds a clustering key so a very large
-    partition is written by several tasks instead of one.
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then packs small partitions into few files and splits a very large one
+    (a busy day, a long series) over several tasks, so file sizes follow the
+    data instead of the task count.
     """
-    keys = [F.col(c) for c in partition_cols] + ([spread] if spread is not None else [])
     (
-        df.repartition(*keys)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")

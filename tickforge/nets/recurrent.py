@@ -59,6 +59,37 @@ def _active(s: int, steps: int, layers: int) -> tuple[int, int]:
     return max(0, s - steps + 1), min(layers - 1, s)
 
 
+# Per-process scratch arrays, reused across batches of the same shape: a fresh
+# multi-megabyte array per batch costs more in page faults than the steps
+# themselves once windows are a few hundred bars long.
+_WORKSPACE: dict[tuple, np.ndarray] = {}
+
+
+def _scratch(tag: str, shape: tuple, dtype) -> np.ndarray:
+    key = (tag, shape, np.dtype(dtype).str)
+    buf = _WORKSPACE.get(key)
+    if buf is None:
+        buf = _WORKSPACE[key] = np.zeros(shape, dtype=dtype)
+    return buf
+
+
+# Gradients that fade through hundreds of steps reach the subnormal range, where
+# arithmetic is many times slower; values this small are far below float32
+# precision of the sums they join, so they are set to zero.
+_TINY = 1e-30
+
+
+def _flush_tiny(a: np.ndarray) -> None:
+    np.copyto(a, 0.0, where=np.abs(a) < _TINY)
+
+
+def _zero_initial_states(*arrays: np.ndarray) -> None:
+    """Zero position l of layer l (its initial state) in skewed position-major arrays."""
+    for arr in arrays:
+        for layer in range(arr.shape[1]):
+            arr[layer, layer] = 0.0
+
+
 def lstm_stack_forward(x, kernels, recurrents, biases):
     """x (T, B, D), time-major, through stacked LSTM layers; returns the top layer's last state and a cache."""
     steps, batch, _ = x.shape
@@ -67,10 +98,11 @@ def lstm_stack_forward(x, kernels, recurrents, biases):
     u1, u2, u3 = units, 2 * units, 3 * units
     positions = steps + layers
     dt = x.dtype
-    hs = np.zeros((positions, layers, batch, units), dtype=dt)
-    cs = np.zeros((positions, layers, batch, units), dtype=dt)
-    tcs = np.zeros((positions, layers, batch, units), dtype=dt)
-    acts = np.zeros((positions, layers, batch, 4 * units), dtype=dt)
+    hs = _scratch("lstm_h", (positions, layers, batch, units), dt)
+    cs = _scratch("lstm_c", (positions, layers, batch, units), dt)
+    tcs = _scratch("lstm_tc", (positions, layers, batch, units), dt)
+    acts = _scratch("lstm_a", (positions, layers, batch, 4 * units), dt)
+    _zero_initial_states(hs, cs)
     rec = np.stack(recurrents)
     up_w = np.stack(kernels[1:]) if layers > 1 else None
     up_b = np.stack(biases[1:])[:, None, :] if layers > 1 else None
@@ -97,10 +129,15 @@ def lstm_stack_forward(x, kernels, recurrents, biases):
         tc = tcs[p, lo : hi + 1]
         np.tanh(c, out=tc)
         np.multiply(z[..., u3:], tc, out=hs[p, lo : hi + 1])
-    deriv = acts * (1.0 - acts)
-    deriv[..., u2:u3] = 1.0 - acts[..., u2:u3] ** 2
-    dtanh = 1.0 - tcs * tcs
-    top = hs[steps + layers - 1, layers - 1]
+    deriv = _scratch("lstm_deriv", acts.shape, dt)
+    np.subtract(1.0, acts, out=deriv)
+    deriv *= acts
+    np.multiply(acts[..., u2:u3], acts[..., u2:u3], out=deriv[..., u2:u3])
+    np.subtract(1.0, deriv[..., u2:u3], out=deriv[..., u2:u3])
+    dtanh = _scratch("lstm_dtanh", tcs.shape, dt)
+    np.multiply(tcs, tcs, out=dtanh)
+    np.subtract(1.0, dtanh, out=dtanh)
+    top = hs[steps + layers - 1, layers - 1].copy()
     return top, (x, kernels, rec, up_w, acts, deriv, cs, tcs, dtanh, hs)
 
 
@@ -110,7 +147,7 @@ def lstm_stack_backward(d_top, cache):
     positions, layers, batch, units = hs.shape
     steps = positions - layers
     u1, u2, u3 = units, 2 * units, 3 * units
-    d_z = np.zeros_like(acts)
+    d_z = _scratch("lstm_dz", acts.shape, acts.dtype)
     dh = np.zeros((layers, batch, units), dtype=x.dtype)
     nxt = np.zeros((layers, batch, units), dtype=x.dtype)
     dc = np.zeros((layers, batch, units), dtype=x.dtype)
@@ -131,11 +168,13 @@ def lstm_stack_backward(d_top, cache):
         np.multiply(d, tcs[p, lo : hi + 1], out=dz[..., u3:])
         dz *= deriv[p, lo : hi + 1]
         dcs *= a[..., u1:u2]
+        _flush_tiny(dcs)
         nxt[:] = 0.0
         np.matmul(dz, rec_t[lo : hi + 1], out=nxt[lo : hi + 1])
         first_up = max(lo, 1)
         if first_up <= hi:
             nxt[first_up - 1 : hi] += dz[first_up - lo :] @ up_t[first_up - 1 : hi]
+        _flush_tiny(nxt)
         dh, nxt = nxt, dh
     grads = []
     for layer in range(layers):
@@ -154,10 +193,11 @@ def gru_stack_forward(x, kernels, recurrents, biases):
     u1, u2 = units, 2 * units
     positions = steps + layers
     dt = x.dtype
-    hs = np.zeros((positions, layers, batch, units), dtype=dt)
-    zr = np.zeros((positions, layers, batch, u2), dtype=dt)
-    cand = np.zeros((positions, layers, batch, units), dtype=dt)
-    rec_h = np.zeros((positions, layers, batch, units), dtype=dt)
+    hs = _scratch("gru_h", (positions, layers, batch, units), dt)
+    zr = _scratch("gru_zr", (positions, layers, batch, u2), dt)
+    cand = _scratch("gru_cand", (positions, layers, batch, units), dt)
+    rec_h = _scratch("gru_rec", (positions, layers, batch, units), dt)
+    _zero_initial_states(hs)
     rec = np.stack(recurrents)
     rec_b = np.stack([b[1] for b in biases])[:, None, :]
     up_w = np.stack(kernels[1:]) if layers > 1 else None
@@ -194,13 +234,20 @@ def gru_stack_forward(x, kernels, recurrents, biases):
         h *= g[..., :u1]
         h += cd
     z, r = zr[1:, :, :, :u1], zr[1:, :, :, u1:]
-    coef_z = np.zeros_like(hs)
-    coef_h = np.zeros_like(hs)
-    coef_r = np.zeros_like(hs)
-    coef_z[1:] = (hs[:-1] - cand[1:]) * z * (1.0 - z)
-    coef_h[1:] = (1.0 - z) * (1.0 - cand[1:] ** 2)
-    coef_r[1:] = rec_h[1:] * r * (1.0 - r)
-    top = hs[steps + layers - 1, layers - 1]
+    coef_z = _scratch("gru_cz", hs.shape, dt)
+    coef_h = _scratch("gru_ch", hs.shape, dt)
+    coef_r = _scratch("gru_cr", hs.shape, dt)
+    one_minus_z = np.subtract(1.0, z, out=coef_r[1:])
+    np.subtract(hs[:-1], cand[1:], out=coef_z[1:])
+    coef_z[1:] *= z
+    coef_z[1:] *= one_minus_z
+    np.multiply(cand[1:], cand[1:], out=coef_h[1:])
+    np.subtract(1.0, coef_h[1:], out=coef_h[1:])
+    coef_h[1:] *= one_minus_z
+    np.subtract(1.0, r, out=coef_r[1:])
+    coef_r[1:] *= r
+    coef_r[1:] *= rec_h[1:]
+    top = hs[steps + layers - 1, layers - 1].copy()
     return top, (x, kernels, rec, up_w, zr, coef_z, coef_h, coef_r, hs)
 
 
@@ -209,8 +256,8 @@ def gru_stack_backward(d_top, cache):
     positions, layers, batch, units = hs.shape
     steps = positions - layers
     u1, u2 = units, 2 * units
-    d_in = np.zeros((positions, layers, batch, 3 * units), dtype=x.dtype)
-    d_rec = np.zeros((positions, layers, batch, 3 * units), dtype=x.dtype)
+    d_in = _scratch("gru_din", (positions, layers, batch, 3 * units), x.dtype)
+    d_rec = _scratch("gru_drec", (positions, layers, batch, 3 * units), x.dtype)
     dh = np.zeros((layers, batch, units), dtype=x.dtype)
     nxt = np.zeros((layers, batch, units), dtype=x.dtype)
     dh[layers - 1] = d_top
@@ -234,6 +281,7 @@ def gru_stack_backward(d_top, cache):
         first_up = max(lo, 1)
         if first_up <= hi:
             nxt[first_up - 1 : hi] += di[first_up - lo :] @ up_t[first_up - 1 : hi]
+        _flush_tiny(nxt)
         dh, nxt = nxt, dh
     grads = []
     for layer in range(layers):
@@ -322,7 +370,7 @@ class RecurrentRegressor:
             a = np.maximum(pre, 0.0) if act == "relu" else pre
         return a, (stack_cache, dense_cache)
 
-    def predict(self, x: np.ndarray, batch: int = 256) -> np.ndarray:
+    def predict(self, x: np.ndarray, batch: int = 64) -> np.ndarray:
         if len(x) == 0:
             return np.zeros((0, self.dense[-1][0]), dtype=np.float64)
         return np.concatenate([self.forward(x[i : i + batch])[0] for i in range(0, len(x), batch)]).astype(np.float64)

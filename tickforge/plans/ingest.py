@@ -20,7 +20,7 @@ from tickforge.operators.series import latest_series
 from tickforge.plans.common import SERIES_COLUMNS, capped_series, clean_bar_table, rounded
 from tickforge.plans.features import TREND_OUT
 from tickforge.session import store_root
-from tickforge.sources.schemas import BARS_SCHEMA, TRADES_SCHEMA, TREND_TABLE_SCHEMA
+from tickforge.sources.schemas import TRADES_SCHEMA, TREND_TABLE_SCHEMA
 from tickforge.sources.stores import path_exists, read_store, write_partitioned, write_table
 from tickforge.sources.tables import read_bars, read_holidays, read_requests, read_trades
 
@@ -216,7 +216,6 @@ def trend_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "BARS_SCHEMA",
     "active_symbols_per_day_approx",
     "bars_daily",
     "bars_gap_report",

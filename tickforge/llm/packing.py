@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,13 @@ OPEN_SEQUENCES = 2048
 END_ID = 1
 # Pieces that one packing task takes; each task ends with a few unfilled sequences.
 TASK_PIECES = 1_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+
+# Letters before this one have a lower case that doesn't depend on their neighbours.
+LATIN_END = "\u0130"
+# The vocabulary writes bytes without a printable Latin-1 sign as characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -48,11 +55,36 @@ def encode(texts: list[str], path: str) -> Iterator[bytes]:
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list({word for words in split for word in words} - known.keys())
-    for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(code.ids, "<u4").tobytes()
-    for words in split:
-        yield b"".join([known[word] for word in words])
+    codes = [list(map(known.get, words)) for words in split]
+    gaps = [[i for i, code in enumerate(row) if code is None] if None in row else () for row in codes]
+    # Final marks are split off and ASCII words lower-cased first, so fewer words are left to encode.
+    stems = {word: stem(word) for words, places in zip(split, gaps) for word in map(words.__getitem__, places)}
+    bare = {part for parts in stems.values() for part in parts if part not in known}
+    whole = [part for part in bare if not plain(part)]
+    for part, code in zip(whole, tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+        known[part] = array("I", code.ids).tobytes()
+    merge = tokenizer.model.tokenize
+    for part in bare.difference(whole):
+        known[part] = array("I", [token.id for token in merge(part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
+    for word, parts in stems.items():
+        known[word] = b"".join([known[part] for part in parts])
+    for words, row, places in zip(split, codes, gaps):
+        for i in places:
+            row[i] = known[words[i]]
+        yield b"".join(row)
+
+
+def plain(word: str) -> bool:
+    """Lower-case Latin letters only: no normalising or splitting comes before the merges."""
+    return word.isalpha() and word.islower() and (word.isascii() or max(word) < LATIN_END)
+
+
+def stem(word: str) -> tuple[str, ...]:
+    """Split a full stop or comma off the letter before it, and lower-case Latin words."""
+    mark = word[-1:]
+    if mark in (".", ",") and word[-2:-1].lower().isalpha():
+        return (*stem(word[:-1]), mark)
+    return (word.lower() if word.isalpha() and (word.isascii() or max(word) < LATIN_END) else word,)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:

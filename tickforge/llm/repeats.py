@@ -5,20 +5,23 @@ differ in their units and in how they compare passages.
 
 Each window is led by its anchor: of the short grams in it, the one with the
 least hash. Equal windows have equal anchors in equal places, so only text
-around anchors that occur more than once needs a closer look. That text is cut
-into pieces (consecutive windows with one anchor), equal pieces are reduced to
-their first occurrence, and different pieces with one anchor are compared in
-one task. Where an anchor leads very many pieces, each window becomes a piece of
-its own under its own hash, so such groups are dealt over many tasks.
+around anchors that occur more than once needs a closer look. It is cut into
+pieces (consecutive windows with one anchor), and equal pieces are reduced to
+their first occurrence by their hashes. Only where different pieces share an
+anchor are their texts brought together and compared. Where an anchor occurs
+very often, each window becomes a piece of its own under its own hash, so such
+groups are dealt over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,33 +102,75 @@ def list_anchors(units: Units):
             for first, data, offsets in blocks(batch.column("text")):
                 codes, firsts, _ = units.codes(data, offsets)
                 owner, at, n, anchor = pieces(codes, firsts, units)
-                yield table({"anchor": anchor.view(np.int64), "key": keys[first + owner], "start": (at - firsts[owner]).astype(np.int32), "n": n.astype(np.int16)})
+                yield table({"anchor": (anchor >> np.uint64(16)).view(np.int64), "key": keys[first + owner], "start": (at - firsts[owner]).astype(np.int32), "n": n.astype(np.int16)})
+
+    return write
+
+
+@lru_cache(2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a fixed odd number and of its inverse, modulo 2 ** 64."""
+    base = 0xD6E8FEB86659FD93
+    return tuple(np.cumprod(np.full(size, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+
+
+def range_hashes(codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of the units from first to last (exclusive), for many ranges at once."""
+    up, down = powers(1 << max(21, len(codes).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[: len(codes)])))
+    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+
+
+def marked_pieces(marks: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Flatten the marks of a block's texts: text number, first unit in the block, and the marks' fields."""
+    if marks.null_count:
+        marks = pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(pc.fill_null(pc.list_value_length(marks), 0))]), marks.flatten())
+    owner = pc.list_parent_indices(marks).to_numpy().astype(np.int64)
+    flat = marks.flatten()
+    fields = {f.name: flat.field(k).to_numpy(zero_copy_only=False) for k, f in enumerate(flat.type)}
+    return owner, firsts[owner] + fields["start"], fields
+
+
+def hash_pieces(units: Units):
+    """Hashes of the marked pieces; of equal pieces in a batch only the first is returned."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, parts = batch.column("key").to_numpy(), []
+            for first, data, offsets in blocks(batch.column("text")):
+                codes, firsts, _ = units.codes(data, offsets)
+                owner, at, marks = marked_pieces(batch.column("marks").slice(first, len(offsets) - 1), firsts)
+                anchor, n, heavy = marks["anchor"], marks["n"].astype(np.int64), marks["heavy"].astype(bool)
+                if heavy.any():
+                    times = np.where(heavy, n, 1)
+                    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    owner, at, heavy = (np.repeat(x, times) for x in (owner, at, heavy))
+                    at = at + step
+                    anchor = np.where(heavy, gram_hashes(codes, units.window).view(np.int64)[at], np.repeat(anchor, times))
+                    n = np.where(heavy, 1, np.repeat(n, times))
+                parts.append((anchor, range_hashes(codes, at, at + n - 1 + units.window).view(np.int64), keys[first + owner], at - firsts[owner], n))
+            if parts:
+                anchor, whole, key, start, n = map(np.concatenate, zip(*parts))
+                order = np.lexsort((start, key, whole, anchor))
+                anchor, whole = anchor[order], whole[order]
+                new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])))[: len(order)]
+                rest = order[new]
+                yield table({"anchor": anchor[new], "whole": whole[new], "key": key[rest], "start": start[rest].astype(np.int32), "n": n[rest].astype(np.int16)})
 
     return write
 
 
 def cut_pieces(units: Units):
-    """Texts of the marked pieces; of equal pieces in a batch only the first."""
+    """Texts of the listed pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, marks = batch.column("key").to_pylist(), batch.column("marks")
-            found: dict[tuple[int, bytes], tuple[int, int]] = {}
+            keys = batch.column("key").to_numpy()
             for first, data, offsets in blocks(batch.column("text")):
-                codes, firsts, spans = units.codes(data, offsets)
-                whole = None
-                for i in range(len(offsets) - 1):
-                    flat = marks[first + i].values
-                    for anchor, start, n, heavy in zip(*(flat.field(k).to_pylist() for k in range(4))):
-                        at = firsts[i] + start
-                        if heavy and whole is None:
-                            whole = gram_hashes(codes, units.window).view(np.int64)
-                        for a, b, name in [(at + k, 1, int(whole[at + k])) for k in range(n)] if heavy else [(at, n, anchor)]:
-                            piece = (name, units.text(data, spans, a, a + b - 1 + units.window))
-                            place = (keys[first + i], int(a - firsts[i]))
-                            if piece not in found or place < found[piece]:
-                                found[piece] = place
-            yield table({"anchor": [a for a, _ in found], "piece": [p for _, p in found], "key": [k for k, _ in found.values()], "start": [s for _, s in found.values()]}, {"anchor": pa.int64(), "piece": pa.binary(), "key": pa.int64(), "start": pa.int32()})
+                _, firsts, spans = units.codes(data, offsets) if units.words else (None, offsets, None)
+                owner, at, marks = marked_pieces(batch.column("pieces").slice(first, len(offsets) - 1), firsts)
+                ends = at + marks["n"] - 1 + units.window
+                yield table({"anchor": marks["anchor"], "piece": pa.array([units.text(data, spans, a, b) for a, b in zip(at.tolist(), ends.tolist())], pa.binary()), "key": keys[first + owner], "start": marks["start"]})
 
     return cut
 
@@ -239,13 +284,26 @@ def without_repeats(docs: DataFrame, units: Units, compare: Compare) -> DataFram
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1 if copies > 1 else F.lit(0)
     docs = docs.withColumn("key", F.col("doc_id") * copies + copy)
 
-    anchors = docs.select("key", "text").mapInArrow(list_anchors(units), "anchor long, key long, start int, n short")
+    # The three joins below read one shuffle of the texts, so all start from the same two columns.
+    docs = docs.select("key", "text")
+
+    anchors = docs.mapInArrow(list_anchors(units), "anchor long, key long, start int, n short")
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > HEAVY).alias("heavy"))
     marked = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "heavy")).alias("marks"))
     marked = cut_lineage(marked)
 
-    found = docs.join(marked, "key").select("key", "text", "marks").mapInArrow(cut_pieces(units), "anchor long, piece binary, key long, start int")
-    dealt = found.repartition("anchor").sortWithinPartitions("anchor")
-    first = dealt.mapInArrow(first_windows(units, compare), "key long, start int, n short").groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("first"))
+    hashed = docs.join(marked, "key").select("key", "text", "marks").mapInArrow(hash_pieces(units), "anchor long, whole long, key long, start int, n short")
+    one = Window.partitionBy("anchor", "whole").orderBy("key")
+    distinct = hashed.repartition("anchor").withColumn("place", F.row_number().over(one)).where("place = 1")
+    # An anchor's pieces are all equal when the least and the greatest hash are.
+    same = Window.partitionBy("anchor")
+    distinct = distinct.withColumn("varied", F.min("whole").over(same) != F.max("whole").over(same)).drop("place", "whole")
+
+    varied = distinct.where("varied").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("pieces"))
+    texts = docs.join(varied, "key").select("key", "text", "pieces").mapInArrow(cut_pieces(units), "anchor long, piece binary, key long, start int")
+    compared = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(first_windows(units, compare), "key long, start int, n short")
+    first = distinct.where("not varied").select("key", "start", "n").union(compared).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("first"))
+
     whole = docs.join(marked.join(first, "key", "left"), "key", "left")
-    return whole.select("doc_id", "text", "marks", "first").mapInArrow(cut_out(units), "doc_id long, n_units long, starts array<long>, ends array<long>, kept binary")
+    doc_id = F.floor(F.col("key") / copies).cast("long") if copies > 1 else F.col("key")
+    return whole.select(doc_id.alias("doc_id"), "text", "marks", "first").mapInArrow(cut_out(units), "doc_id long, n_units long, starts array<long>, ends array<long>, kept binary")

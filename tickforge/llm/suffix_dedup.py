@@ -19,48 +19,51 @@ ANCHOR_BYTES = 32
 UNITS = Units(words=False, window=WINDOW_BYTES, gram=ANCHOR_BYTES)
 
 
+NONE = np.uint8(255)  # no byte of UTF-8: nothing is in front of the suffix yet
+
+
 def suffix_order(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of at least ``window`` bytes in order: text number, start, and whether they agree
     with the one before on their first ``window`` bytes."""
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts) + bytes(window), np.uint8)
-    begin = np.cumsum(sizes) - sizes
-    span = np.arange(window)
-    # The empty suffixes come first, in text order. 256 stands for "no byte in front yet".
-    before = np.full(len(texts), 256, np.uint16)
-    owner, start = np.arange(len(texts)), sizes.copy()
+    ends = np.cumsum(sizes)
+    # Windows at every place of the texts, as one comparable value each.
+    windows = np.lib.stride_tricks.sliding_window_view(data, window)
+    # The empty suffixes come first, in text order.
+    before, at = np.full(len(texts), NONE), ends.astype(np.int32)
     same = np.zeros(len(texts), bool)
     place = np.arange(len(texts))
     for length in range(1, int(sizes.max()) + 1):
         live = np.flatnonzero(sizes >= length)
-        byte = data[begin[live] + sizes[live] - length]
+        byte = data[ends[live] - length]
         before[place[live]] = byte
-        # Suffixes follow the order of the bytes in front: a stable sort gives every new suffix its rank.
-        rank = np.empty(len(before), np.int64)
-        rank[np.argsort(before, kind="stable")] = np.arange(len(before))
-        put = np.sort(new := rank[place[live]] + len(texts))
+        # Suffixes follow the order of the bytes in front, and then that of what comes after.
+        rank = np.empty(len(before), np.int32)
+        rank[np.argsort(before, kind="stable")] = np.arange(len(before), dtype=np.int32)
+        new = rank[place[live]] + len(texts)
         by = np.argsort(new)
+        put = new[by]
         total = len(before) + len(live)
         old = np.ones(total, bool)
         old[put] = False
         merged = []
-        for values, added in ((before, np.uint16(256)), (owner, live[by]), (start, sizes[live[by]] - length), (same, False)):
+        for values, added in ((before, NONE), (at, ends[live[by]] - length), (same, False)):
             column = np.empty(total, values.dtype)
             column[old], column[put] = values, added
             merged.append(column)
-        before, owner, start, same = merged
+        before, at, same = merged
         place[live] = new
         if length >= window:
-            # A new suffix may agree with its neighbours on either side.
-            for at in (put, put[put + 1 < total] + 1):
-                left, right = (begin[owner[x]] + start[x] for x in (at - 1, at))
-                long = (sizes[owner[at]] - start[at] >= window) & (sizes[owner[at - 1]] - start[at - 1] >= window)
-                same[at] = False
-                at, left, right = at[long], left[long], right[long]
-                same[at] = (data[left[:, None] + span] == data[right[:, None] + span]).all(1)
-    long = sizes[owner] - start >= window
-    # Whatever lies between two equal windows starts with the same bytes, so no short suffix parts them.
-    return owner[long], start[long], same[long]
+            # A new suffix may agree with its neighbours on either side; windows must lie within their texts.
+            for x in (put, put[put + 1 < total] + 1):
+                same[x] = (windows[at[x]] == windows[at[x - 1]]).all(1)
+    owner = np.searchsorted(ends, at, "right")
+    long = (owner < len(texts)) & (ends[np.minimum(owner, len(texts) - 1)] - at >= window)
+    # Between two equal windows lie only suffixes with the same first bytes, within a text or across its end.
+    group = np.cumsum(~same)[long]
+    owner, at = owner[long], at[long]
+    return owner, at - (ends - sizes)[owner], group
 
 
 def seen_before(passages: list[bytes], anchors: np.ndarray, window: int) -> list[np.ndarray]:
@@ -68,8 +71,7 @@ def seen_before(passages: list[bytes], anchors: np.ndarray, window: int) -> list
     seen = [np.zeros(len(p) - window + 1, bool) for p in passages]
     near = shared_windows(passages, anchors, UNITS)
     if len(near):
-        owner, start, same = suffix_order([passages[i] for i in near], window)
-        group = np.cumsum(~same)
+        owner, start, group = suffix_order([passages[i] for i in near], window)
         order = np.lexsort((start, owner, group))
         for k in order[1:][group[order[1:]] == group[order[:-1]]]:
             seen[near[owner[k]]][start[k]] = True

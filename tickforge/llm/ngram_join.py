@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import connected_components
-from tickforge.llm.texts import LOWER, blocks, cut_lineage, keyed, lists, mix, shingle_hashes, table, word_hashes, word_spans
+from tickforge.llm.texts import LOWER, blocks, cut_lineage, keyed, lists, mix, shingle_hashes, table, without_ids, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -28,7 +28,7 @@ COMMON = 50_000
 # Largest set size that may be handled by subsets of two.
 MOST_SUBSETS = 64
 
-SETS = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, second array<long>"
+SETS = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, compared long, bits binary"
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -48,63 +48,101 @@ def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield table({"shingle": values[counts >= 4].view(np.int64), "texts": counts[counts >= 4].astype(np.int64)})
 
 
-def prefix(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles in the global order: of them, two similar sets share at least two (or their only one)."""
-    rank = np.zeros(len(shingles), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        rank = np.where(common[at] == shingles, ranks[at], 0)
-    size = len(shingles) - -(-percent * len(shingles) // 100) + 2
-    return shingles[np.lexsort((shingles, rank))[:size]]
+def first_shingles(size: int, percent: int) -> int:
+    """How many first shingles two similar sets need to share one of them."""
+    return size - -(-percent * size // 100) + 1
 
 
-def set_writer(common: np.ndarray, ranks: np.ndarray, boundary: int, percent: int):
-    """Sets with their join keys: subsets of two up to the boundary, single shingles beyond it."""
-    reach = boundary * 100 // percent  # sizes beyond the boundary that may still link to a small set
+def bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per shingle in a row of two to four bits for each, a power of two."""
+    size = 1 << max(5, (max(1, len(shingles)) - 1).bit_length() - 2)
+    marks = np.zeros(8 * size, bool)
+    marks[(shingles & np.uint64(8 * size - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number that the shingles of only one of two sets can't fall below, from their bitmaps."""
+    rows = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(rows[0] ^ np.bitwise_or.reduce(rows[1].reshape(-1, len(rows[0])), axis=0)).sum())
+
+
+def set_writer(common: np.ndarray, ranks: np.ndarray, percent: int):
+    """Sets with two sums that identify them, their first shingles (one more than needed to share one,
+    so that similar sets share two), and the length of the lists that those needed to share one are in."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, a, b, single, double = [], [], [], [], []
+            size, a, b, first, compared, bits = [], [], [], [], [], []
             for _, s in shingle_sets(batch.column("text")):
+                rank = np.zeros(len(s), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, s), len(common) - 1)
+                    rank = np.where(common[at] == s, ranks[at], 0)
+                order = np.lexsort((s, rank)) if rank.any() else slice(None)
+                needed = first_shingles(len(s), percent) if len(s) > 2 else 0  # smaller sets are only like equal ones
                 size.append(len(s))
                 a.append(s.sum(dtype=np.uint64))
                 b.append(mix(s + np.uint64(99)).sum(dtype=np.uint64))
-                keys = prefix(s, common, ranks, percent)
-                single.append(keys[:-1] if len(s) > boundary else keys[:0])
-                i, j = np.triu_indices(len(keys), 1) if 2 < len(s) <= reach else (slice(0), slice(0))
-                low, high = np.minimum(keys[i], keys[j]), np.maximum(keys[i], keys[j])
-                double.append(mix(low * np.uint64(3) + high))
-            flat = lambda parts: lists(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, parts)]))
-            yield table({"doc_id": batch.column("doc_id"), "n_shingles": np.array(size, np.int64), "set_a": np.array(a, np.uint64).view(np.int64), "set_b": np.array(b, np.uint64).view(np.int64), "first": flat(single), "second": flat(double)})
+                first.append(s[order][: needed + 1 if needed else 0])
+                compared.append(rank[order][:needed].sum())
+                bits.append(bitmap(s))
+            yield table({"doc_id": batch.column("doc_id"), "n_shingles": np.array(size, np.int64), "set_a": np.array(a, np.uint64).view(np.int64), "set_b": np.array(b, np.uint64).view(np.int64), "first": lists(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, first)])), "compared": np.array(compared, np.int64), "bits": pa.array(bits, pa.binary())})
 
     return write
 
 
-def choose_boundary(sizes: dict[int, int], common_share: float, percent: int = PERCENT) -> int:
+def choose_boundary(sizes: dict[int, tuple[int, int]], percent: int = PERCENT) -> int:
     """The set size up to which subsets of two cost less than inverted lists.
 
-    ``sizes`` counts the sets of each size up to MOST_SUBSETS. A set with ``p``
-    first shingles makes p * (p + 1) / 2 subsets, or ``p`` list entries of which
-    ``common_share`` lie in long lists and are compared with many sets.
+    ``sizes`` has, for each set size up to MOST_SUBSETS, the number of sets and
+    the summed length of the lists that their first shingles are in. A set with
+    ``p`` first shingles makes p * (p + 1) / 2 subsets, or ``p`` entries and a
+    comparison with each set in their lists.
     """
     best, least, total = 0, 0.0, 0.0
     for size in range(3, MOST_SUBSETS + 1):
-        p = size - -(-percent * size // 100) + 1
-        total += sizes.get(size, 0) * (p * (p + 1) / 2 - p * (1 + 100 * common_share))
+        count, compared = sizes.get(size, (0, 0))
+        p = first_shingles(size, percent)
+        total += count * p * (p + 1) / 2 - count * p - compared
         if total < least:
             best, least = size, total
     return best
 
 
-def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose whole shingle sets are similar enough."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def join_keys(boundary: int, percent: int) -> Column:
+    """Subsets of two for sets up to the boundary, single shingles beyond it, both for those that may link across it."""
+    first, size = F.col("first"), F.col("n_shingles")
+    none = F.array().cast("array<long>")
+    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
+    single = F.slice(first, 1, F.greatest(F.size(first) - 1, F.lit(0)))
+    return F.concat(F.when(size > boundary, single).otherwise(none), F.when(size <= boundary * 100 // percent, pairs).otherwise(none))
+
+
+def possible(percent: int):
+    """Pairs that may be similar enough by their bitmaps; this drops no pair that is."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()) * (100 - percent) // (100 + percent)
+            found = [least_difference(a, b) <= m for a, b, m in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), most)]
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+    return check
+
+
+def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose whole shingle sets are similar enough: first by bitmaps, then by the sets themselves."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [s for _, s in shingle_sets(batch.column("text"))]
             yield table({"doc": batch.column("doc_id"), "shingles": lists(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, parts)]))})
 
+    bits = sets.select("doc_id", "n_shingles", "bits")
+    pairs = pairs.join(bits.toDF("a", "size_a", "bits_a"), "a").join(bits.toDF("b", "size_b", "bits_b"), "b")
+    pairs = cut_lineage(pairs.mapInArrow(possible(percent), "a long, b long").distinct())
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    whole = docs.join(wanted, "doc_id", "semi").mapInArrow(sets, "doc long, shingles array<long>")
+    whole = docs.join(wanted, "doc_id", "semi").mapInArrow(write, "doc long, shingles array<long>")
     both = pairs.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
@@ -132,25 +170,28 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     order = np.argsort(common)
     common, ranks = common[order], top["texts"].to_numpy(np.int64)[order]
 
-    words = F.size(F.split(F.substring("text", 1, 4096), "[ \\t-\\r]+"))
-    short = docs.where(F.length("text") < 4096).groupBy((words - SHINGLE_WORDS + 1).alias("size")).count().where(F.col("size").between(3, MOST_SUBSETS))
-    sizes = {r[0]: r[1] for r in short.collect()}
-    boundary = choose_boundary(sizes, min(1.0, float(ranks.sum()) / max(1, 100 * len(common) + int(ranks.sum()))), percent)
+    sets = cut_lineage(docs.mapInArrow(set_writer(common, ranks, percent), SETS))
+    small = sets.where(F.col("n_shingles").between(3, MOST_SUBSETS)).groupBy("n_shingles").agg(F.count("*"), F.sum("compared"))
+    boundary = choose_boundary({r[0]: (r[1], r[2]) for r in small.collect()}, percent)
 
-    sets = cut_lineage(docs.mapInArrow(set_writer(common, ranks, boundary, percent), SETS))
     held = sets.where("n_shingles > 0")
     same = held.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
-    distinct = held.join(same.select(F.col("rep").alias("doc_id")), "doc_id", "semi").dropDuplicates(["doc_id"])
-    entries = distinct.select("doc_id", "n_shingles", F.explode(F.concat("first", "second")).alias("key"))
-    # Entries are compared only where a key has several sets; the list's head is its member of least hash.
-    head = F.min(F.struct(F.xxhash64("doc_id").alias("h"), F.col("doc_id").alias("head"), F.col("n_shingles").alias("head_size")))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n"), head.alias("head")).where("n > 1").select("key", "head.head", "head.head_size")
-    listed = cut_lineage(entries.join(shared, "key"))
+    equal = held.select("doc_id", "set_a", "set_b", "n_shingles").join(same, ["set_a", "set_b", "n_shingles"]).where("doc_id != rep")
+    entries = without_ids(held, equal).select("doc_id", F.explode(join_keys(boundary, percent)).alias("key"))
+    # Entries are compared only where a key has several sets.
+    shared = entries.groupBy("key").count().where("count > 1").select("key")
+    listed = cut_lineage(entries.join(shared, "key").distinct())
+    # Shingles of one passage have lists with the same members; one list of them is enough.
+    members = listed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    listed = listed.join(members.groupBy("n", "members").agg(F.min("key").alias("key")).select("key"), "key")
+    heads = listed.groupBy("key").agg(F.min("doc_id").alias("head"))
+    sizes = held.select("doc_id", "n_shingles").distinct()
+    listed = listed.join(heads, "key").join(sizes, "doc_id").join(sizes.toDF("head", "head_size"), "head")
 
     near = lambda x, y: f"{x} * 100 >= {percent} * {y} and {y} * 100 >= {percent} * {x}"
     pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
     tried = listed.where("doc_id != head and " + near("n_shingles", "head_size")).select(F.col("doc_id").alias("x"), F.col("head").alias("y")).select(*pair).distinct()
-    links = cut_lineage(verified(tried, docs, percent))
+    links = cut_lineage(verified(tried, held, docs, percent))
     groups = connected_components(links)
 
     # What is left: lists that still hold members of different groups.
@@ -159,7 +200,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     open_lists = cut_lineage(labelled.join(mixed, "key", "semi"))
     other = open_lists.select("key", F.col("doc_id").alias("y"), F.col("n_shingles").alias("size_y"), F.col("component").alias("component_y"))
     rest = open_lists.withColumnRenamed("doc_id", "x").join(other, "key").where("component < component_y and " + near("n_shingles", "size_y")).select(*pair).distinct()
-    found = verified(cut_lineage(rest.join(tried, ["a", "b"], "anti")), docs, percent)
+    found = verified(cut_lineage(rest.join(tried, ["a", "b"], "anti")), held, docs, percent)
     groups = connected_components(links.union(found))
 
     member = same.join(groups, same["rep"] == groups["node"], "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id"))

@@ -57,8 +57,10 @@ def responses(net: Network, data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     steps = net.byte_vectors[data].reshape(-1, STRIDE * net.byte_vectors.shape[1])
     half = len(net.filters) // 2
     out = steps @ net.filters[:half]
-    out[:-1] += (steps @ net.filters[half:])[1:]
+    after = (steps @ net.filters[half:])[1:]
     ends = firsts[1:] - 1
+    after[ends[:-1]] = 0  # the next text's first step is no part of this one
+    out[:-1] += after
     out[ends[np.diff(firsts) > 1]] = -np.inf
     return out
 

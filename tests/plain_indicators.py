@@ -1,11 +1,4 @@
-"""NumPy versions of the two feature sets, for recomputing features inside a grouped job.
-
-A recursive forecast appends a predicted bar and must rebuild the indicators
-of one series before the next step; that loop runs inside one group, so it
-uses plain recurrences over arrays. They follow the same definitions as the
-window-function operators in :mod:`tickforge.operators.indicators`, and the
-tests check one against the other.
-"""
+"""The indicators as plain recurrences over one series, to check the window-function versions against."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from tests.sqlcheck import run_sql
 from tickforge.plans import forecasting
 from tickforge.plans.features_sql import TREND_CTES
 
-# Step 1 reads the window of rows N-2L+1..N-L (L = 10), scales each price by its
+# Step 1 reads the window of rows N-2L+1..N-L (L = 10; shorter series count back from their end), scales each price by its
 # own range over the history and unscales with the pooled price range; the four
 # outputs are read back as close, open, low and high.
 FIRST_STEP_SQL = f"""WITH {TREND_CTES},
@@ -27,7 +27,7 @@ win AS (
     avg(CASE WHEN hi_c = lo_c THEN 0 ELSE (close - lo_c) / (hi_c - lo_c) END) AS p3,
     any_value(pmin) AS pmin, any_value(pmax) AS pmax
   FROM trend t JOIN ranges r USING (symbol)
-  WHERE t.rn BETWEEN r.n - 19 AND r.n - 10 AND r.n >= 20
+  WHERE r.n > 10 AND t.rn - CASE WHEN r.n >= 20 THEN r.n - 19 ELSE greatest(1, 2 * r.n - 29) END BETWEEN 0 AND 9
   GROUP BY t.symbol
 )
 SELECT symbol,

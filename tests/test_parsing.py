@@ -78,3 +78,9 @@ def test_request_intake_reasons(spark):
     assert got[1]["symbol"] == "ABC" and got[4]["kind"] == "gru"
     unknown = {r["symbol"]: r["requests"] for r in unknown_symbols(rdf, clean).collect()}
     assert "ABC" not in unknown and unknown[""] == 1 and unknown[" ABC"] == 1 and unknown["Z1"] == 1
+
+
+def test_line_ends_are_no_part_of_numbers_and_white_space_is_trimmed_from_dates(spark):
+    df = spark.createDataFrame([("30\n", "2024-01-05\t"), ("30", "\n2024-1-5 09:00:00 ")], "n string, d string")
+    rows = df.select(positive_int(F.col("n")).alias("n"), bar_date_from_text(F.col("d")).cast("string").alias("d")).collect()
+    assert [tuple(r) for r in rows] == [(None, "2024-01-05"), (30, "2024-01-05")]

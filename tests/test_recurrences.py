@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickforge.functions.decay import chunk_geometry, with_decayed_sums
-from tickforge.nets import features as NF
 from tickforge.operators import indicators as ind
 from tickforge.operators.series import number_series
 
+from tests import plain_indicators as NF
+
 KEYS = ["symbol"]
 
 
@@ -122,3 +123,9 @@ def test_edge_series(spark):
     s = ind.trend_features(short, KEYS)
     assert np.all(ordered(s, "S", "sma_10") == 0)
     assert np.all(np.isnan(ordered(ind.add_sma(short, KEYS, (10,)), "S", "sma_10")))
+
+
+def test_rsi_keeps_its_value_through_a_long_flat_stretch(spark):
+    closes = np.concatenate((100 + np.cumsum(np.random.default_rng(3).normal(0, 1, 3000)), np.full(3000, 90.0)))
+    got = ordered(ind.add_rsi_wilder(series_frame(spark, {"F": closes}), KEYS), "F", "rsi_14")
+    assert np.isclose(got[3000:], got[3000], rtol=1e-9).all()

@@ -14,7 +14,6 @@ Subpackages:
 - ``operators``: DataFrame -> DataFrame building blocks.
 - ``plans``: the named jobs, each a function of ``(spark, data_dir)``.
 - ``streaming``: Structured Streaming versions of the ingest and serving jobs.
-- ``nets``: the NumPy recurrent networks run inside grouped jobs.
 """
 
 __version__ = "0.1.0"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A vendor bar date: four-digit year, one- or two-digit month and day, then
 # optionally a space or 'T' and hh:mm:ss. Group 1 is the date part.
-BAR_DATETIME_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})([ T]\d{2}:\d{2}:\d{2})?$"
+BAR_DATETIME_PATTERN = r"\A(\d{4}-\d{1,2}-\d{1,2})([ T]\d{2}:\d{2}:\d{2})?\z"
 
 # A plain year-month-day text with nothing else around it.
-PLAIN_DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+PLAIN_DATE_PATTERN = r"\A\d{4}-\d{1,2}-\d{1,2}\z"
 
 
 def bar_date_from_text(text: Column) -> Column:
@@ -19,7 +19,7 @@ def bar_date_from_text(text: Column) -> Column:
     White space around the text is ignored; the time of day is dropped; an
     impossible date such as the 31st of a 30-day month gives NULL.
     """
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"\A\s+|\s+\z", "")
     date_part = F.regexp_extract(trimmed, BAR_DATETIME_PATTERN, 1)
     return F.when(trimmed.rlike(BAR_DATETIME_PATTERN), F.try_to_date(date_part, "yyyy-M-d"))
 

@@ -1 +1 @@
-"""DataFrame -> DataFrame building blocks: cleaning, roll-ups, indicators, scaling, windows, calendars, requests and models."""
+"""DataFrame -> DataFrame building blocks: cleaning, roll-ups, indicators, scaling, windows, calendars and requests."""

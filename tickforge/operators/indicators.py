@@ -27,7 +27,7 @@ Definitions (``d`` is the change in close from the previous row):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.decay import with_decayed_sums
@@ -121,17 +121,19 @@ def wilder_specs(keys: list[str], period: int = 14, col: str = "close") -> tuple
     return d, {"_gain": (F.greatest(F.col("_wd"), F.lit(0.0)), w), "_move": (F.abs(F.col("_wd")), w)}
 
 
-def finish_wilder(df: DataFrame, period: int = 14, name: str | None = None) -> DataFrame:
+def finish_wilder(df: DataFrame, keys: list[str], period: int = 14, name: str | None = None) -> DataFrame:
+    """Gains as a share of moves. Without a move both decay alike, so the share of the last move stays."""
     name = name or f"rsi_{period}"
-    rsi = F.when((_rn() >= period + 1) & (F.col("_move") != 0), F.lit(100.0) * F.col("_gain") / F.col("_move"))
-    return df.withColumn(name, rsi).drop("_gain", "_move", "_wd")
+    moved = F.when((F.col("_wd") != 0) & (F.col("_move") != 0), F.lit(100.0) * F.col("_gain") / F.col("_move"))
+    so_far = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, F.when(_rn() >= period + 1, F.last(moved, ignorenulls=True).over(so_far))).drop("_gain", "_move", "_wd")
 
 
 def add_rsi_wilder(df: DataFrame, keys: list[str], period: int = 14, col: str = "close", name: str | None = None) -> DataFrame:
     """Relative strength index with Wilder's decay (period - 1) / period."""
     d, specs = wilder_specs(keys, period, col)
     out = with_decayed_sums(df.withColumn("_wd", d), keys, specs)
-    return finish_wilder(out, period, name)
+    return finish_wilder(out, keys, period, name)
 
 
 def add_macd_full(
@@ -194,7 +196,7 @@ def oscillator_features(series: DataFrame, keys: list[str]) -> DataFrame:
     extra.update(seeded_ema_spec("ema_10", F.col("close"), 10))
     out = add_macd_full(out, keys, extra_specs=extra)
     out = mask_seeded(out, "ema_10", 10)
-    out = finish_wilder(out)
+    out = finish_wilder(out, keys)
     return out.na.fill(0.0, subset=BAR_COLUMNS + OSCILLATOR_INDICATORS)
 
 

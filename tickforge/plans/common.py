@@ -1,10 +1,9 @@
-"""Shared steps of the named jobs: clean inputs, the capped MYX series, output rounding."""
+"""Shared steps of the named jobs: clean inputs, the capped MYX series."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickforge.operators.bars import clean_bars
 from tickforge.operators.series import latest_series
@@ -23,20 +22,3 @@ def capped_series(clean: DataFrame, exchange: str = SERIES_EXCHANGE, cap: int =
     """Each symbol's latest ``cap`` clean bars on one exchange, numbered (rn, n)."""
     bars = clean.filter(F.col("exchange") == exchange).select(*SERIES_COLUMNS)
     return latest_series(bars, ["symbol"], cap)
-
-
-def _round(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DoubleType):
-        return F.round(c + F.lit(1e-7), 4)
-    if isinstance(dtype, T.ArrayType):
-        return F.transform(c, lambda e: _round(e, dtype.elementType))
-    return c
-
-
-def rounded(df: DataFrame) -> DataFrame:
-    """Doubles (also inside arrays) as round(x + 1e-7, 4), for stable comparison of outputs.
-
-    The offset keeps values that sit on a rounding tie in one engine and a
-    hair below it in another on the same side.
-    """
-    return df.select(*[_round(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickforge.operators import indicators as ind
 from tickforge.operators.series import number_series
 from tickforge.operators.standin import long_bars, wide_bars
-from tickforge.plans.common import capped_series, clean_bar_table, rounded
+from tickforge.plans.common import capped_series, clean_bar_table
 from tickforge.session import store_root
 from tickforge.sources.schemas import (
     OSCILLATOR_INDICATORS,
@@ -59,26 +59,26 @@ def trend_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the trend feature table for every MYX symbol; return the stored rows."""
     path = trend_store_path(spark, data_dir)
     store_features(trend_feature_rows(clean_bar_table(spark, data_dir)), path, TREND_OUT)
-    return rounded(read_store(spark, path, TREND_TABLE_SCHEMA))
+    return read_store(spark, path, TREND_TABLE_SCHEMA)
 
 
 def oscillator_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the oscillator feature table for every MYX symbol; return the stored rows."""
     path = oscillator_store_path(spark, data_dir)
     store_features(oscillator_feature_rows(clean_bar_table(spark, data_dir)), path, OSCILLATOR_OUT)
-    return rounded(read_store(spark, path, OSCILLATOR_TABLE_SCHEMA))
+    return read_store(spark, path, OSCILLATOR_TABLE_SCHEMA)
 
 
 def latest_trend_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each MYX symbol's most recent trend feature row."""
     rows = trend_feature_rows(clean_bar_table(spark, data_dir))
-    return rounded(rows.filter(F.col("rn") == F.col("n")).select(*TREND_OUT))
+    return rows.filter(F.col("rn") == F.col("n")).select(*TREND_OUT)
 
 
 def latest_oscillator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each MYX symbol's most recent oscillator feature row."""
     rows = oscillator_feature_rows(clean_bar_table(spark, data_dir))
-    return rounded(rows.filter(F.col("rn") == F.col("n")).select(*OSCILLATOR_OUT))
+    return rows.filter(F.col("rn") == F.col("n")).select(*OSCILLATOR_OUT)
 
 
 # ---- stand-in bars from order lines ------------------------------------------------------
@@ -86,19 +86,19 @@ def latest_oscillator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineitem_wide_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars with one stand-in symbol per supplier, weekdays only."""
-    return rounded(wide_bars(read_lineitem(spark, data_dir)))
+    return wide_bars(read_lineitem(spark, data_dir))
 
 
 def lineitem_long_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars with one stand-in symbol per return flag, every day."""
-    return rounded(long_bars(read_lineitem(spark, data_dir)))
+    return long_bars(read_lineitem(spark, data_dir))
 
 
 def lineitem_trend_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest trend indicators of each stand-in supplier symbol (whole series, no cap)."""
     series = number_series(wide_bars(read_lineitem(spark, data_dir)), ["symbol"])
     rows = ind.trend_features(series, ["symbol"])
-    return rounded(rows.filter(F.col("rn") == F.col("n")).select(*TREND_OUT))
+    return rows.filter(F.col("rn") == F.col("n")).select(*TREND_OUT)
 
 
 # ---- single indicators over every clean series (both exchanges, no cap) -----------------
@@ -111,7 +111,7 @@ def full_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _indicator_report(df: DataFrame, columns: list[str]) -> DataFrame:
-    return rounded(df.select(*SERIES_KEYS, "bar_date", "close", *columns))
+    return df.select(*SERIES_KEYS, "bar_date", "close", *columns)
 
 
 def sma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _crossover_report(df: DataFrame, fast: str, slow: str) -> DataFrame:
     out = ind.add_crossovers(df, SERIES_KEYS, fast, slow)
-    return rounded(out.select(*SERIES_KEYS, "bar_date", "direction", fast, slow))
+    return out.select(*SERIES_KEYS, "bar_date", "direction", fast, slow)
 
 
 def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tickforge.operators.samples import supervised_windows as cut_supervised_win
 from tickforge.operators.scaling import minmax_scale as scale_columns
 from tickforge.operators.scaling import scaler_state as state_of
 from tickforge.operators.series import with_split
-from tickforge.plans.common import clean_bar_table, rounded
+from tickforge.plans.common import clean_bar_table
 from tickforge.plans.features import TREND_OUT, store_features, trend_feature_rows, trend_store_path
 from tickforge.session import store_root
 from tickforge.sources.schemas import PRICE_COLUMNS, TREND_FEATURES
@@ -55,24 +55,24 @@ def chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trend feature scaled to [0, 1] with its symbol's own range; volume dropped."""
-    return rounded(scale_columns(trend_rows(spark, data_dir), KEY, TREND_FEATURES).select("symbol", "bar_date", *TREND_FEATURES))
+    return scale_columns(trend_rows(spark, data_dir), KEY, TREND_FEATURES).select("symbol", "bar_date", *TREND_FEATURES)
 
 
 def scaler_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol feature ranges and the pooled price range."""
-    return rounded(state_of(trend_rows(spark, data_dir), KEY, TREND_FEATURES))
+    return state_of(trend_rows(spark, data_dir), KEY, TREND_FEATURES)
 
 
 def supervised_windows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """Look-back windows with next-bar price targets, cut within each split."""
     out = cut_supervised_windows(scaled_split_rows(spark, data_dir), KEY, TREND_FEATURES, lookback)
-    return rounded(out.select("symbol", "bar_date", "split", "x", "y"))
+    return out.select("symbol", "bar_date", "split", "x", "y")
 
 
 def inference_windows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """Unlabelled look-back windows over each whole series."""
     scaled = scale_columns(trend_rows(spark, data_dir), KEY, TREND_FEATURES)
-    return rounded(cut_inference_windows(scaled, KEY, TREND_FEATURES, lookback).select("symbol", "bar_date", "x"))
+    return cut_inference_windows(scaled, KEY, TREND_FEATURES, lookback).select("symbol", "bar_date", "x")
 
 
 # ---- window-mean scoring ----------------------------------------------------------------
@@ -86,18 +86,18 @@ def window_mean_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train and test window scored with its mean scaled prices."""
     scored = scored_rows(spark, data_dir).filter(F.col("pred_close").isNotNull())
     pred = F.array(*[F.col(f"pred_{c}") for c in PRICE_COLUMNS]).alias("pred")
-    return rounded(scored.select("symbol", "bar_date", "split", "y", pred))
+    return scored.select("symbol", "bar_date", "split", "y", pred)
 
 
 def prediction_error_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the window-mean predictions per symbol and split, in scaled units."""
-    return rounded(WM.prediction_errors(scored_rows(spark, data_dir), KEY))
+    return WM.prediction_errors(scored_rows(spark, data_dir), KEY)
 
 
 def backtest_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual close against train and test predictions on every series date."""
     out = WM.backtest_columns(scored_rows(spark, data_dir), WM.unscaled_close())
-    return rounded(out.select("symbol", "bar_date", "original_close", "train_predicted_close", "test_predicted_close"))
+    return out.select("symbol", "bar_date", "original_close", "train_predicted_close", "test_predicted_close")
 
 
 def backtest_window_mean_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def backtest_window_mean_compat(spark: SparkSession, data_dir: str) -> DataFrame
         "_hi", F.greatest(*[F.col(f"_max_{c}") for c in PRICE_COLUMNS])
     )
     out = WM.backtest_columns(pooled, WM.pooled_open("_lo", "_hi"))
-    return rounded(out.select("symbol", "bar_date", "original_close", "train_predicted_close", "test_predicted_close"))
+    return out.select("symbol", "bar_date", "original_close", "train_predicted_close", "test_predicted_close")
 
 
 # ---- window-mean forecasts --------------------------------------------------------------
@@ -127,7 +127,7 @@ def forecast_rows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK,
 
 def forecast_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next five MYX trading days of each symbol, forecast recursively with the window mean."""
-    return rounded(forecast_rows(spark, data_dir).select("symbol", "step", "bar_date", *PRICE_COLUMNS))
+    return forecast_rows(spark, data_dir).select("symbol", "step", "bar_date", *PRICE_COLUMNS)
 
 
 def forecast_splice_window_mean(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
@@ -141,14 +141,14 @@ def forecast_splice_window_mean(spark: SparkSession, data_dir: str, lookback: in
         F.when(F.col("rn") == F.col("n"), F.col("close")).alias("predicted_close"),
     )
     predicted = forecasts.select("symbol", "bar_date", F.lit(None).cast("double").alias("original_close"), F.col("close").alias("predicted_close"))
-    return rounded(actual.unionByName(predicted))
+    return actual.unionByName(predicted)
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series bar, then its forecast bars flagged, matched by column name."""
     history = trend_rows(spark, data_dir).select("symbol", "bar_date", *PRICE_COLUMNS, F.lit(False).alias("is_forecast"))
     forecasts = forecast_rows(spark, data_dir).select("symbol", "bar_date", *PRICE_COLUMNS, F.lit(True).alias("is_forecast"))
-    return rounded(history.unionByName(forecasts, allowMissingColumns=True))
+    return history.unionByName(forecasts, allowMissingColumns=True)
 
 
 def forecast_window_mean_compat(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
@@ -163,7 +163,7 @@ def forecast_window_mean_compat(spark: SparkSession, data_dir: str, lookback: in
     no_holidays = read_holidays(spark, data_dir).filter(F.lit(False))
     dates = CAL.next_trading_days(last, no_holidays, horizon)
     out = steps.join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
-    return rounded(out.select("symbol", "step", "bar_date", *PRICE_COLUMNS))
+    return out.select("symbol", "step", "bar_date", *PRICE_COLUMNS)
 
 
 # ---- requests ---------------------------------------------------------------------------
@@ -227,7 +227,7 @@ def forecast_requests_window_mean(spark: SparkSession, data_dir: str) -> DataFra
     answers = answer_requests_window_mean(RQ.accepted(intake), rows, read_holidays(spark, data_dir))
     path = f"{root}/answers/window_mean"
     write_partitioned(answers, path, ["symbol"])
-    return rounded(read_store(spark, path, ANSWERS_SCHEMA))
+    return read_store(spark, path, ANSWERS_SCHEMA)
 
 
 # ---- calendars --------------------------------------------------------------------------

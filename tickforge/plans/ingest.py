@@ -17,7 +17,7 @@ from tickforge.operators import bars as B
 from tickforge.operators import trades as TR
 from tickforge.operators.indicators import trend_features
 from tickforge.operators.series import latest_series
-from tickforge.plans.common import SERIES_COLUMNS, capped_series, clean_bar_table, rounded
+from tickforge.plans.common import SERIES_COLUMNS, capped_series, clean_bar_table
 from tickforge.plans.features import TREND_OUT
 from tickforge.session import store_root
 from tickforge.sources.schemas import TRADES_SCHEMA, TREND_TABLE_SCHEMA
@@ -64,12 +64,12 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_bars(spark, data_dir)
     write_table(B.bars_quarantine(raw), f"{root}/bars/quarantine")
     write_partitioned(B.clean_bars(raw), f"{root}/bars/clean", ["exchange", "symbol"])
-    return rounded(read_store(spark, f"{root}/bars/clean", CLEAN_BARS_SCHEMA))
+    return read_store(spark, f"{root}/bars/clean", CLEAN_BARS_SCHEMA)
 
 
 def bars_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor bars delivered in versions with different values."""
-    return rounded(B.bar_restatements(read_bars(spark, data_dir)))
+    return B.bar_restatements(read_bars(spark, data_dir))
 
 
 def bars_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def bars_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 2,000 MYX bars of every symbol named in the requests (typed text upper-cased)."""
     wanted = read_requests(spark, data_dir).select(F.upper("symbol").alias("symbol")).filter(F.col("symbol").isNotNull()).distinct()
     myx = clean_bar_table(spark, data_dir).filter(F.col("exchange") == "MYX").join(wanted, "symbol", "left_semi")
-    return rounded(latest_series(myx.select(*SERIES_COLUMNS), ["symbol"]).select(*SERIES_COLUMNS))
+    return latest_series(myx.select(*SERIES_COLUMNS), ["symbol"]).select(*SERIES_COLUMNS)
 
 
 # ---- trades ---------------------------------------------------------------------------
@@ -112,27 +112,27 @@ def trades_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = TR.valid_trades(raw).withColumn("trade_date", F.to_date("ts"))
     write_partitioned(valid, f"{root}/trades/valid", ["exchange", "trade_date"])
     stored = read_store(spark, f"{root}/trades/valid", STORED_TRADES_SCHEMA)
-    return rounded(stored.select(*TRADES_SCHEMA.fieldNames()))
+    return stored.select(*TRADES_SCHEMA.fieldNames())
 
 
 def trades_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invalid trade_id with its reason and number of copies."""
-    return rounded(TR.trades_quarantine(read_trades(spark, data_dir)))
+    return TR.trades_quarantine(read_trades(spark, data_dir))
 
 
 def trades_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange and trade date: rows, trades, copies, late trades and the largest delay."""
-    return rounded(TR.trades_late_report(read_trades(spark, data_dir)))
+    return TR.trades_late_report(read_trades(spark, data_dir))
 
 
 def bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars rolled up from valid distinct trades."""
-    return rounded(trade_bar_table(spark, data_dir))
+    return trade_bar_table(spark, data_dir)
 
 
 def bars_vendor_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor bars against trade bars on the days both cover."""
-    return rounded(TR.reconcile_bars(clean_bar_table(spark, data_dir), trade_bar_table(spark, data_dir)))
+    return TR.reconcile_bars(clean_bar_table(spark, data_dir), trade_bar_table(spark, data_dir))
 
 
 def trade_quantity_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -148,7 +148,7 @@ def trade_quantity_quantiles_approx(spark: SparkSession, data_dir: str, accuracy
         .groupBy("exchange", "symbol")
         .agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
     )
-    return rounded(out.select("exchange", "symbol", "trades", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q50", "q90", "q99"])]))
+    return out.select("exchange", "symbol", "trades", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q50", "q90", "q99"])])
 
 
 def active_symbols_per_day_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -189,7 +189,7 @@ def bars_upsert_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor bars with trade bars laid over them, stored and updated in place by key."""
     path = merged_bars_path(spark, data_dir)
     upsert_trade_bars(spark, path, clean_bar_table(spark, data_dir), trade_bar_table(spark, data_dir))
-    return rounded(read_store(spark, path, MERGED_BARS_SCHEMA))
+    return read_store(spark, path, MERGED_BARS_SCHEMA)
 
 
 def trend_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def trend_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fresh = trend_features(capped_series(merged), ["symbol"])
     write_partitioned(fresh.select(*TREND_OUT), path, ["symbol"])
-    return rounded(read_store(spark, path, TREND_TABLE_SCHEMA))
+    return read_store(spark, path, TREND_TABLE_SCHEMA)
 
 
 __all__ = [

@@ -64,8 +64,8 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        # Local mode only: one folder per machine and user, so stores (fitted
-        # models above all) outlive a single session on the same input.
+        # Local mode only: one folder per machine and user, so stores
+        # outlive a single session on the same input.
         path = os.path.join(tempfile.gettempdir(), f"tickforge-work-{os.getuid()}")
         os.makedirs(path, exist_ok=True)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -74,9 +74,14 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession, data_dir: str) -> str:
-    """Store folder for one input dataset: stable across reruns on the same input."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/tickforge-stores/v{STORE_VERSION}/{tag}"
+    """Store folder for one input dataset: stable across reruns on the same input path.
+
+    ``spark.tickforge.storeDir`` names a lasting shared folder for stores; without
+    it they lie in the work folder.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = spark.conf.get("spark.tickforge.storeDir", None) or work_dir(spark)
+    return f"{root.rstrip('/')}/tickforge-stores/v{STORE_VERSION}/{tag}"
 
 
 _SHIPPED: set[str] = set()

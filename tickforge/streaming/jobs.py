@@ -26,7 +26,7 @@ from tickforge.operators import bars as B
 from tickforge.operators import requests as RQ
 from tickforge.operators import trades as TR
 from tickforge.operators.indicators import trend_features
-from tickforge.plans.common import capped_series, clean_bar_table, rounded
+from tickforge.plans.common import capped_series, clean_bar_table
 from tickforge.plans.features import TREND_OUT
 from tickforge.plans.forecasting import answer_requests_window_mean
 from tickforge.session import store_root
@@ -139,7 +139,7 @@ def trades_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{store_root(spark, data_dir)}/stream/trades"
     run_available(read_stream(spark, data_dir, "trades"), lambda df, bid: ingest_trade_batch(df, bid, root), f"{root}/_checkpoint")
     stored = read_store(spark, f"{root}/valid", STORED_TRADES)
-    return rounded(stored.select(*TRADES_SCHEMA.fieldNames()))
+    return stored.select(*TRADES_SCHEMA.fieldNames())
 
 
 def trades_stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def trades_stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(read_stream(spark, data_dir, "trades"), handle, f"{root}/_checkpoint")
     if not path_exists(spark, f"{root}/bars"):
         return spark.createDataFrame([], STREAM_BARS_SCHEMA)
-    return rounded(read_store(spark, f"{root}/bars", STREAM_BARS_SCHEMA))
+    return read_store(spark, f"{root}/bars", STREAM_BARS_SCHEMA)
 
 
 # ---- vendor bars -----------------------------------------------------------------------
@@ -194,7 +194,7 @@ def bars_stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(read_stream(spark, data_dir, "bars"), handle, f"{root}/_checkpoint")
     if not path_exists(spark, features_path):
         return spark.createDataFrame([], TREND_TABLE_SCHEMA)
-    return rounded(read_store(spark, features_path, TREND_TABLE_SCHEMA))
+    return read_store(spark, features_path, TREND_TABLE_SCHEMA)
 
 
 # ---- requests --------------------------------------------------------------------------
@@ -225,4 +225,4 @@ def requests_stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(read_stream(spark, data_dir, "requests"), handle, f"{root}/_checkpoint")
     if not path_exists(spark, f"{root}/answers"):
         return spark.createDataFrame([], ANSWERS_SCHEMA)
-    return rounded(read_store(spark, f"{root}/answers", STREAM_ANSWERS).select(*ANSWERS_SCHEMA.fieldNames()))
+    return read_store(spark, f"{root}/answers", STREAM_ANSWERS).select(*ANSWERS_SCHEMA.fieldNames())

@@ -76,23 +76,44 @@ def test_rows_that_share_an_id_are_documents_of_their_own(spark):
     assert sorted(len(r.kept) for r in rows) == [0, 0, len(text)]
 
 
-def test_similar_documents_match_all_pairs(docs, no_docs):
+def groups_by_all_pairs(texts: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked id of every text, by comparing all pairs."""
     sets = {}
-    for i, text in corpus():
+    for i, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     group = {i: i for i in sets}
+    linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_similar_documents_match_all_pairs(docs, no_docs):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert found == groups_by_all_pairs(corpus())
     assert ngram_join.similar_documents(no_docs).count() == 0
 
 
+def test_families_that_share_a_passage_keep_their_links(spark, monkeypatch):
+    """Chains of ever further changed copies link only between neighbours; a passage puts all of them on the same lists."""
+    monkeypatch.setattr(ngram_join, "PART", 7)
+    rng = random.Random(8)
+    shared = [f"s{k}" for k in range(60)]
+    texts = []
+    for family in range(6):
+        own = [f"{family}w{k}" for k in range(rng.choice([50, 70, 300]))]
+        for step in range(12):
+            texts.append(" ".join(shared + own))
+            for k in range(4):
+                own[len(own) - 1 - (4 * step + k)] = f"{family}x{step}y{k}"
+    rng.shuffle(texts)
+    texts = list(enumerate(texts))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == groups_by_all_pairs(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -28,7 +28,12 @@ COMMON = 50_000
 # Largest set size that may be handled by subsets of two.
 MOST_SUBSETS = 64
 
-SETS = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, compared long, bits binary"
+# Longs in the short bitmap that the entries of a list carry.
+MARKS = 16
+# A list is dealt over tasks in parts of about this many members; each part meets the whole list.
+PART = 4096
+
+SETS = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, compared long, bits binary, marks array<long>"
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -61,6 +66,14 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(marks).tobytes()
 
 
+def short_bitmaps(sets: list[np.ndarray]) -> pa.Array:
+    """A bitmap of the same length for every set, as longs."""
+    marks = np.zeros((len(sets), 64 * MARKS), bool)
+    for row, s in zip(marks, sets):
+        row[(s % np.uint64(64 * MARKS)).astype(np.int64)] = True
+    return lists(np.packbits(marks, axis=1).reshape(-1).view(np.int64), np.arange(len(sets) + 1) * MARKS)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """A number that the shingles of only one of two sets can't fall below, from their bitmaps."""
     rows = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
@@ -73,7 +86,7 @@ def set_writer(common: np.ndarray, ranks: np.ndarray, percent: int):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, a, b, first, compared, bits = [], [], [], [], [], []
+            size, a, b, first, compared, bits, sets = [], [], [], [], [], [], []
             for _, s in shingle_sets(batch.column("text")):
                 rank = np.zeros(len(s), np.int64)
                 if len(common):
@@ -87,7 +100,8 @@ def set_writer(common: np.ndarray, ranks: np.ndarray, percent: int):
                 first.append(s[order][: needed + 1 if needed else 0])
                 compared.append(rank[order][:needed].sum())
                 bits.append(bitmap(s))
-            yield table({"doc_id": batch.column("doc_id"), "n_shingles": np.array(size, np.int64), "set_a": np.array(a, np.uint64).view(np.int64), "set_b": np.array(b, np.uint64).view(np.int64), "first": lists(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, first)])), "compared": np.array(compared, np.int64), "bits": pa.array(bits, pa.binary())})
+                sets.append(s)
+            yield table({"doc_id": batch.column("doc_id"), "n_shingles": np.array(size, np.int64), "set_a": np.array(a, np.uint64).view(np.int64), "set_b": np.array(b, np.uint64).view(np.int64), "first": lists(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, first)])), "compared": np.array(compared, np.int64), "bits": pa.array(bits, pa.binary()), "marks": short_bitmaps(sets)})
 
     return write
 
@@ -148,6 +162,26 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def across_groups(lists_: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) within a list, of different components, that may be similar enough by sizes and short bitmaps.
+
+    A shingle that only one of two sets has changes at most one bit, so sets
+    whose bitmaps differ in more bits than similar sets may differ in shingles
+    are passed over inside the join; no similar pair is.
+    """
+    parts = lists_.groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    members = lists_.join(parts, "key").select("key", "parts", F.struct("doc_id", "n_shingles", "component", "marks").alias("m"))
+    x = members.select("key", F.expr("pmod(hash(m.doc_id), parts)").alias("part"), F.col("m").alias("x"))
+    y = members.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("m").alias("y"))
+    differing = " + ".join(f"bit_count(x.marks[{i}] ^ y.marks[{i}])" for i in range(MARKS))
+    size_x, size_y = "x.n_shingles", "y.n_shingles"
+    met = x.join(y, ["key", "part"]).where(
+        f"x.component < y.component and {size_x} * 100 >= {percent} * {size_y} and {size_y} * 100 >= {percent} * {size_x}"
+        f" and ({differing}) * {100 + percent} <= ({size_x} + {size_y}) * {100 - percent}"
+    )
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents by links of at least ``percent`` in Jaccard similarity.
 
@@ -197,9 +231,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # What is left: lists that still hold members of different groups.
     labelled = listed.drop("head", "head_size").join(groups, listed["doc_id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("key")
-    open_lists = cut_lineage(labelled.join(mixed, "key", "semi"))
-    other = open_lists.select("key", F.col("doc_id").alias("y"), F.col("n_shingles").alias("size_y"), F.col("component").alias("component_y"))
-    rest = open_lists.withColumnRenamed("doc_id", "x").join(other, "key").where("component < component_y and " + near("n_shingles", "size_y")).select(*pair).distinct()
+    marks = held.select("doc_id", "n_shingles", "marks").distinct()
+    open_lists = cut_lineage(labelled.join(mixed, "key", "semi").join(marks, ["doc_id", "n_shingles"]))
+    rest = across_groups(open_lists, percent)
     found = verified(cut_lineage(rest.join(tried, ["a", "b"], "anti")), held, docs, percent)
     groups = connected_components(links.union(found))
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -70,3 +71,42 @@ def test_trade_stream_resumes_without_duplicates(spark, small_dir):
     assert final.select("trade_id").subtract(expected.select("trade_id")).count() == 0
     again = streaming.trades_stream_ingest(spark, feed_root).count()
     assert again == final.count()
+
+
+def test_stores_follow_changed_vendor_bars(spark, small_dir):
+    """After bars are added, restated and withdrawn, every store equals one built from nothing."""
+    trades = pq.read_table(os.path.join(small_dir, "trades.parquet"))
+    bars = pq.read_table(os.path.join(small_dir, "bars.parquet"))
+    frame = bars.to_pandas()
+    series = frame[(frame["exchange"] == "MYX") & frame["symbol"].notna()]
+    withdrawn, restated, kept = "W1", "R1", "K1"
+    # Made-up symbols with the bars of the given ones.
+    frame = pd.concat([frame, *[series.assign(symbol=s) for s in (withdrawn, restated, kept)]])
+    valid = frame[(frame["close"] > 0) & frame["datetime"].str.match(r"\d{4}-\d+-\d+", na=False)]
+    changed = frame[frame["symbol"] != withdrawn].copy()
+    row = valid[valid["symbol"] == restated].iloc[[5]]
+    later = frame["fetched_at"].max() + pd.Timedelta(days=1)
+    price = {c: 77.0 for c in ["open", "high", "low", "close"]}
+    # Made-up bars: a restatement, a new day, and a series whose symbol is empty.
+    new = [row.assign(fetched_at=later, **price), row.assign(datetime="2026-12-30", **price), row.assign(symbol="", **price)]
+    changed = pd.concat([changed, *new])
+
+    def write(folder: str, rows: pd.DataFrame) -> str:
+        pq.write_table(trades, os.path.join(folder, "trades.parquet"))
+        pq.write_table(pa.Table.from_pandas(rows, schema=bars.schema, preserve_index=False), os.path.join(folder, "bars.parquet"))
+        return folder
+
+    used = write(tempfile.mkdtemp(prefix="bars-"), frame)
+    fresh = write(tempfile.mkdtemp(prefix="bars-"), changed)
+    jobs = [ingest.bars_ingest, ingest.bars_upsert_from_trades, ingest.trend_features_incremental, features.trend_features_refresh]
+    for job in jobs:
+        job(spark, used)
+    store = os.path.join(ingest.merged_bars_path(spark, used), "exchange=MYX", f"symbol={kept}")
+    files = sorted(os.listdir(store.removeprefix("file:")))
+    write(used, changed)
+    for job in jobs:
+        found, expected = job(spark, used), job(spark, fresh)
+        assert found.exceptAll(expected).count() == 0
+        assert expected.exceptAll(found).count() == 0
+        assert found.where(F.col("symbol") == "").count() == 1
+    assert sorted(os.listdir(store.removeprefix("file:"))) == files

@@ -21,7 +21,7 @@ from tickforge.sources.schemas import (
     TREND_INDICATORS,
     TREND_TABLE_SCHEMA,
 )
-from tickforge.sources.stores import read_store, write_partitioned
+from tickforge.sources.stores import read_store, rows_of, write_partitioned
 from tickforge.sources.tables import read_lineitem
 
 TREND_OUT = ["symbol", "bar_date", "open", "high", "low", "close", "volume", *TREND_INDICATORS]
@@ -58,15 +58,17 @@ def store_features(features: DataFrame, path: str, columns: list[str]) -> None:
 def trend_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the trend feature table for every MYX symbol; return the stored rows."""
     path = trend_store_path(spark, data_dir)
-    store_features(trend_feature_rows(clean_bar_table(spark, data_dir)), path, TREND_OUT)
-    return read_store(spark, path, TREND_TABLE_SCHEMA)
+    clean = clean_bar_table(spark, data_dir)
+    store_features(trend_feature_rows(clean), path, TREND_OUT)
+    return rows_of(read_store(spark, path, TREND_TABLE_SCHEMA), capped_series(clean), ["symbol"])
 
 
 def oscillator_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the oscillator feature table for every MYX symbol; return the stored rows."""
     path = oscillator_store_path(spark, data_dir)
-    store_features(oscillator_feature_rows(clean_bar_table(spark, data_dir)), path, OSCILLATOR_OUT)
-    return read_store(spark, path, OSCILLATOR_TABLE_SCHEMA)
+    clean = clean_bar_table(spark, data_dir)
+    store_features(oscillator_feature_rows(clean), path, OSCILLATOR_OUT)
+    return rows_of(read_store(spark, path, OSCILLATOR_TABLE_SCHEMA), capped_series(clean), ["symbol"])
 
 
 def latest_trend_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,7 +226,7 @@ def forecast_requests_window_mean(spark: SparkSession, data_dir: str) -> DataFra
     store_features(rows, trend_store_path(spark, data_dir), TREND_OUT)
     answers = answer_requests_window_mean(RQ.accepted(intake), rows, read_holidays(spark, data_dir))
     path = f"{root}/answers/window_mean"
-    write_partitioned(answers, path, ["symbol"])
+    write_partitioned(answers, path, ["symbol"], keep_others=False)
     return read_store(spark, path, ANSWERS_SCHEMA)
 
 

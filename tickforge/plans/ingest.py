@@ -21,7 +21,7 @@ from tickforge.plans.common import SERIES_COLUMNS, capped_series, clean_bar_tabl
 from tickforge.plans.features import TREND_OUT
 from tickforge.session import store_root
 from tickforge.sources.schemas import TRADES_SCHEMA, TREND_TABLE_SCHEMA
-from tickforge.sources.stores import path_exists, read_store, write_partitioned, write_table
+from tickforge.sources.stores import changed_keys, read_store, rows_of, write_partitioned, write_table
 from tickforge.sources.tables import read_bars, read_holidays, read_requests, read_trades
 
 CLEAN_BARS_SCHEMA = T.StructType(
@@ -63,7 +63,7 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = store_root(spark, data_dir)
     raw = read_bars(spark, data_dir)
     write_table(B.bars_quarantine(raw), f"{root}/bars/quarantine")
-    write_partitioned(B.clean_bars(raw), f"{root}/bars/clean", ["exchange", "symbol"])
+    write_partitioned(B.clean_bars(raw), f"{root}/bars/clean", ["exchange", "symbol"], keep_others=False)
     return read_store(spark, f"{root}/bars/clean", CLEAN_BARS_SCHEMA)
 
 
@@ -110,7 +110,7 @@ def trades_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_trades(spark, data_dir)
     write_table(TR.trades_quarantine(raw), f"{root}/trades/quarantine")
     valid = TR.valid_trades(raw).withColumn("trade_date", F.to_date("ts"))
-    write_partitioned(valid, f"{root}/trades/valid", ["exchange", "trade_date"])
+    write_partitioned(valid, f"{root}/trades/valid", ["exchange", "trade_date"], keep_others=False)
     stored = read_store(spark, f"{root}/trades/valid", STORED_TRADES_SCHEMA)
     return stored.select(*TRADES_SCHEMA.fieldNames())
 
@@ -169,50 +169,41 @@ def merged_bars_path(spark: SparkSession, data_dir: str) -> str:
     return f"{store_root(spark, data_dir)}/bars/merged"
 
 
-def upsert_trade_bars(spark: SparkSession, path: str, vendor: DataFrame, trade_bars: DataFrame) -> None:
-    """Merge trade bars into the stored bars table at ``path`` by key.
-
-    The table starts as the vendor bars. Only symbols that have trade bars are
-    rewritten: their stored rows are merged with the trade bars, checkpointed
-    to cut the read of the same files out of the lineage, and written back by
-    partition replacement. A rerun with the same trade bars writes the same rows.
-    """
-    if not path_exists(spark, path):
-        write_partitioned(vendor.select(*B.BAR_KEY, "open", "high", "low", "close", "volume", F.lit("vendor").alias("source")), path, ["exchange", "symbol"])
-    stored = read_store(spark, path, MERGED_BARS_SCHEMA)
-    touched = trade_bars.select("exchange", "symbol").distinct()
-    merged = TR.merge_bars(stored.join(touched, ["exchange", "symbol"], "left_semi"), trade_bars)
-    write_partitioned(merged.checkpoint(eager=True), path, ["exchange", "symbol"])
+def merged_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean vendor bars with trade bars laid over them."""
+    return TR.merge_bars(clean_bar_table(spark, data_dir), trade_bar_table(spark, data_dir))
 
 
 def bars_upsert_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor bars with trade bars laid over them, stored and updated in place by key."""
+    """Vendor bars with trade bars laid over them, stored and updated in place.
+
+    New, restated and withdrawn bars of either input all count: the partitions
+    of symbols whose merged bars differ from the stored ones are replaced, the
+    files of all others stay as they are. A rerun with the same inputs writes
+    nothing.
+    """
     path = merged_bars_path(spark, data_dir)
-    upsert_trade_bars(spark, path, clean_bar_table(spark, data_dir), trade_bar_table(spark, data_dir))
-    return read_store(spark, path, MERGED_BARS_SCHEMA)
+    keys = ["exchange", "symbol"]
+    merged = merged_bar_table(spark, data_dir)
+    changed = changed_keys(spark, merged, path, MERGED_BARS_SCHEMA, keys, MERGED_BARS_SCHEMA.fieldNames())
+    write_partitioned(rows_of(merged, changed, keys), path, keys)
+    return rows_of(read_store(spark, path, MERGED_BARS_SCHEMA), merged, keys)
 
 
 def trend_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh stored trend features only for MYX symbols whose bars trades changed.
+    """Refresh stored trend features only for MYX symbols whose merged bars changed.
 
-    The store starts as the trend features of the vendor bars. Symbols where a
-    trade bar adds a day or changes a vendor bar are recomputed over the merged
-    bars (latest 2,000) and their partitions replaced; all other symbols keep
-    their stored rows.
+    The stored rows hold the bars that they were computed from. Where those
+    differ from the latest 2,000 merged bars, the symbol's features are computed
+    anew and its partition replaced; all other symbols keep their stored rows.
     """
     path = f"{store_root(spark, data_dir)}/features/trend_merged"
-    vendor = clean_bar_table(spark, data_dir).filter(F.col("exchange") == "MYX")
-    trade_bars = trade_bar_table(spark, data_dir).filter(F.col("exchange") == "MYX")
-    if not path_exists(spark, path):
-        base = trend_features(capped_series(vendor), ["symbol"])
-        write_partitioned(base.select(*TREND_OUT), path, ["symbol"])
-    changed = TR.changed_symbols(vendor, trade_bars)
-    merged = TR.merge_bars(
-        vendor.join(changed, ["exchange", "symbol"], "left_semi"), trade_bars.join(changed, ["exchange", "symbol"], "left_semi")
-    )
-    fresh = trend_features(capped_series(merged), ["symbol"])
+    series = capped_series(merged_bar_table(spark, data_dir))
+    bars = series.select(*SERIES_COLUMNS).fillna(0.0)
+    changed = changed_keys(spark, bars, path, TREND_TABLE_SCHEMA, ["symbol"], SERIES_COLUMNS)
+    fresh = trend_features(rows_of(series, changed, ["symbol"]), ["symbol"])
     write_partitioned(fresh.select(*TREND_OUT), path, ["symbol"])
-    return read_store(spark, path, TREND_TABLE_SCHEMA)
+    return rows_of(read_store(spark, path, TREND_TABLE_SCHEMA), bars, ["symbol"])
 
 
 __all__ = [

@@ -32,7 +32,7 @@ DEFAULT_CONF = {
 
 
 # Bumped whenever a stored table's layout or meaning changes.
-STORE_VERSION = 1
+STORE_VERSION = 2
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tickforge") -> SparkSession:
@@ -80,7 +80,8 @@ def store_root(spark: SparkSession, data_dir: str) -> str:
     it they lie in the work folder.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = spark.conf.get("spark.tickforge.storeDir", None) or work_dir(spark)
+    work = work_dir(spark)
+    root = spark.conf.get("spark.tickforge.storeDir", None) or work
     return f"{root.rstrip('/')}/tickforge-stores/v{STORE_VERSION}/{tag}"
 
 

@@ -10,21 +10,27 @@ replacement, so a restart after a failed write leaves one copy per partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stands for the empty text in folder names, where it would be read back as NULL.
+EMPTY_TEXT = "__EMPTY_TEXT__"
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Replace the partitions of ``path`` that ``df`` holds; keep all others.
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", keep_others: bool = True) -> None:
+    """Replace the partitions of ``path`` that ``df`` holds; keep all others, or none of them.
 
     Rows are rebalanced on the partition columns first: adaptive execution
     then packs small partitions into few files and splits a very large one
     (a busy day, a long series) over several tasks, so file sizes follow the
     data instead of the task count.
     """
+    for name in [c for c in partition_cols if isinstance(df.schema[c].dataType, T.StringType)]:
+        df = df.withColumn(name, F.when(F.col(name) == "", EMPTY_TEXT).otherwise(F.col(name)))
     (
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .option("header", "true")
         .partitionBy(*partition_cols)
         .format(fmt)
@@ -43,7 +49,34 @@ def read_store(
     reader = spark.read.schema(schema).option("basePath", path)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.format(fmt).load(path).select(*schema.fieldNames())
+    texts = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
+    restored = [F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in schema.fieldNames()]
+    return reader.format(fmt).load(path).select(*restored)
+
+
+def rows_of(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose keys occur in ``wanted``; NULL is a key like any other."""
+    wanted = wanted.select(*[F.col(k).alias(f"wanted_{k}") for k in keys]).distinct()
+    return df.join(wanted, [df[k].eqNullSafe(wanted[f"wanted_{k}"]) for k in keys], "left_semi")
+
+
+def changed_keys(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType, keys: list[str], columns: list[str]) -> DataFrame:
+    """Keys of ``fresh`` whose rows differ in ``columns`` from those stored at ``path``, or that are not stored.
+
+    Each side is reduced to one row count and one sum of row hashes per key
+    before they meet. The result is checkpointed, so the store may be written
+    while it is used.
+    """
+
+    def digest(df: DataFrame, prefix: str) -> DataFrame:
+        rows = df.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("digest"))
+        return rows.select(*[F.col(c).alias(prefix + c) for c in rows.columns])
+
+    new = digest(fresh, "")
+    if path_exists(spark, path):
+        old = digest(read_store(spark, path, schema), "old_")
+        new = new.join(old, [new[c].eqNullSafe(old[f"old_{c}"]) for c in [*keys, "rows", "digest"]], "left_anti")
+    return new.select(*keys).checkpoint()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

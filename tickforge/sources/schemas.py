@@ -110,21 +110,6 @@ def feature_table_schema(indicators: list[str]) -> T.StructType:
 TREND_TABLE_SCHEMA = feature_table_schema(TREND_INDICATORS)
 OSCILLATOR_TABLE_SCHEMA = feature_table_schema(OSCILLATOR_INDICATORS)
 
-MODELS_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", S),
-        T.StructField("lookback", T.IntegerType()),
-        T.StructField("kind", S),
-        T.StructField("units", T.IntegerType()),
-        T.StructField("features", T.ArrayType(S)),
-        T.StructField("mins", T.ArrayType(D)),
-        T.StructField("maxs", T.ArrayType(D)),
-        T.StructField("weights", T.ArrayType(T.FloatType())),
-        T.StructField("loss", T.ArrayType(D)),
-        T.StructField("val_loss", T.ArrayType(D)),
-    ]
-)
-
 # One forecast step of an answered request.
 ANSWERS_SCHEMA = T.StructType(
     [

@@ -5,14 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tickforge.operators.trades import valid_trades
-from tickforge.plans import features, ingest
-from tickforge.sources.schemas import TREND_TABLE_SCHEMA
+from tickforge.operators.window_mean import forecast_steps
+from tickforge.plans import features, forecasting, ingest
+from tickforge.session import store_root
+from tickforge.sources import batches
+from tickforge.sources.batches import month_of
+from tickforge.sources.schemas import PRICE_COLUMNS, TREND_TABLE_SCHEMA
 from tickforge.sources.stores import read_store, write_partitioned
 from tickforge.sources.tables import read_trades
 from tickforge.streaming import jobs as streaming
@@ -53,24 +58,91 @@ def test_symbol_codes_keep_leading_zeros(spark):
     assert read_store(spark, path, TREND_TABLE_SCHEMA).first()["symbol"] == "0012"
 
 
-def test_trade_stream_resumes_without_duplicates(spark, small_dir):
-    feed_root = tempfile.mkdtemp(prefix="feed-")
-    feed = os.path.join(feed_root, "trades.parquet")
+def same_rows(found, expected) -> bool:
+    return found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def arriving(small_dir: str, name: str, pieces: int = 3):
+    """A new data folder whose table ``name`` is a folder that receives one more file at each step."""
+    root = tempfile.mkdtemp(prefix="feed-")
+    for other in {"trades", "bars", "requests", "holidays"} - {name}:
+        os.symlink(os.path.join(small_dir, f"{other}.parquet"), os.path.join(root, f"{other}.parquet"))
+    feed = os.path.join(root, f"{name}.parquet")
     os.makedirs(feed)
-    table = pq.read_table(os.path.join(small_dir, "trades.parquet"))
-    parts = [table.slice(0, 1500), table.slice(1500, 1500), table.slice(3000)]
+    table = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+    size = -(-table.num_rows // pieces)
+    for i in range(pieces):
+        pq.write_table(table.slice(i * size, size), os.path.join(feed, f"part-{i}.parquet"))
+        yield root
+
+
+def test_trade_stream_resumes_without_duplicates(spark, small_dir):
     # The replayed copies at the end of the feed arrive in a later file than their originals.
-    pq.write_table(parts[0], os.path.join(feed, "part-0.parquet"))
-    pq.write_table(parts[1], os.path.join(feed, "part-1.parquet"))
-    first = streaming.trades_stream_ingest(spark, feed_root).count()
-    pq.write_table(parts[2], os.path.join(feed, "part-2.parquet"))
-    final = streaming.trades_stream_ingest(spark, feed_root)
-    expected = valid_trades(read_trades(spark, small_dir))
-    assert first <= final.count()
-    assert final.count() == expected.count() == final.select("trade_id").distinct().count()
-    assert final.select("trade_id").subtract(expected.select("trade_id")).count() == 0
-    again = streaming.trades_stream_ingest(spark, feed_root).count()
-    assert again == final.count()
+    for root in arriving(small_dir, "trades"):
+        final = streaming.trades_stream_ingest(spark, root)
+    assert same_rows(final, ingest.trades_ingest(spark, small_dir))
+    assert same_rows(streaming.trades_stream_ingest(spark, root), final)
+    quarantine = streaming.quarantined_trades(spark, f"{store_root(spark, root)}/stream/trades")
+    assert same_rows(quarantine, ingest.trades_quarantine(spark, small_dir).select(quarantine.columns))
+
+
+def test_bar_stream_waits_for_late_trades_and_resumes(spark, small_dir):
+    for root in arriving(small_dir, "trades"):
+        final = streaming.trades_stream_daily_bars(spark, root)
+    expected = streaming.stream_trade_bars(valid_trades(read_trades(spark, small_dir)))
+    assert same_rows(final.drop("volume"), expected.select(final.columns).drop("volume"))
+
+
+def test_feature_stream_resumes(spark, small_dir):
+    for root in arriving(small_dir, "bars"):
+        final = streaming.bars_stream_trend_features(spark, root)
+    assert same_rows(final, features.trend_features_refresh(spark, small_dir).select(final.columns))
+
+
+def test_request_stream_resumes_and_answers_once(spark, small_dir):
+    for root in arriving(small_dir, "requests"):
+        final = streaming.requests_stream_forecasts(spark, root)
+    assert same_rows(final, forecasting.forecast_requests_window_mean(spark, small_dir))
+
+
+def test_batches_merge_and_old_months_are_not_read(spark):
+    root = tempfile.mkdtemp(prefix="batches-", dir=spark.conf.get("spark.checkpoint.dir"))
+    days = spark.range(1).select("id", F.lit("2024-01-05").cast("date").alias("month"))
+    for batch in range(batches.GROUP + 1):
+        month = month_of(F.add_months("month", batch))
+        batches.write_batch(days.select(F.lit(batch).cast("long").alias("id"), month.alias("month")), root, batch, ["month"])
+    stored = batches.read_batches(spark, root, days.schema)
+    assert sorted(r["id"] for r in stored.collect()) == list(range(batches.GROUP + 1))
+    assert stored.filter(F.input_file_name().contains("/width=1/")).count() == 1
+    assert batches.read_batches(spark, root, days.schema, 5).count() == 5
+    recent = stored.filter(F.col("month") >= F.lit("2026-08-01").cast("date"))
+    assert len(recent.collect()) == 2
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2
+
+
+def test_rerun_answers_only_changed_or_missing_parts(spark, small_dir):
+    for root in arriving(small_dir, "requests", 1):
+        first = forecasting.forecast_requests_window_mean(spark, root)
+    rows, files = first.toPandas(), first.inputFiles()
+    assert forecasting.forecast_requests_window_mean(spark, root).inputFiles() == files
+    # As after a stop: one part lacks its mark of completeness.
+    part = os.path.dirname(files[0].removeprefix("file://"))
+    os.remove(os.path.join(part, "_SUCCESS"))
+    again = forecasting.forecast_requests_window_mean(spark, root)
+    kept = {f for f in files if os.path.dirname(f) != os.path.dirname(files[0])}
+    assert kept == set(again.inputFiles()) & set(files)
+    assert len(again.toPandas()) == len(rows) == len(rows.drop_duplicates(["request_id", "step"]))
+
+
+def test_long_horizons_are_forecast_in_blocks(spark):
+    tail = spark.createDataFrame([("A", *[[1.0, 2.0, 4.0]] * 4)], "symbol string, " + ", ".join(f"hist_{c} array<double>" for c in PRICE_COLUMNS))
+    found = forecast_steps(tail, ["symbol"], F.lit(32_000)).orderBy("step").toPandas()
+    values = [1.0, 2.0, 4.0]
+    for _ in range(32_000):
+        values.append(sum(values[-3:]) / 3)
+    assert found["step"].tolist() == list(range(1, 32_001))
+    assert np.allclose(found["close"], values[3:], rtol=1e-12)
 
 
 def test_stores_follow_changed_vendor_bars(spark, small_dir):

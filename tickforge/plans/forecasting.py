@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickforge.operators import calendar as CAL
 from tickforge.operators import requests as RQ
@@ -20,12 +21,11 @@ from tickforge.operators.samples import supervised_windows as cut_supervised_win
 from tickforge.operators.scaling import minmax_scale as scale_columns
 from tickforge.operators.scaling import scaler_state as state_of
 from tickforge.operators.series import with_split
-from tickforge.plans.common import clean_bar_table
+from tickforge.plans.common import SERIES_EXCHANGE, capped_series, clean_bar_table
 from tickforge.plans.features import TREND_OUT, store_features, trend_feature_rows, trend_store_path
 from tickforge.session import store_root
-from tickforge.sources.schemas import PRICE_COLUMNS, TREND_FEATURES
-from tickforge.sources.stores import read_store, write_partitioned, write_table
-from tickforge.sources.schemas import ANSWERS_SCHEMA
+from tickforge.sources.schemas import ANSWERS_SCHEMA, PRICE_COLUMNS, TREND_FEATURES
+from tickforge.sources.stores import path_exists, write_table
 from tickforge.sources.tables import read_holidays, read_requests
 
 KEY = ["symbol"]
@@ -113,14 +113,17 @@ def backtest_window_mean_compat(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- window-mean forecasts --------------------------------------------------------------
 
 
+def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each MYX symbol's latest 2,000 clean bars, numbered."""
+    return capped_series(clean_bar_table(spark, data_dir))
+
+
 def forecast_rows(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:
     """Recursive window-mean forecasts of every MYX symbol with at least ``lookback`` bars, dated."""
-    rows = trend_rows(spark, data_dir).filter(F.col("n") >= lookback)
-    pairs = rows.select("symbol").distinct().withColumn("lookback", F.lit(lookback))
-    tails = WM.series_tails(rows, pairs, KEY)
-    steps = WM.forecast_steps(tails, KEY, F.lit(lookback), F.lit(horizon))
+    tails = WM.last_rows(price_series(spark, data_dir), KEY, lookback)
+    steps = WM.forecast_steps(tails, KEY, F.lit(horizon))
     dates = CAL.next_trading_days(
-        tails.select("symbol", F.lit("MYX").alias("exchange"), "last_date"), read_holidays(spark, data_dir), horizon
+        tails.select("symbol", F.lit(SERIES_EXCHANGE).alias("exchange"), "last_date"), read_holidays(spark, data_dir), horizon
     )
     return steps.join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
 
@@ -133,7 +136,7 @@ def forecast_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_splice_window_mean(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK) -> DataFrame:
     """Last L + 2 actual closes joined with the forecast closes, as one chart table."""
     forecasts = forecast_rows(spark, data_dir, lookback)
-    rows = trend_rows(spark, data_dir).join(forecasts.select("symbol").distinct(), "symbol", "left_semi")
+    rows = price_series(spark, data_dir).filter(F.col("n") >= lookback)
     actual = rows.filter(F.col("rn") > F.col("n") - (lookback + 2)).select(
         "symbol",
         "bar_date",
@@ -146,7 +149,7 @@ def forecast_splice_window_mean(spark: SparkSession, data_dir: str, lookback: in
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series bar, then its forecast bars flagged, matched by column name."""
-    history = trend_rows(spark, data_dir).select("symbol", "bar_date", *PRICE_COLUMNS, F.lit(False).alias("is_forecast"))
+    history = price_series(spark, data_dir).select("symbol", "bar_date", *PRICE_COLUMNS, F.lit(False).alias("is_forecast"))
     forecasts = forecast_rows(spark, data_dir).select("symbol", "bar_date", *PRICE_COLUMNS, F.lit(True).alias("is_forecast"))
     return history.unionByName(forecasts, allowMissingColumns=True)
 
@@ -207,27 +210,55 @@ def answer_requests_window_mean(accepted: DataFrame, rows: DataFrame, holidays:
     """
     pairs = accepted.groupBy("symbol", "lookback").agg(F.max("horizon").alias("horizon"))
     tails = WM.series_tails(rows, pairs, KEY).join(pairs, ["symbol", "lookback"])
-    steps = WM.forecast_steps(tails, KEY, F.col("lookback"), F.col("horizon"))
+    steps = WM.forecast_steps(tails, ["symbol", "lookback"], F.col("horizon"))
     last = tails.groupBy("symbol").agg(F.max("last_date").alias("last_date"), F.max("horizon").alias("horizon"))
     dates = CAL.next_trading_days(last.select("symbol", F.lit("MYX").alias("exchange"), "last_date", "horizon"), holidays, F.col("horizon"))
-    dated = steps.drop("horizon", "last_date").join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
+    dated = steps.join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
     req = accepted.select("request_id", "symbol", "kind", "lookback", "horizon")
     return req.join(dated, ["symbol", "lookback"], "inner").filter(F.col("step") <= F.col("horizon")).select(
         "request_id", "symbol", "kind", "step", "bar_date", *PRICE_COLUMNS
     )
 
 
-def forecast_requests_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every accepted request with the window-mean forecast at its own look-back and horizon."""
+def answer_parts(accepted: DataFrame, series: DataFrame, holidays: DataFrame, parts: int) -> dict[int, str]:
+    """For each part of the symbols that has requests, a digest of all that its answers depend on."""
+    part = F.pmod(F.hash("symbol"), F.lit(parts)).alias("part")
+
+    def digest(df: DataFrame, *keys) -> DataFrame:
+        rows = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        return df.groupBy(*keys).agg(F.concat_ws("/", F.count(F.lit(1)), rows).alias("digest"))
+
+    closed = digest(holidays.select("exchange", "holiday").distinct()).first()["digest"]
+    asked = digest(accepted.select("request_id", "symbol", "kind", "lookback", "horizon"), part)
+    known = digest(series.select("symbol", "bar_date", *PRICE_COLUMNS), part).withColumnRenamed("digest", "bars")
+    return {r["part"]: f"{r['digest']} {r['bars']} {closed}" for r in asked.join(known, "part").collect()}
+
+
+def forecast_requests_window_mean(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """Answer every accepted request with the window-mean forecast at its own look-back and horizon.
+
+    Answers are stored in ``parts`` parts by symbol, one after the other. A rerun
+    keeps the parts that are complete and whose requests, bars and holidays have
+    not changed, so after a stop it answers only what is left.
+    """
     root = store_root(spark, data_dir)
-    intake = intake_table(spark, data_dir)
+    intake = intake_table(spark, data_dir).checkpoint()
     write_intake(spark, data_dir, intake)
-    rows = trend_rows(spark, data_dir).checkpoint(eager=True)
+    rows = trend_rows(spark, data_dir).checkpoint()
     store_features(rows, trend_store_path(spark, data_dir), TREND_OUT)
-    answers = answer_requests_window_mean(RQ.accepted(intake), rows, read_holidays(spark, data_dir))
-    path = f"{root}/answers/window_mean"
-    write_partitioned(answers, path, ["symbol"], keep_others=False)
-    return read_store(spark, path, ANSWERS_SCHEMA)
+    accepted, holidays = RQ.accepted(intake), read_holidays(spark, data_dir)
+    schema = T.StructType([*ANSWERS_SCHEMA.fields, T.StructField("basis", T.StringType())])
+    paths = []
+    for part, basis in sorted(answer_parts(accepted, rows, holidays, parts).items()):
+        path = f"{root}/answers/window_mean_{parts}/part={part}"
+        stored = spark.read.schema(schema).parquet(path).first() if path_exists(spark, f"{path}/_SUCCESS") else None
+        if stored is None or stored["basis"] != basis:
+            mine = accepted.filter(F.pmod(F.hash("symbol"), F.lit(parts)) == part)
+            write_table(answer_requests_window_mean(mine, rows, holidays).withColumn("basis", F.lit(basis)), path)
+        paths.append(path)
+    if not paths:
+        return spark.createDataFrame([], ANSWERS_SCHEMA)
+    return spark.read.schema(schema).parquet(*paths).select(ANSWERS_SCHEMA.fieldNames())
 
 
 # ---- calendars --------------------------------------------------------------------------

@@ -32,7 +32,7 @@ DEFAULT_CONF = {
 
 
 # Bumped whenever a stored table's layout or meaning changes.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tickforge") -> SparkSession:

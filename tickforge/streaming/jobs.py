@@ -2,15 +2,14 @@
 
 Every stream reads its table with a fixed schema and processes micro-batches
 with ``foreachBatch``. State that must outlive a batch (trades already seen,
-bar versions, answered requests) lives in the output tables, not in the
-streaming state store, so it is as large as the data allows and survives any
-executor or driver loss:
+bar versions, answered requests) lives in tables of batches
+(``tickforge.sources.batches``), not in the streaming state store, so it is as
+large as the data allows and survives any executor or driver loss:
 
-- Each batch writes into its own ``batch_id=N`` folder with overwrite, so a
-  batch replayed after a failure replaces its own partial output and a
+- A batch replayed after a failure replaces its own partial output, and a
   restart from the checkpoint never duplicates rows.
-- De-duplication against earlier batches is an anti-join on the key plus the
-  partition columns, so only the partitions the batch touches are read.
+- Earlier batches are read only in the months or symbol buckets that the new
+  batch touches, named as literals in the filter.
 
 The job functions start the stream with an ``availableNow`` trigger, wait for
 it to drain what has arrived, and return the resulting table.
@@ -18,6 +17,8 @@ it to drain what has arrived, and return the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,17 +27,26 @@ from tickforge.operators import bars as B
 from tickforge.operators import requests as RQ
 from tickforge.operators import trades as TR
 from tickforge.operators.indicators import trend_features
-from tickforge.plans.common import capped_series, clean_bar_table
+from tickforge.plans.common import SERIES_EXCHANGE, capped_series, clean_bar_table
 from tickforge.plans.features import TREND_OUT
 from tickforge.plans.forecasting import answer_requests_window_mean
 from tickforge.session import store_root
+from tickforge.sources.batches import month_of, read_batches, write_batch
 from tickforge.sources.schemas import ANSWERS_SCHEMA, BARS_SCHEMA, INPUT_SCHEMAS, TRADES_SCHEMA, TREND_TABLE_SCHEMA
 from tickforge.sources.stores import path_exists, read_store, write_partitioned
 from tickforge.sources.tables import read_holidays, table_path
 
-BATCH = T.StructField("batch_id", T.LongType())
-TRADE_DATE = T.StructField("trade_date", T.DateType())
-STORED_TRADES = T.StructType(TRADES_SCHEMA.fields + [BATCH, TRADE_DATE])
+STORED_TRADES = T.StructType([*TRADES_SCHEMA.fields, T.StructField("trade_month", T.DateType())])
+QUARANTINED_TRADES = T.StructType(
+    [
+        *[TRADES_SCHEMA[c] for c in ["trade_id", "exchange", "symbol", "ts", "price", "quantity"]],
+        T.StructField("reason", T.StringType()),
+        T.StructField("copies", T.LongType()),
+    ]
+)
+CLOCK = T.StructType([T.StructField("received_at", T.TimestampNTZType())])
+BEFORE_ALL = dt.date(1000, 1, 1)
+SYMBOL_BUCKETS = 64
 BAR_VERSIONS = T.StructType(
     [
         T.StructField("exchange", T.StringType()),
@@ -44,7 +54,7 @@ BAR_VERSIONS = T.StructType(
         T.StructField("bar_date", T.DateType()),
         *[T.StructField(c, T.DoubleType()) for c in ["open", "high", "low", "close", "volume"]],
         T.StructField("fetched_at", T.TimestampNTZType()),
-        BATCH,
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 STREAM_BARS_SCHEMA = T.StructType(
@@ -57,7 +67,7 @@ STREAM_BARS_SCHEMA = T.StructType(
         T.StructField("dropped", T.LongType()),
     ]
 )
-STREAM_ANSWERS = T.StructType(ANSWERS_SCHEMA.fields + [BATCH])
+ANSWERED = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("month", T.DateType())])
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -85,40 +95,34 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(f"{root}/batch_id={batch_id}")
-
-
-def _earlier(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, inclusive: bool = False) -> DataFrame | None:
-    if not path_exists(spark, root):
-        return None
-    stored = spark.read.schema(schema).option("basePath", root).parquet(root)
-    return stored.filter(F.col("batch_id") <= batch_id if inclusive else F.col("batch_id") < batch_id)
-
-
 # ---- trades ----------------------------------------------------------------------------
 
 
 def ingest_trade_batch(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Store the batch's new valid trades and quarantine its invalid rows; return the new trades."""
+    """Store the batch's new valid trades and quarantine its invalid ones; return the new trades.
+
+    Copies of a trade share its time, so only the months of the batch are
+    searched for trades that have been stored before.
+    """
     spark = batch.sparkSession
-    invalid = batch.withColumn("reason", TR.trade_reason()).filter(F.col("reason").isNotNull())
-    _write_batch(invalid, f"{root}/quarantine", batch_id)
-    valid = TR.valid_trades(batch).withColumn("trade_date", F.to_date("ts"))
-    seen = _earlier(spark, f"{root}/valid", STORED_TRADES, batch_id)
-    if seen is not None:
-        # Semi-join on the partition columns first so only the batch's trade dates are read.
-        days = valid.select("exchange", "trade_date").distinct()
-        seen = seen.join(days, ["exchange", "trade_date"], "left_semi")
-        valid = valid.join(seen.select("exchange", "trade_date", "trade_id"), ["exchange", "trade_date", "trade_id"], "left_anti")
-    new = valid.checkpoint(eager=True)
-    _write_batch(new, f"{root}/valid", batch_id, ["exchange", "trade_date"])
+    write_batch(TR.trades_quarantine(batch), f"{root}/quarantine", batch_id)
+    valid = TR.valid_trades(batch).withColumn("trade_month", month_of(F.to_date("ts")))
+    month = month_of(F.to_date("ts"))
+    first, last = batch.filter(TR.trade_reason().isNull()).agg(F.min(month), F.max(month)).first()
+    seen = read_batches(spark, f"{root}/valid", STORED_TRADES, batch_id).filter(F.col("trade_month").between(F.lit(first), F.lit(last)))
+    new = valid.join(seen.select("trade_id"), "trade_id", "left_anti").checkpoint()
+    write_batch(new.select(STORED_TRADES.fieldNames()), f"{root}/valid", batch_id, ["trade_month"])
     return new
 
 
+def quarantined_trades(spark: SparkSession, root: str) -> DataFrame:
+    """One row per invalid trade that a stream has met, with its copies over all batches."""
+    rest = [c for c in QUARANTINED_TRADES.fieldNames() if c not in ("trade_id", "copies")]
+    found = read_batches(spark, f"{root}/quarantine", QUARANTINED_TRADES)
+    merged = found.groupBy("trade_id").agg(F.max(F.struct(*rest)).alias("t"), F.sum("copies").alias("copies"))
+    return merged.select("trade_id", "t.*", "copies")
+
+
 def stream_trade_bars(trades: DataFrame) -> DataFrame:
     """Daily bars over trades that arrived before the end of the next day, with the late ones counted."""
     cutoff = TR.late_cutoff("bar_date")
@@ -138,30 +142,43 @@ def trades_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each valid trade once as the feed arrives; replays and late copies add nothing."""
     root = f"{store_root(spark, data_dir)}/stream/trades"
     run_available(read_stream(spark, data_dir, "trades"), lambda df, bid: ingest_trade_batch(df, bid, root), f"{root}/_checkpoint")
-    stored = read_store(spark, f"{root}/valid", STORED_TRADES)
-    return stored.select(*TRADES_SCHEMA.fieldNames())
+    return read_batches(spark, f"{root}/valid", STORED_TRADES).select(*TRADES_SCHEMA.fieldNames())
+
+
+def last_closed_day(spark: SparkSession, root: str, end: int | None = None) -> dt.date:
+    """The latest day whose lateness limit had passed when the batches before ``end`` had arrived."""
+    clock = read_batches(spark, f"{root}/clock", CLOCK, end).agg(F.max("received_at").alias("now"))
+    return clock.select(F.date_sub(F.to_date("now"), 2)).first()[0] or BEFORE_ALL
 
 
 def trades_stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars kept current from the trade stream, counting trades that arrive by the end of the next day.
+    """Daily bars from the trade stream, counting trades that arrive by the end of the next day.
 
-    After each batch the bars of the days it touched are recomputed from the
-    stored trades of those days and their partitions replaced. A day's prices
-    are final once its lateness limit has passed, since later trades only
-    raise its ``dropped`` count.
+    The latest arrival time seen is the stream's clock. A batch writes the bars
+    of the days whose lateness limit passes with it, and writes those of earlier
+    days again if it brings trades of them, which only raise ``dropped``. Days
+    still open when the input ends are written then.
     """
     root = f"{store_root(spark, data_dir)}/stream/trade_bars"
+    day = F.to_date("ts")
+
+    def write_bars(trades: DataFrame) -> None:
+        write_partitioned(stream_trade_bars(trades), f"{root}/bars", ["bar_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = ingest_trade_batch(batch, batch_id, root)
-        days = new.select("exchange", "trade_date").distinct()
-        stored = _earlier(spark, f"{root}/valid", STORED_TRADES, batch_id, inclusive=True)
-        touched = stored.join(days, ["exchange", "trade_date"], "left_semi")
-        write_partitioned(stream_trade_bars(touched), f"{root}/bars", ["exchange", "bar_date"])
+        write_batch(new.agg(F.max("received_at").alias("received_at")), f"{root}/clock", batch_id)
+        before, now = last_closed_day(spark, root, batch_id), last_closed_day(spark, root, batch_id + 1)
+        touched = new.select(day.alias("touched")).distinct()
+        first = min(new.agg(F.min(day)).first()[0] or now, before)
+        stored = read_batches(spark, f"{root}/valid", STORED_TRADES, batch_id + 1)
+        closed = stored.filter(F.col("trade_month").between(month_of(F.lit(first)), F.lit(now)) & (day <= F.lit(now)))
+        write_bars(closed.join(touched, day == F.col("touched"), "left").filter((day > F.lit(before)) | F.col("touched").isNotNull()))
 
     run_available(read_stream(spark, data_dir, "trades"), handle, f"{root}/_checkpoint")
-    if not path_exists(spark, f"{root}/bars"):
-        return spark.createDataFrame([], STREAM_BARS_SCHEMA)
+    now = last_closed_day(spark, root)
+    stored = read_batches(spark, f"{root}/valid", STORED_TRADES)
+    write_bars(stored.filter((F.col("trade_month") >= month_of(F.lit(now))) & (day > F.lit(now))))
     return read_store(spark, f"{root}/bars", STREAM_BARS_SCHEMA)
 
 
@@ -180,14 +197,15 @@ def bars_stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features_path = f"{root}/trend"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = B.classify_bars(batch)
-        _write_batch(classified.filter(F.col("reason").isNotNull()).select(*BARS_SCHEMA.fieldNames(), "reason"), f"{root}/quarantine", batch_id)
-        valid = classified.filter(F.col("reason").isNull()).select(*[f.name for f in BAR_VERSIONS.fields if f.name != "batch_id"])
-        _write_batch(valid, f"{root}/versions", batch_id, ["exchange", "symbol"])
-        touched = valid.filter(F.col("exchange") == "MYX").select("exchange", "symbol").distinct()
-        versions = _earlier(spark, f"{root}/versions", BAR_VERSIONS, batch_id, inclusive=True)
-        mine = versions.join(touched, ["exchange", "symbol"], "left_semi")
-        latest = B.latest_versions(mine)
+        classified = B.classify_bars(batch).withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS)))
+        write_batch(classified.filter(F.col("reason").isNotNull()).select(*BARS_SCHEMA.fieldNames(), "reason"), f"{root}/quarantine", batch_id)
+        valid = classified.filter(F.col("reason").isNull()).select(*BAR_VERSIONS.fieldNames())
+        write_batch(valid, f"{root}/versions", batch_id, ["bucket"])
+        touched = valid.filter(F.col("exchange") == SERIES_EXCHANGE).select("symbol", "bucket").distinct().checkpoint()
+        # At most SYMBOL_BUCKETS numbers reach the driver.
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        versions = read_batches(spark, f"{root}/versions", BAR_VERSIONS, batch_id + 1).filter(F.col("bucket").isin(buckets))
+        latest = B.latest_versions(versions.drop("bucket").join(touched.select("symbol"), "symbol", "left_semi"))
         fresh = trend_features(capped_series(latest), ["symbol"])
         write_partitioned(fresh.select(*TREND_OUT), features_path, ["symbol"])
 
@@ -203,26 +221,23 @@ def bars_stream_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate requests as they arrive and answer each accepted one once with the window-mean forecast.
 
-    Bars and holidays are static: the trend features of the latest 2,000 clean
-    MYX bars are built once per run and reused by every batch.
+    Bars and holidays are static: the latest 2,000 clean bars of each symbol are
+    numbered once per run and reused by every batch.
     """
     root = f"{store_root(spark, data_dir)}/stream/requests"
     clean = clean_bar_table(spark, data_dir)
-    sizes = RQ.series_sizes(clean).checkpoint(eager=True)
-    rows = trend_features(capped_series(clean), ["symbol"]).checkpoint(eager=True)
+    sizes = RQ.series_sizes(clean).checkpoint()
+    rows = capped_series(clean).checkpoint()
     holidays = read_holidays(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        intake = RQ.request_intake_sized(batch, sizes)
-        _write_batch(intake.filter(F.col("status") == "rejected"), f"{root}/rejected", batch_id)
-        accepted = RQ.accepted(intake)
-        answered = _earlier(spark, f"{root}/answers", STREAM_ANSWERS, batch_id)
-        if answered is not None:
-            answered = answered.join(accepted.select("symbol").distinct(), "symbol", "left_semi")
-            accepted = accepted.join(answered.select("request_id").distinct(), "request_id", "left_anti")
-        _write_batch(answer_requests_window_mean(accepted, rows, holidays), f"{root}/answers", batch_id, ["symbol"])
+        intake = RQ.request_intake_sized(batch, sizes).withColumn("month", month_of(F.to_date("submitted_at"))).checkpoint()
+        write_batch(intake.filter(F.col("status") == "rejected").drop("month"), f"{root}/rejected", batch_id)
+        first, last = intake.agg(F.min("month"), F.max("month")).first()
+        answered = read_batches(spark, f"{root}/answered", ANSWERED, batch_id).filter(F.col("month").between(F.lit(first), F.lit(last)))
+        accepted = RQ.accepted(intake).join(answered.select("request_id"), "request_id", "left_anti")
+        write_batch(answer_requests_window_mean(accepted, rows, holidays), f"{root}/answers", batch_id)
+        write_batch(accepted.select("request_id", "month"), f"{root}/answered", batch_id, ["month"])
 
     run_available(read_stream(spark, data_dir, "requests"), handle, f"{root}/_checkpoint")
-    if not path_exists(spark, f"{root}/answers"):
-        return spark.createDataFrame([], ANSWERS_SCHEMA)
-    return read_store(spark, f"{root}/answers", STREAM_ANSWERS).select(*ANSWERS_SCHEMA.fieldNames())
+    return read_batches(spark, f"{root}/answers", ANSWERS_SCHEMA)

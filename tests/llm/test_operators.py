@@ -198,6 +198,12 @@ def test_license_notices_are_found_at_their_place(spark):
     assert found == [(1, "MIT", 19, 49, 1.0), (2, "CC-BY-NC-4.0", 0, 35, 1.0)]
 
 
+def test_notices_shorter_than_a_shingle_are_found_in_longer_texts(spark):
+    rows = [(1, "Some words stand before it, all RIGHTS reserved. And several more stand after it"), (2, "here they have all rights"), (3, "reserved for all"), (4, "All rights reserved")]
+    found = [tuple(r) for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()]
+    assert found == [(1, "All rights reserved", 28, 47, 1.0), (4, "All rights reserved", 0, 19, 1.0)]
+
+
 def test_main_text_leaves_out_template_and_notices(spark):
     page = "<html><body><div id=top>Site name</div><div class='cookie-notice'>We use cookies</div><div><h2>T&eacute; {0}</h2><p>Body {0} <b>x</b>y&nbsp; z<br>on</div><div class=comments><p>nice</p></div><script>1</script></body>"
     rows = [(i, f"http://site.example/{i}", page.format(i)) for i in range(4)] + [(8, None, None), (9, "http://other.example", "<article><h1>A</h1><form>b</form>c</article>d")]

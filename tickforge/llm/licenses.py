@@ -4,7 +4,8 @@ Each text is cut into overlapping windows of words, sized after the templates.
 A window's MinHash values are compared with the templates' (bands of one
 value); the number of bands follows from the wanted probability that a window
 holding a notice meets its template. Every candidate is then verified by exact
-containment of the template's five-word shingles.
+containment of the template's five-word shingles. Templates of fewer than five
+words are found by their whole word sequence.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ COLLISION = 0.999
 
 # Public notices by which files and articles state their license.
 NOTICES = {
+    "All rights reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 file header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -41,25 +43,45 @@ MATCHES = "doc_id long, license string, start long, end long, containment double
 @dataclass
 class Template:
     name: str
-    words: int
     shingles: np.ndarray
 
 
-def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles, each text's first shingle, and start and end of every word."""
+def text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, its start and end, and each text's first word."""
     starts, ends, firsts = word_spans(data, offsets, ~ALNUM)
-    shingles, cuts = shingle_hashes(word_hashes(LOWER[data], starts, ends), firsts, SHINGLE_WORDS)
-    return shingles, cuts, np.stack((starts, ends)), firsts
+    return word_hashes(LOWER[data], starts, ends), np.stack((starts, ends)), firsts
+
+
+def notice_words(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return text_words(data, np.array([0, len(data)]))[0]
+
+
+def short_templates(notices: dict[str, str]) -> dict[str, np.ndarray]:
+    """Word hashes of the notices that are shorter than a shingle."""
+    return {name: words for name, text in notices.items() if 0 < len(words := notice_words(text)) < SHINGLE_WORDS}
+
+
+def sequences(hashes: np.ndarray, firsts: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Text number and first word of every place where a text has these words in a row."""
+    n = max(len(hashes) - len(words) + 1, 0)
+    same = np.ones(n, bool)
+    for k, word in enumerate(words):
+        same &= hashes[k : k + n] == word
+    for at in np.flatnonzero(same):
+        i = int(np.searchsorted(firsts, at, "right")) - 1
+        if at + len(words) <= firsts[i + 1]:
+            yield i, int(at)
 
 
 def templates(notices: dict[str, str]) -> dict[int, list[Template]]:
     """Templates grouped by window step, their number of shingles rounded up to a power of two."""
     made: dict[int, list[Template]] = {}
     for name, text in notices.items():
-        data = np.frombuffer(text.encode(), np.uint8)
-        shingles, _, words, _ = text_shingles(data, np.array([0, len(data)]))
-        if len(shingles):
-            made.setdefault(1 << (len(shingles) - 1).bit_length(), []).append(Template(name, words.shape[1], np.unique(shingles)))
+        words = notice_words(text)
+        if len(words) >= SHINGLE_WORDS:
+            shingles, _ = shingle_hashes(words, np.array([0, len(words)]), SHINGLE_WORDS)
+            made.setdefault(1 << (len(shingles) - 1).bit_length(), []).append(Template(name, np.unique(shingles)))
     return made
 
 
@@ -69,19 +91,26 @@ def bands(step: int, group: list[Template], containment: float, collision: float
     return math.ceil(math.log(1 - collision) / math.log(1 - alike))
 
 
-def scanner(groups: dict[int, list[Template]], containment: float, collision: float):
+def scanner(notices: dict[str, str], containment: float, collision: float):
+    groups, short = templates(notices), short_templates(notices)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
             for first, data, offsets in blocks(batch.column("text")):
-                shingles, cuts, words, firsts = text_shingles(data, offsets)
+                hashes, words, firsts = text_words(data, offsets)
+                shingles, cuts = shingle_hashes(hashes, firsts, SHINGLE_WORDS)
+                found = [(i, name, at, at + len(phrase) - 1, 1.0) for name, phrase in short.items() for i, at in sequences(hashes, firsts, phrase)]
                 for step, group in groups.items():
                     for i, t, a, b, share in matches(shingles, cuts, step, group, bands(step, group, containment, collision), containment):
-                        # Shingle numbers to word numbers to characters of this text.
+                        # Shingle numbers to word numbers.
                         word = firsts[i] - cuts[i]
-                        start, end = words[0][a + word] - offsets[i], words[1][min(b + word + SHINGLE_WORDS - 1, firsts[i + 1] - 1)] - offsets[i]
-                        text = data[offsets[i] : offsets[i + 1]]
-                        rows.append((ids[first + i], t.name, len(text[:start].tobytes().decode()), len(text[:end].tobytes().decode()), share))
+                        found.append((i, t.name, a + word, min(b + word + SHINGLE_WORDS - 1, firsts[i + 1] - 1), share))
+                for i, name, a, b, share in found:
+                    # Word numbers to characters of this text.
+                    text = data[offsets[i] : offsets[i + 1]]
+                    start, end = words[0][a] - offsets[i], words[1][b] - offsets[i]
+                    rows.append((ids[first + i], name, len(text[:start].tobytes().decode()), len(text[:end].tobytes().decode()), share))
             rows.sort(key=lambda r: (r[0] is None, r[0] or 0, r[2], r[1]))
             yield table(dict(zip(("doc_id", "license", "start", "end", "containment"), map(list, zip(*rows)) if rows else [[]] * 5)), {"doc_id": pa.int64(), "license": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
 
@@ -131,4 +160,4 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, cont
     Null and empty texts have no notices; repeated rows repeat theirs; a notice
     without words is never found.
     """
-    return keyed(docs).mapInArrow(scanner(templates(NOTICES if notices is None else notices), containment, collision), MATCHES)
+    return keyed(docs).mapInArrow(scanner(NOTICES if notices is None else notices, containment, collision), MATCHES)

@@ -145,6 +145,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert out[4:] == [None, "", "4 plain words, 12"]
 
 
+def test_only_numbers_with_a_right_check_digit_are_card_numbers(spark):
+    """The numbers are made up: well-known test cards, the same with a wrong last digit, a time in milliseconds and a barcode."""
+    rows = ["4111111111111111", "4111 1111 1111 1111", "378282246310005", "4111111111111112", "4111-1111-1111-1112", "at 1700000000001 sharp", "4006381333931", "078-05-1120"]
+    out = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    assert [r.text != text for r, text in zip(out, rows)] == [True] * 3 + [False] * 4 + [True]
+    assert [r.n_pseudonyms for r in out] == [1] * 3 + [0] * 4 + [1]
+
+
 def test_a_permutation_reaches_every_number_once(spark):
     from pyspark.sql import functions as F
 

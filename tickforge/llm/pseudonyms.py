@@ -21,7 +21,8 @@ SECRET = "(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 DATE = "(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-ACCOUNT = "(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])"
+CARD = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+ACCOUNT = f"(?<![0-9])(?:{CARD}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?![0-9])"
 PERSONAL = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, ACCOUNT))
 # A cheap test that every text with personal data passes.
 HINT = r"@|[0-9]{4}|[0-9]\.[0-9]|[0-9A-Fa-f]{32}"
@@ -73,6 +74,13 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0).cast("long"), lambda s, x: s + F.coalesce(x, F.lit(0))) % 10
 
 
+def unchecked(value: Column) -> Column:
+    """Whether a match of PERSONAL is as long as a card number but fails the Luhn check, as other long numbers do."""
+    digits = digits_of(value)
+    body, last = F.substr(digits, F.lit(1), F.length(digits) - 1), F.right(digits, F.lit(1)).cast("long")
+    return F.when(value.rlike(rf"\A(?:{CARD})\z"), (check_sum(body) + last) % 10 != 0).otherwise(False)
+
+
 def permuted_account(key: str, digits: Column) -> Column:
     """Permute all but the last digit, which keeps its distance from the right check digit: valid stays valid."""
     body, last = F.substr(digits, F.lit(1), F.length(digits) - 1), F.right(digits, F.lit(1)).cast("long")
@@ -104,6 +112,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(SECRET), secret)
         .when(whole(DATE), F.when(day.between(0, DAYS - 1), date).otherwise(value))
         .when(whole(ADDRESS), address)
+        .when(unchecked(value), value)
         .when(whole(ACCOUNT), refill(value, permuted_account(key, digits_of(value))))
         .otherwise(phone)
     )
@@ -114,7 +123,8 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
 
     All other columns stay as they are; one named ``n_pseudonyms`` is replaced.
     A null text stays null with 0 values; a text without personal data,
-    and impossible dates such as 31 February, stay unchanged.
+    and impossible dates such as 31 February, stay unchanged. So do numbers as
+    long as a card number whose check digit is wrong; they aren't counted.
     """
     text = F.col(column)
     values = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
@@ -123,4 +133,4 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     between = F.split(text, PERSONAL, -1)
     joined = F.array_join(F.flatten(F.zip_with(between, made, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     some = F.size("n_pseudonyms") > 0
-    return found.withColumns({column: F.when(some, joined).otherwise(text), "n_pseudonyms": F.when(some, F.size("n_pseudonyms")).otherwise(0)})
+    return found.withColumns({column: F.when(some, joined).otherwise(text), "n_pseudonyms": F.when(some, F.size(F.filter("n_pseudonyms", lambda v: ~unchecked(v)))).otherwise(0)})

@@ -153,6 +153,15 @@ def test_only_numbers_with_a_right_check_digit_are_card_numbers(spark):
     assert [r.n_pseudonyms for r in out] == [1] * 3 + [0] * 4 + [1]
 
 
+def test_phone_numbers_in_short_groups_are_replaced_in_any_text(spark):
+    """The numbers are made up."""
+    rows = ["call +45 12 34 56 78", "or +49 171 234 567 now", "or +45 12 34 56 78, a@mail.example"]
+    out = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    assert [r.n_pseudonyms for r in out] == [1, 1, 2]
+    assert "12 34 56 78" not in out[0].text and "171 234 567" not in out[1].text
+    assert out[0].text.removeprefix("call ") == out[2].text.removeprefix("or ").split(",")[0]
+
+
 def test_a_permutation_reaches_every_number_once(spark):
     from pyspark.sql import functions as F
 

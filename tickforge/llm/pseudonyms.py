@@ -25,7 +25,7 @@ CARD = "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
 ACCOUNT = f"(?<![0-9])(?:{CARD}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?![0-9])"
 PERSONAL = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, ACCOUNT))
 # A cheap test that every text with personal data passes.
-HINT = r"@|[0-9]{4}|[0-9]\.[0-9]|[0-9A-Fa-f]{32}"
+HINT = r"@|\+[0-9]|[0-9]{4}|[0-9]\.[0-9]|[0-9A-Fa-f]{32}"
 
 FIRST_DAY, DAYS = "1900-01-01", 73_000  # dates up to 2099-11-12 are permuted among themselves
 

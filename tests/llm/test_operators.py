@@ -221,6 +221,27 @@ def test_notices_shorter_than_a_shingle_are_found_in_longer_texts(spark):
     assert found == [(1, "All rights reserved", 28, 47, 1.0), (4, "All rights reserved", 0, 19, 1.0)]
 
 
+def test_licenses_are_told_apart_by_terms_and_version(spark):
+    header = licenses.GNU_HEADER.format("program", "General Public License", "2")
+    texts = {
+        "Licensed under the MIT License": ["MIT"],
+        "Data is licensed under CC BY 4.0, pictures under CC BY-SA 3.0.": ["CC-BY-4.0", "CC-BY-SA-3.0"],
+        "under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": ["CC-BY-NC-ND-4.0"],
+        "released under CC0": ["CC0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "under the terms of version 2.1 of the GNU Lesser General Public License": ["LGPL-2.1"],
+        "distributed under the Mozilla Public License, v. 2.0": ["MPL-2.0"],
+        "dual-licensed under MIT or Apache-2.0": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        f"Some words. {header} More words.": ["GPL-2.0-or-later file header"],
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007": ["LGPL-3.0 text"],
+        "under MIT leadership": [],
+    }
+    rows = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    assert {text: [r.license for r in rows if r.doc_id == i] for i, text in enumerate(texts)} == texts
+
+
 def test_main_text_leaves_out_template_and_notices(spark):
     page = "<html><body><div id=top>Site name</div><div class='cookie-notice'>We use cookies</div><div><h2>T&eacute; {0}</h2><p>Body {0} <b>x</b>y&nbsp; z<br>on</div><div class=comments><p>nice</p></div><script>1</script></body>"
     rows = [(i, f"http://site.example/{i}", page.format(i)) for i in range(4)] + [(8, None, None), (9, "http://other.example", "<article><h1>A</h1><form>b</form>c</article>d")]

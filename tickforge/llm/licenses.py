@@ -5,12 +5,15 @@ A window's MinHash values are compared with the templates' (bands of one
 value); the number of bands follows from the wanted probability that a window
 holding a notice meets its template. Every candidate is then verified by exact
 containment of the template's five-word shingles. Templates of fewer than five
-words are found by their whole word sequence.
+words are found by their whole word sequence, and short statements that name a
+license are read word by word (``license_statements``). Where notices overlap,
+as those of several versions do, the one with the most words in the text counts.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,23 +21,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickforge.llm.license_statements import statements
 from tickforge.llm.texts import ALNUM, LOWER, blocks, keyed, randoms, shingle_hashes, table, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
 COLLISION = 0.999
 
-# Public notices by which files and articles state their license.
+GNU_HEADER = "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+
+# Public notices by which files state their license, and the titles of license texts.
 NOTICES = {
     "All rights reserved": "All rights reserved.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "AGPL-3.0 text": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "AGPL-3.0-or-later file header": GNU_HEADER.format("program", "Affero General Public License", "3"),
     "Apache-2.0 file header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
+    "Apache-2.0 text": "Apache License Version 2.0, January 2004",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-or-later file header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "MIT": "Released under the MIT License.",
+    "BSD-3-Clause third condition": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "BSL-1.0 permission": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "CC0 waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "GPL-2.0 text": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-2.0-or-later file header": GNU_HEADER.format("program", "General Public License", "2"),
+    "GPL-3.0 text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "GPL-3.0-or-later file header": GNU_HEADER.format("program", "General Public License", "3"),
+    "ISC permission": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1 text": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-2.1-or-later file header": GNU_HEADER.format("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0 text": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-3.0-or-later file header": GNU_HEADER.format("library", "Lesser General Public License", "3"),
     "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
+    "MPL-2.0 file header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "Unlicense text": "This is free and unencumbered software released into the public domain.",
+    "Zlib permission": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
 }
 
 MATCHES = "doc_id long, license string, start long, end long, containment double"
@@ -91,7 +110,17 @@ def bands(step: int, group: list[Template], containment: float, collision: float
     return math.ceil(math.log(1 - collision) / math.log(1 - alike))
 
 
-def scanner(notices: dict[str, str], containment: float, collision: float):
+def best(found: list[tuple[int, int, float, float, str]]) -> list[tuple[int, int, float, float, str]]:
+    """Of the notices of a text (start, end, words found, containment, name) that overlap, the one with the most words."""
+    kept: list[tuple[int, int, float, float, str]] = []
+    for notice in sorted(found, key=lambda f: (-f[2], -f[3], f[0], f[4])):
+        at = bisect(kept, notice)
+        if (not at or kept[at - 1][1] <= notice[0]) and (at == len(kept) or notice[1] <= kept[at][0]):
+            kept.insert(at, notice)
+    return kept
+
+
+def scanner(notices: dict[str, str], stated: bool, containment: float, collision: float):
     groups, short = templates(notices), short_templates(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,17 +129,28 @@ def scanner(notices: dict[str, str], containment: float, collision: float):
             for first, data, offsets in blocks(batch.column("text")):
                 hashes, words, firsts = text_words(data, offsets)
                 shingles, cuts = shingle_hashes(hashes, firsts, SHINGLE_WORDS)
-                found = [(i, name, at, at + len(phrase) - 1, 1.0) for name, phrase in short.items() for i, at in sequences(hashes, firsts, phrase)]
+                found: dict[int, list[tuple[int, int, float, float, str]]] = {}
+
+                def add(i: int, name: str, a: int, b: int, share: float, size: float) -> None:
+                    found.setdefault(i, []).append((int(words[0][a] - offsets[i]), int(words[1][b] - offsets[i]), size, share, name))
+
+                for name, phrase in short.items():
+                    for i, at in sequences(hashes, firsts, phrase):
+                        add(i, name, at, at + len(phrase) - 1, 1.0, len(phrase))
                 for step, group in groups.items():
                     for i, t, a, b, share in matches(shingles, cuts, step, group, bands(step, group, containment, collision), containment):
                         # Shingle numbers to word numbers.
                         word = firsts[i] - cuts[i]
-                        found.append((i, t.name, a + word, min(b + word + SHINGLE_WORDS - 1, firsts[i + 1] - 1), share))
-                for i, name, a, b, share in found:
-                    # Word numbers to characters of this text.
+                        add(i, t.name, a + word, min(b + word + SHINGLE_WORDS - 1, firsts[i + 1] - 1), share, share * len(t.shingles) + SHINGLE_WORDS - 1)
+                lower = LOWER[data].tobytes() if stated else b""
+                for i in range(len(offsets) - 1 if stated else 0):
+                    for name, start, end in statements(lower[offsets[i] : offsets[i + 1]]):
+                        a, b = np.searchsorted(words[0], (start + offsets[i], end + offsets[i]))
+                        found.setdefault(i, []).append((start, end, int(b - a), 1.0, name))
+                for i, several in found.items():
                     text = data[offsets[i] : offsets[i + 1]]
-                    start, end = words[0][a] - offsets[i], words[1][b] - offsets[i]
-                    rows.append((ids[first + i], name, len(text[:start].tobytes().decode()), len(text[:end].tobytes().decode()), share))
+                    for start, end, _, share, name in best(several):
+                        rows.append((ids[first + i], name, len(text[:start].tobytes().decode()), len(text[:end].tobytes().decode()), share))
             rows.sort(key=lambda r: (r[0] is None, r[0] or 0, r[2], r[1]))
             yield table(dict(zip(("doc_id", "license", "start", "end", "containment"), map(list, zip(*rows)) if rows else [[]] * 5)), {"doc_id": pa.int64(), "license": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
 
@@ -156,8 +196,9 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, cont
 
     ``docs`` has ``doc_id``, ``text``; other columns are ignored. Words are
     letters and digits without regard to case, so punctuation between them
-    doesn't matter. ``start`` and ``end`` count characters of the whole text.
+    doesn't matter. ``notices`` (name to text) takes the place of the known
+    notices and statements. ``start`` and ``end`` count characters of the whole text.
     Null and empty texts have no notices; repeated rows repeat theirs; a notice
     without words is never found.
     """
-    return keyed(docs).mapInArrow(scanner(NOTICES if notices is None else notices, containment, collision), MATCHES)
+    return keyed(docs).mapInArrow(scanner(NOTICES if notices is None else notices, notices is None, containment, collision), MATCHES)

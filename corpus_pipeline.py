@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import decontamination, jobs, ngram_join, packing, pseudonyms, quality
-from tickforge.llm.texts import cut_lineage, read_columns, without_ids
+from tickforge.llm.texts import cut_lineage, read_columns
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    return without_ids(docs, ngram_join.similar_documents(docs).where("doc_id != component_id"))
+    return ngram_join.without_similar(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

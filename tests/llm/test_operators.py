@@ -96,6 +96,13 @@ def test_similar_documents_match_all_pairs(docs, no_docs):
     assert ngram_join.similar_documents(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(30)) for k in "abcd")
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, c), (None, d), (None, d), (4, None), (4, None), (0, a + " end")]
+    left = ngram_join.without_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(0, a + " end"), (2, b), (3, c), (None, d), (4, None), (4, None)], key=str)
+
+
 def test_families_that_share_a_passage_keep_their_links(spark, monkeypatch):
     """Chains of ever further changed copies link only between neighbours; a passage puts all of them on the same lists."""
     monkeypatch.setattr(ngram_join, "PART", 7)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import connected_components
-from tickforge.llm.texts import LOWER, blocks, cut_lineage, keyed, lists, mix, shingle_hashes, table, without_ids, word_hashes, word_spans
+from tickforge.llm.texts import LOWER, ROW, blocks, cut_lineage, keyed, lists, mix, numbered, shingle_hashes, table, without_ids, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -240,3 +240,17 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     member = same.join(groups, same["rep"] == groups["node"], "left").select("set_a", "set_b", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     grouped = sets.select("doc_id", "n_shingles", "set_a", "set_b").join(member, ["set_a", "set_b", "n_shingles"], "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Keep one row of each group of similar documents, with all its columns: the one with the smallest ``doc_id``.
+
+    Rows are compared and dropped one by one, whatever their ids: of equal rows
+    one stays, different texts under one id are documents of their own, and a
+    row without an id stays only if no similar one has an id.
+    """
+    rows = numbered(docs)
+    groups = cut_lineage(similar_documents(rows.select(F.col(ROW).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(ROW), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return without_ids(rows, groups.join(kept, ROW, "anti"), key=ROW).select(docs.columns)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from tickforge.session import ship_package, work_dir
 
 BLOCK_BYTES = 1 << 21
+ROW = "_row"
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # Bytes of letters, digits and non-ASCII characters.
 ALNUM = np.zeros(256, bool)
@@ -136,10 +137,18 @@ def beside(docs: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StructType.fromDDL(result))]))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000) -> DataFrame:
-    """Drop the rows whose ``doc_id`` is in ``ids``; up to ``most_sent`` ids are sent to every task, more are joined by a shuffle."""
-    ids = cut_lineage(ids.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= most_sent else ids, "doc_id", "anti")
+def without_ids(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000, key: str = "doc_id") -> DataFrame:
+    """Drop the rows whose ``key`` is in ``ids``; up to ``most_sent`` ids are sent to every task, more are joined by a shuffle."""
+    ids = cut_lineage(ids.select(key).distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= most_sent else ids, key, "anti")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own in the column ROW, as ids may be null or repeated.
+
+    The rows are written once, so that every later read sees the same numbers.
+    """
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def read_columns(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:

@@ -139,6 +139,17 @@ def test_benchmark_passages_are_found_in_place(spark):
     assert {r.doc_id for r in decontamination.without_contaminated(table, bench).collect()} == {3, 4, 5}
 
 
+def test_benchmark_hits_are_those_of_each_row_for_any_number_of_shards(spark):
+    rows = [(1, "the first item"), (1, "quite clean"), (1, "quite clean"), (None, "the first item, second thing"), (None, "clean too"), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([("a", "the first item"), ("b", "second thing"), ("c", "third one")], "item_id string, text string").coalesce(1)
+    for shard_bytes in (1 << 20, 20):
+        hits = decontamination.contamination(decontamination.benchmark_hits(table, bench, shard_bytes=shard_bytes)).collect()
+        assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in hits), key=str) == sorted([(1, 3, 3, ["a"]), (1, 2, 0, []), (1, 2, 0, []), (None, 5, 5, ["a", "b"]), (None, 2, 0, []), (2, 0, 0, [])], key=str)
+        left = decontamination.without_contaminated(table, bench, shard_bytes=shard_bytes).collect()
+        assert sorted(map(tuple, left), key=str) == sorted([rows[1], rows[2], rows[4], rows[5]], key=str)
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     rows = ["card 4111111111111111 and 4111 1111 1111 1111", "born 1985-02-28, not 2021-02-31", "ip 10.1.2.3 +1 (017) 555-7713", "TOKEN 9233A8ECF7C5B09FE5949719B6B82BC439E9329B a.b@mail.example!", None, "", "4 plain words, 12"]
     out = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.texts import ALNUM, beside, blocks, keyed, table, without_ids, word_spans
+from tickforge.llm.texts import ALNUM, ROW, beside, blocks, keyed, numbered, table, without_ids, word_spans
 
 WINDOW = 13
 # Largest total text, in bytes, that one automaton is built from (about 100 times that in memory).
@@ -108,16 +108,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     The test set is held by every task, so its size is checked first: one
     automaton up to ``shard_bytes``, else the documents are scanned once for
-    each shard of the test set and the ranges are merged by ``doc_id``.
+    each shard of the test set and the ranges are merged row by row.
     """
     items, shards = test_items(benchmark, shard_bytes)
     docs = keyed(docs)
     if shards == 1:
         return docs.mapInArrow(scanner([tuple(r) for r in items.collect()], window), SPANS)
+    return sharded_hits(numbered(docs), items, shards, window).drop(ROW)
+
+
+def sharded_hits(rows: DataFrame, items: DataFrame, shards: int, window: int) -> DataFrame:
+    """Hits of numbered rows, scanned once for each shard of the items."""
     found = None
     for shard in range(shards):
         part = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).collect()]
-        hits = docs.mapInArrow(scanner(part, window), SPANS)
+        hits = beside(rows, scanner(part, window), SPANS, "hits").select(ROW, "hits.*")
         found = hits if found is None else found.union(hits)
     return merge_shards(found)
 
@@ -132,14 +137,17 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """The documents that aren't contaminated, with all their columns."""
     items, shards = test_items(benchmark, shard_bytes)
     if shards > 1:
-        return without_ids(docs, contamination(benchmark_hits(docs, benchmark, window, shard_bytes)).where("contaminated"))
+        rows = numbered(docs)
+        texts = rows.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        hits = sharded_hits(texts, items, shards, window).withColumn("n_hit", hit_words("last_words", "first_words"))
+        return without_ids(rows, hits.where("n_hit > 0 and 20 * n_hit >= n_words"), key=ROW).select(docs.columns)
     scanned = beside(docs, scanner([tuple(r) for r in items.collect()], window), SPANS, "hits")
     n_hit = hit_words("hits.last_words", "hits.first_words")
     return scanned.where((n_hit == 0) | (20 * n_hit < F.col("hits.n_words"))).drop("hits")
 
 
 def merge_shards(hits: DataFrame) -> DataFrame:
-    """One row per document id from the scans of several shards."""
+    """One row per numbered row from the scans of several shards."""
     def union(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             out = []
@@ -151,8 +159,8 @@ def merge_shards(hits: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out, batch.schema)
 
     flat = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "first_words", "last_words")]
-    one = hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), *flat)
-    return one.mapInArrow(union, SPANS)
+    one = hits.groupBy(ROW, "doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), *flat)
+    return one.mapInArrow(union, f"{ROW} long, {SPANS}")
 
 
 def hit_words(last: str, first: str) -> Column:

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import decontamination, fingerprints, licenses, main_text, ngram_join, packing, phrase_dedup, pseudonyms, quality, suffix_dedup
+from tickforge.llm import decontamination, filter_audit, fingerprints, licenses, main_text, ngram_join, packing, phrase_dedup, pseudonyms, quality, suffix_dedup, token_records
 from tickforge.llm.texts import read_columns
+from tickforge.session import store_root
 
 # Rows whose labels are kept back from fitting.
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
@@ -82,3 +83,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document."""
     return licenses.license_notices(documents(spark, data_dir))
+
+
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes in every order, per language, and how many good and toxic documents go with it."""
+    failures = filter_audit.text_failures(read_columns(spark, data_dir, "documents", "doc_id", "text", "lang"), "lang")
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.filter_interactions(failures.join(marks, "doc_id", "left"), "ABCDE", ["good", "toxic"])
+
+
+def token_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token ids as binary records, read them back and return each record's place and checksum."""
+    folder = token_records.write_records(documents(spark, data_dir), f"{store_root(spark, data_dir)}/token_records", tokenizer_path())
+    return token_records.read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -129,3 +129,13 @@ def test_rsi_keeps_its_value_through_a_long_flat_stretch(spark):
     closes = np.concatenate((100 + np.cumsum(np.random.default_rng(3).normal(0, 1, 3000)), np.full(3000, 90.0)))
     got = ordered(ind.add_rsi_wilder(series_frame(spark, {"F": closes}), KEYS), "F", "rsi_14")
     assert np.isclose(got[3000:], got[3000], rtol=1e-9).all()
+
+
+def test_lines_that_fade_towards_each_other_do_not_cross(spark):
+    """A rise, 400 flat closes and a small fall: MACD has been below its signal all the while."""
+    closes = [10.0 + i for i in range(100)] + [109.0] * 400 + [108.0] * 3
+    rows = [("a", dt.date(2020, 1, 1) + dt.timedelta(days=i), i + 1, c) for i, c in enumerate(closes)]
+    series = ind.add_macd_full(spark.createDataFrame(rows, "symbol string, bar_date date, rn int, close double"), ["symbol"])
+    crossings = ind.add_crossovers(series, ["symbol"], "macd", "macd_signal", F.col("close"), fades=True)
+    assert [(r["rn"], r["direction"]) for r in crossings.orderBy("rn").collect() if r["rn"] > 105] == []
+    assert ind.add_crossovers(series, ["symbol"], "macd", "macd_signal", F.col("close")).where("rn > 480 and direction = 'down'").count() == 1

@@ -4,12 +4,13 @@ Raw bars arrive with date texts in several forms, exact re-deliveries,
 restatements (a later ``fetched_at`` with corrected values) and bad prices.
 De-duplication is always an aggregate over the bar key, never a window, so
 the partial aggregate collapses copies before the shuffle and a bar delivered
-a million times costs no more than its map-side combine.
+a million times costs no more than its map-side combine. Only the history of a
+bar's values is a window, over what the aggregate has left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.dates import bar_date_from_text, is_weekday
@@ -71,6 +72,24 @@ def valid_bar_versions(raw: DataFrame) -> DataFrame:
     return classify_bars(raw).filter(F.col("reason").isNull()).select(*BAR_KEY, *version).distinct()
 
 
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Each valid bar's values over time: one row per unbroken span in which they stay the same.
+
+    ``valid_from`` is when the values were first delivered, ``valid_to`` when
+    others took their place, NULL for the current ones. Of rows fetched at the
+    same moment, the one that :func:`clean_bars` prefers counts.
+    """
+    values = ["close", "open", "high", "low", "volume"]
+    valid = classify_bars(raw).filter(F.col("reason").isNull())
+    fetched = valid.groupBy(*BAR_KEY, "fetched_at").agg(F.max(F.struct(*values)).alias("v"))
+    over_time = Window.partitionBy(*BAR_KEY).orderBy("fetched_at")
+    before = F.lag("v").over(over_time)
+    changed = fetched.withColumn("_same", before.isNotNull() & before.eqNullSafe(F.col("v"))).filter(~F.col("_same"))
+    return changed.select(
+        *BAR_KEY, *[F.col(f"v.{c}") for c in ("open", "high", "low", "close", "volume")], F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(over_time).alias("valid_to")
+    )
+
+
 def bar_restatements(raw: DataFrame) -> DataFrame:
     """Bars delivered in versions that differ in a price or the volume.
 

@@ -200,17 +200,17 @@ def oscillator_features(series: DataFrame, keys: list[str]) -> DataFrame:
     return out.na.fill(0.0, subset=BAR_COLUMNS + OSCILLATOR_INDICATORS)
 
 
-def add_crossovers(df: DataFrame, keys: list[str], fast: str, slow: str) -> DataFrame:
+def add_crossovers(df: DataFrame, keys: list[str], fast: str, slow: str, scale: Column, fades: bool = False) -> DataFrame:
     """Keep rows where fast - slow changes sign against the previous row, with a direction.
 
-    The difference is rounded to 9 decimals so two means that are equal in exact
-    arithmetic compare as equal instead of by the noise of their summation order.
+    A difference below 1e-12 of ``scale`` is the noise of summation. It counts as
+    0, or, for means that only fade towards each other (``fades``) and so never
+    quite meet, as having the last clear sign.
     """
-    s = F.round(F.col(fast) - F.col(slow), 9)
-    prev = F.lag(s).over(series_window(keys))
-    direction = (
-        F.when(prev.isNull() | s.isNull(), F.lit(None))
-        .when((prev <= 0) & (s > 0), F.lit("up"))
-        .when((prev >= 0) & (s < 0), F.lit("down"))
-    )
+    s = F.col(fast) - F.col(slow)
+    clear = F.when(F.abs(s) > scale * 1e-12, s)
+    order = series_window(keys)
+    before = F.last(clear, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)) if fades else F.lag(clear).over(order)
+    prev = F.when(F.lag(s).over(order).isNotNull(), F.coalesce(before, F.lit(0.0)))
+    direction = F.when((prev <= 0) & (clear > 0), F.lit("up")).when((prev >= 0) & (clear < 0), F.lit("down"))
     return df.withColumn("direction", direction).filter(F.col("direction").isNotNull())

@@ -35,6 +35,7 @@ JOBS: list[Job] = [
     # features
     Job("trend_features_refresh", FE.trend_features_refresh, S, FQ.TREND_FEATURES_SQL),
     Job("oscillator_features_refresh", FE.oscillator_features_refresh, S, FQ.OSCILLATOR_FEATURES_SQL),
+    Job("trend_features_csv", FE.trend_features_csv, S, FQ.TREND_FEATURES_SQL),
     Job("latest_trend_snapshot", FE.latest_trend_snapshot, ("symbol",), FQ.LATEST_TREND_SNAPSHOT_SQL),
     Job("latest_oscillator_snapshot", FE.latest_oscillator_snapshot, ("symbol",), FQ.LATEST_OSCILLATOR_SNAPSHOT_SQL),
     Job("lineitem_wide_bars", FE.lineitem_wide_bars, S, FQ.LINEITEM_WIDE_BARS_SQL),

@@ -7,13 +7,13 @@ Trend and oscillator stores live under separate roots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators import indicators as ind
 from tickforge.operators.series import number_series
 from tickforge.operators.standin import long_bars, wide_bars
-from tickforge.plans.common import capped_series, clean_bar_table
+from tickforge.plans.common import capped_series, clean_bar_table, listed_symbols
 from tickforge.session import store_root
 from tickforge.sources.schemas import (
     OSCILLATOR_INDICATORS,
@@ -21,7 +21,7 @@ from tickforge.sources.schemas import (
     TREND_INDICATORS,
     TREND_TABLE_SCHEMA,
 )
-from tickforge.sources.stores import read_store, rows_of, write_partitioned
+from tickforge.sources.stores import read_csv, read_store, rows_of, write_csv, write_partitioned
 from tickforge.sources.tables import read_lineitem
 
 TREND_OUT = ["symbol", "bar_date", "open", "high", "low", "close", "volume", *TREND_INDICATORS]
@@ -58,17 +58,24 @@ def store_features(features: DataFrame, path: str, columns: list[str]) -> None:
 def trend_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the trend feature table for every MYX symbol; return the stored rows."""
     path = trend_store_path(spark, data_dir)
-    clean = clean_bar_table(spark, data_dir)
-    store_features(trend_feature_rows(clean), path, TREND_OUT)
-    return rows_of(read_store(spark, path, TREND_TABLE_SCHEMA), capped_series(clean), ["symbol"])
+    store_features(trend_feature_rows(clean_bar_table(spark, data_dir)), path, TREND_OUT)
+    return rows_of(read_store(spark, path, TREND_TABLE_SCHEMA), listed_symbols(spark, data_dir), ["symbol"])
 
 
 def oscillator_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the oscillator feature table for every MYX symbol; return the stored rows."""
     path = oscillator_store_path(spark, data_dir)
+    store_features(oscillator_feature_rows(clean_bar_table(spark, data_dir)), path, OSCILLATOR_OUT)
+    return rows_of(read_store(spark, path, OSCILLATOR_TABLE_SCHEMA), listed_symbols(spark, data_dir), ["symbol"])
+
+
+def trend_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the trend and the oscillator features of every MYX symbol as CSV files; return the trend rows read back."""
+    root = f"{store_root(spark, data_dir)}/features"
     clean = clean_bar_table(spark, data_dir)
-    store_features(oscillator_feature_rows(clean), path, OSCILLATOR_OUT)
-    return rows_of(read_store(spark, path, OSCILLATOR_TABLE_SCHEMA), capped_series(clean), ["symbol"])
+    write_csv(trend_feature_rows(clean).select(*TREND_OUT), f"{root}/trend_csv", "symbol")
+    write_csv(oscillator_feature_rows(clean).select(*OSCILLATOR_OUT), f"{root}/oscillator_csv", "symbol")
+    return read_csv(spark, f"{root}/trend_csv", TREND_TABLE_SCHEMA)
 
 
 def latest_trend_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,21 +168,21 @@ def stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _indicator_report(ind.add_stochastic(full_series(spark, data_dir), SERIES_KEYS), ["stoch_k", "stoch_d"])
 
 
-def _crossover_report(df: DataFrame, fast: str, slow: str) -> DataFrame:
-    out = ind.add_crossovers(df, SERIES_KEYS, fast, slow)
+def _crossover_report(df: DataFrame, fast: str, slow: str, scale: Column, fades: bool = False) -> DataFrame:
+    out = ind.add_crossovers(df, SERIES_KEYS, fast, slow, scale, fades)
     return out.select(*SERIES_KEYS, "bar_date", "direction", fast, slow)
 
 
 def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars where the MACD line crosses its signal line."""
-    return _crossover_report(ind.add_macd_full(full_series(spark, data_dir), SERIES_KEYS), "macd", "macd_signal")
+    return _crossover_report(ind.add_macd_full(full_series(spark, data_dir), SERIES_KEYS), "macd", "macd_signal", F.col("close"), fades=True)
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars where the 50-bar mean crosses the 100-bar mean."""
-    return _crossover_report(ind.add_sma(full_series(spark, data_dir), SERIES_KEYS, (50, 100)), "sma_50", "sma_100")
+    return _crossover_report(ind.add_sma(full_series(spark, data_dir), SERIES_KEYS, (50, 100)), "sma_50", "sma_100", F.col("close"))
 
 
 def stochastic_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars where stochastic %K crosses %D."""
-    return _crossover_report(ind.add_stochastic(full_series(spark, data_dir), SERIES_KEYS), "stoch_k", "stoch_d")
+    return _crossover_report(ind.add_stochastic(full_series(spark, data_dir), SERIES_KEYS), "stoch_k", "stoch_d", F.lit(100.0))

@@ -20,11 +20,11 @@ from tickforge.operators.samples import inference_windows as cut_inference_windo
 from tickforge.operators.samples import supervised_windows as cut_supervised_windows
 from tickforge.operators.scaling import minmax_scale as scale_columns
 from tickforge.operators.scaling import scaler_state as state_of
-from tickforge.operators.series import with_split
+from tickforge.operators.series import series_tail, with_split
 from tickforge.plans.common import SERIES_EXCHANGE, capped_series, clean_bar_table
 from tickforge.plans.features import TREND_OUT, store_features, trend_feature_rows, trend_store_path
 from tickforge.session import store_root
-from tickforge.sources.schemas import ANSWERS_SCHEMA, PRICE_COLUMNS, TREND_FEATURES
+from tickforge.sources.schemas import ANSWERS_SCHEMA, HOLIDAYS_SCHEMA, PRICE_COLUMNS, TREND_FEATURES
 from tickforge.sources.stores import path_exists, write_table
 from tickforge.sources.tables import read_holidays, read_requests
 
@@ -137,7 +137,7 @@ def forecast_splice_window_mean(spark: SparkSession, data_dir: str, lookback: in
     """Last L + 2 actual closes joined with the forecast closes, as one chart table."""
     forecasts = forecast_rows(spark, data_dir, lookback)
     rows = price_series(spark, data_dir).filter(F.col("n") >= lookback)
-    actual = rows.filter(F.col("rn") > F.col("n") - (lookback + 2)).select(
+    actual = series_tail(rows, lookback + 2).select(
         "symbol",
         "bar_date",
         F.col("close").alias("original_close"),
@@ -163,7 +163,7 @@ def forecast_window_mean_compat(spark: SparkSession, data_dir: str, lookback: in
     rows = trend_rows(spark, data_dir)
     steps = WM.compat_window_mean_forecast(rows, lookback, horizon)
     last = rows.groupBy("symbol").agg(F.max("bar_date").alias("last_date")).select("symbol", F.lit("MYX").alias("exchange"), "last_date")
-    no_holidays = read_holidays(spark, data_dir).filter(F.lit(False))
+    no_holidays = spark.createDataFrame([], HOLIDAYS_SCHEMA)
     dates = CAL.next_trading_days(last, no_holidays, horizon)
     out = steps.join(dates.select("symbol", "step", "bar_date"), ["symbol", "step"], "inner")
     return out.select("symbol", "step", "bar_date", *PRICE_COLUMNS)

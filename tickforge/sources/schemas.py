@@ -50,6 +50,8 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+REQUEST_EXCHANGES_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("exchange", S)])
+
 HOLIDAYS_SCHEMA = T.StructType(
     [
         T.StructField("exchange", S),
@@ -75,6 +77,7 @@ INPUT_SCHEMAS = {
     "trades": TRADES_SCHEMA,
     "bars": BARS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
+    "request_exchanges": REQUEST_EXCHANGES_SCHEMA,
     "holidays": HOLIDAYS_SCHEMA,
     "lineitem": LINEITEM_SCHEMA,
 }
@@ -121,3 +124,29 @@ ANSWERS_SCHEMA = T.StructType(
         *[T.StructField(c, D) for c in PRICE_COLUMNS],
     ]
 )
+
+# A linear price model: one function per step ahead and price, with the order of its inputs.
+TREND_MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.IntegerType()),
+        T.StructField("target", S),
+        T.StructField("samples", T.LongType()),
+        T.StructField("intercept", D),
+        T.StructField("coefficients", T.ArrayType(D)),
+        T.StructField("mse_scaled", D),
+        T.StructField("lookback", T.IntegerType()),
+        T.StructField("features", T.ArrayType(S)),
+    ]
+)
+
+# A vendor bar's values with the span of time in which they were current.
+BAR_VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", S),
+        T.StructField("symbol", S),
+        T.StructField("bar_date", T.DateType()),
+        *[T.StructField(c, D) for c in BAR_COLUMNS],
+        T.StructField("valid_from", NTZ),
+        T.StructField("valid_to", NTZ),
+    ]
+)

@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 # Stands for the empty text in folder names, where it would be read back as NULL.
 EMPTY_TEXT = "__EMPTY_TEXT__"
+# Stands for NULL in CSV files, where it would be read back as the empty text.
+NULL_TEXT = "__NULL__"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", keep_others: bool = True) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], keep_others: bool = True) -> None:
     """Replace the partitions of ``path`` that ``df`` holds; keep all others, or none of them.
 
     Rows are rebalanced on the partition columns first: adaptive execution
@@ -31,27 +33,21 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .option("header", "true")
         .partitionBy(*partition_cols)
-        .format(fmt)
-        .save(path)
+        .parquet(path)
     )
 
 
-def read_store(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
-) -> DataFrame:
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned store back with its fixed schema, columns in schema order.
 
     Partition values are typed from the schema, so a code like ``0012`` keeps
     its leading zeros.
     """
     reader = spark.read.schema(schema).option("basePath", path)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
     texts = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
     restored = [F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else c for c in schema.fieldNames()]
-    return reader.format(fmt).load(path).select(*restored)
+    return reader.parquet(path).select(*restored)
 
 
 def rows_of(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,9 +75,37 @@ def changed_keys(spark: SparkSession, fresh: DataFrame, path: str, schema: T.Str
     return new.select(*keys).checkpoint()
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").parquet(path)
+
+
+# Every text is quoted, quotes are doubled, and nothing is trimmed, so any text comes back as it was.
+CSV_FORM = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
+    "nullValue": NULL_TEXT,
+    "emptyValue": "",
+    "mode": "FAILFAST",
+}
+
+
+def write_csv(df: DataFrame, path: str, key: str) -> None:
+    """Replace a table of CSV files with a header; rows of one ``key`` lie together.
+
+    Files are rebalanced on the key, as each is later read by one task.
+    """
+    df.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_FORM).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files of :func:`write_csv` back with their fixed schema; a row that doesn't fit it is an error."""
+    return spark.read.schema(schema).options(**CSV_FORM).csv(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -32,6 +32,10 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests")
 
 
+def read_request_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "request_exchanges")
+
+
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holidays")
 

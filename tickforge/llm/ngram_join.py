@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import connected_components
-from tickforge.llm.texts import LOWER, ROW, blocks, cut_lineage, keyed, lists, mix, numbered, shingle_hashes, table, without_ids, word_hashes, word_spans
+from tickforge.llm.texts import LOWER, ROW, blocks, cut_lineage, free_name, keyed, lists, mix, numbered, only_ids, shingle_hashes, slices, table, without_ids, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -47,7 +47,7 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles held by at least four texts of a batch, with their number of texts."""
-    for batch in batches:
+    for batch in slices(batches):
         sets = [s for _, s in shingle_sets(batch.column("text"))]
         values, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
         yield table({"shingle": values[counts >= 4].view(np.int64), "texts": counts[counts >= 4].astype(np.int64)})
@@ -85,7 +85,7 @@ def set_writer(common: np.ndarray, ranks: np.ndarray, percent: int):
     so that similar sets share two), and the length of the lists that those needed to share one are in."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             size, a, b, first, compared, bits, sets = [], [], [], [], [], [], []
             for _, s in shingle_sets(batch.column("text")):
                 rank = np.zeros(len(s), np.int64)
@@ -148,15 +148,15 @@ def possible(percent: int):
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose whole shingle sets are similar enough: first by bitmaps, then by the sets themselves."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             parts = [s for _, s in shingle_sets(batch.column("text"))]
             yield table({"doc": batch.column("doc_id"), "shingles": lists(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, parts)]))})
 
     bits = sets.select("doc_id", "n_shingles", "bits")
     pairs = pairs.join(bits.toDF("a", "size_a", "bits_a"), "a").join(bits.toDF("b", "size_b", "bits_b"), "b")
     pairs = cut_lineage(pairs.mapInArrow(possible(percent), "a long, b long").distinct())
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    whole = docs.join(wanted, "doc_id", "semi").mapInArrow(write, "doc long, shingles array<long>")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    whole = only_ids(docs, wanted).mapInArrow(write, "doc long, shingles array<long>")
     both = pairs.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
@@ -249,8 +249,9 @@ def without_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     one stays, different texts under one id are documents of their own, and a
     row without an id stays only if no similar one has an id.
     """
-    rows = numbered(docs)
-    groups = cut_lineage(similar_documents(rows.select(F.col(ROW).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(ROW), "component_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return without_ids(rows, groups.join(kept, ROW, "anti"), key=ROW).select(docs.columns)
+    row = free_name(docs, ROW)
+    rows = numbered(docs, row)
+    groups = cut_lineage(similar_documents(rows.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(row), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return without_ids(rows, groups.join(kept, row, "anti"), key=row).select(docs.columns)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructField, StructType
 from tickforge.session import ship_package, work_dir
 
 BLOCK_BYTES = 1 << 21
+# Text of a batch that is worked on at a time.
+SLICE_BYTES = 16 << 20
 ROW = "_row"
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # Bytes of letters, digits and non-ASCII characters.
@@ -63,6 +66,18 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most ``size`` bytes of text, or with one longer text, without copying."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and each text's first word number (plus the total)."""
     gap = np.ones(len(data) + 1, bool)
@@ -123,32 +138,43 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def beside(docs: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], result: str, name: str) -> DataFrame:
     """Add what an Arrow scan returns for each row as the struct column ``name``; all other columns stay.
 
-    ``result`` is the scan's schema. The scan must return its rows in order.
+    ``result`` is the scan's schema; ``name`` must be free. The scan must return its rows in order.
     """
     ship_package(docs.sparkSession)
-    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = pa.Table.from_batches(scan(iter([batch]))).combine_chunks().to_batches()[0]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.StructArray.from_arrays(found.columns, found.schema.names)], [*batch.schema.names, name])
+        for batch in slices(batches):
+            found = pa.Table.from_batches(scan(iter([batch]))).combine_chunks().to_batches()[0]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.StructArray.from_arrays(found.columns, found.schema.names)], [*batch.schema.names, name])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StructType.fromDDL(result))]))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000, key: str = "doc_id") -> DataFrame:
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table doesn't have yet."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, most_sent: int = 1_000_000, key: str = "doc_id", how: str = "anti") -> DataFrame:
     """Drop the rows whose ``key`` is in ``ids``; up to ``most_sent`` ids are sent to every task, more are joined by a shuffle."""
     ids = cut_lineage(ids.select(key).distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= most_sent else ids, key, "anti")
+    return docs.join(F.broadcast(ids) if ids.count() <= most_sent else ids, key, how)
+
+
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep the rows whose ``doc_id`` is in ``ids``, as :func:`without_ids` drops them."""
+    return without_ids(docs, ids, how="semi")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Give each row a number of its own in the column ROW, as ids may be null or repeated.
+def numbered(docs: DataFrame, row: str = ROW) -> DataFrame:
+    """Give each row a number of its own in the column ``row``, as ids may be null or repeated.
 
     The rows are written once, so that every later read sees the same numbers.
     """
-    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
 
 
 def read_columns(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.texts import ALNUM, ROW, beside, blocks, keyed, numbered, table, without_ids, word_spans
+from tickforge.llm.texts import ALNUM, ROW, beside, blocks, free_name, keyed, numbered, table, without_ids, word_spans
 
 WINDOW = 13
 # Largest total text, in bytes, that one automaton is built from (about 100 times that in memory).
@@ -137,13 +137,15 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """The documents that aren't contaminated, with all their columns."""
     items, shards = test_items(benchmark, shard_bytes)
     if shards > 1:
-        rows = numbered(docs)
-        texts = rows.select(ROW, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        row = free_name(docs, ROW)
+        rows = numbered(docs, row)
+        texts = rows.select(F.col(row).alias(ROW), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         hits = sharded_hits(texts, items, shards, window).withColumn("n_hit", hit_words("last_words", "first_words"))
-        return without_ids(rows, hits.where("n_hit > 0 and 20 * n_hit >= n_words"), key=ROW).select(docs.columns)
-    scanned = beside(docs, scanner([tuple(r) for r in items.collect()], window), SPANS, "hits")
-    n_hit = hit_words("hits.last_words", "hits.first_words")
-    return scanned.where((n_hit == 0) | (20 * n_hit < F.col("hits.n_words"))).drop("hits")
+        return without_ids(rows, hits.where("n_hit > 0 and 20 * n_hit >= n_words").withColumnRenamed(ROW, row), key=row).select(docs.columns)
+    hits = free_name(docs, "hits")
+    scanned = beside(docs, scanner([tuple(r) for r in items.collect()], window), SPANS, hits)
+    n_hit = hit_words(f"{hits}.last_words", f"{hits}.first_words")
+    return scanned.where((n_hit == 0) | (20 * n_hit < F.col(f"{hits}.n_words"))).drop(hits)
 
 
 def merge_shards(hits: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
 All texts share one threshold, so fingerprints of very different lengths can be
-compared and merged: the union of two fingerprints is the fingerprint of both
-texts together, and the share of one found in the other estimates containment.
+compared and merged, and the share of one found in the other estimates containment.
 Everything is built from SQL functions.
 """
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 # Hashes whose first FRACTION_BITS bits are zero are kept: a quarter of them.
 FRACTION_BITS = 2
+SIGN = -(1 << 63)
 # Documents per range when neighbours by id are looked up, and the most ranges.
 RANGE_ROWS, MOST_RANGES = 2_000, 10_000
 
@@ -21,17 +21,32 @@ RANGE_ROWS, MOST_RANGES = 2_000, 10_000
 def sketch(text: Column) -> Column:
     """Sorted distinct kept hashes of a text's five-word shingles, as 64-bit integers.
 
-    The least hash is always kept, so only a wordless text has an empty
-    fingerprint. A text of fewer words is one shingle.
+    If all hashes are too high, the least one is kept, so only a wordless text has
+    an empty fingerprint. A text of fewer words is one shingle.
     """
     words = F.transform(F.array_remove(F.split(F.lower(text), "[ \\t-\\r]+"), ""), lambda w: F.xxhash64(w))
     starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1)))
     shingles = lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))
-    low = lambda h: F.shiftrightunsigned(h, 64 - FRACTION_BITS) == 0
-    kept = lambda s: one(F.array_min(s), lambda least: F.array_sort(F.array_distinct(F.filter(s, lambda h: low(h) | (h == least)))))
+    kept = lambda s: one(F.filter(s, low), lambda some: F.when(F.size(some) > 0, F.array_sort(F.array_distinct(some))).otherwise(F.array(least(s))))
     return one(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<long>")).otherwise(one(shingles(w), kept)))
 
 
+def low(h: Column) -> Column:
+    """Whether a hash, as an unsigned number, is below the threshold."""
+    return F.shiftrightunsigned(h, 64 - FRACTION_BITS) == 0
+
+
+def least(hashes: Column) -> Column:
+    """The least hash as an unsigned number: flipping the first bit gives signed numbers the same order."""
+    flipped = F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(SIGN)))
+    return flipped.bitwiseXOR(SIGN)
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of two texts' shingles together, from their fingerprints."""
+    return one(F.array_union(a, b), lambda both: one(F.filter(both, low), lambda some: F.when(F.size(some) > 0, F.array_sort(some)).when(F.size(both) > 0, F.array(least(both))).otherwise(both)))
+
+
 def one(value: Column, use) -> Column:
     """Evaluate a value once and use it in an expression."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -45,8 +60,13 @@ def resemblance(a: Column, b: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the first text's shingles found in the second; 1 for a wordless text."""
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+    """Estimated share of the first text's shingles found in the second; 1 for a wordless text.
+
+    NULL where the first text is too short to have a hash below the threshold,
+    unless the fingerprints are equal.
+    """
+    share = one(F.filter(part, low), lambda some: F.when(F.size(some) > 0, F.size(F.array_intersect(some, whole)) / F.size(some)))
+    return F.when(part == whole, 1.0).when(F.size(part) == 0, 1.0).otherwise(share)
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tickforge.llm import decontamination, filter_audit, fingerprints, licenses,
 from tickforge.llm.texts import read_columns
 from tickforge.session import store_root
 
+KEY_SETTING = "spark.tickforge.pseudonymKey"
 # Rows whose labels are kept back from fitting.
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
@@ -25,8 +27,10 @@ def tokenizer_path() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on; set spark.tickforge.pseudonymKey to one of your own."""
-    return spark.conf.get("spark.tickforge.pseudonymKey", "unset")
+    """The secret that pseudonyms depend on: spark.tickforge.pseudonymKey, or else a random one for this session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

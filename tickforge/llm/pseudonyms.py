@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-EMAIL = r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
+# A name starts after the last match or where no such character stands before it, so a long run is read once.
+NAME = r"[\p{L}0-9._%+-]"
+EMAIL = rf"(?:(?<!{NAME})|\G){NAME}++" + r"@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 SECRET = "(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 DATE = "(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"

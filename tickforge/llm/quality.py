@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.texts import beside, blocks, keyed, table
+from tickforge.llm.texts import beside, blocks, free_name, keyed, table
 
 STRIDE = 8
 BYTE_DIMS = 6
@@ -154,4 +154,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trainable: str = "true",
 def of_good_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """The documents that score at least 0.5, with all their columns."""
     net = fit(*labelled_sample(keyed(docs), labels, per_class))
-    return beside(docs, scorer(net), SCORES, "quality").where("quality.score >= 0.5").drop("quality")
+    rated = free_name(docs, "rated")
+    return beside(docs, scorer(net), SCORES, rated).where(f"{rated}.score >= 0.5").drop(rated)

@@ -281,8 +281,10 @@ def without_repeats(docs: DataFrame, units: Units, compare: Compare) -> DataFram
     """
     docs = keyed(docs).where("doc_id is not null").withColumn("text", F.coalesce("text", F.lit("")))
     copies = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1 if copies > 1 else F.lit(0)
-    docs = docs.withColumn("key", F.col("doc_id") * copies + copy)
+    if copies > 1:  # number the rows in the same order, and keep the numbers fixed
+        docs = named = cut_lineage(docs.orderBy("doc_id", "text").withColumn("key", F.monotonically_increasing_id()))
+    else:
+        docs = docs.withColumn("key", F.col("doc_id"))
 
     # The three joins below read one shuffle of the texts, so all start from the same two columns.
     docs = docs.select("key", "text")
@@ -305,5 +307,5 @@ def without_repeats(docs: DataFrame, units: Units, compare: Compare) -> DataFram
     first = distinct.where("not varied").select("key", "start", "n").union(compared).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("first"))
 
     whole = docs.join(marked.join(first, "key", "left"), "key", "left")
-    doc_id = F.floor(F.col("key") / copies).cast("long") if copies > 1 else F.col("key")
-    return whole.select(doc_id.alias("doc_id"), "text", "marks", "first").mapInArrow(cut_out(units), "doc_id long, n_units long, starts array<long>, ends array<long>, kept binary")
+    cut = whole.select(F.col("key").alias("doc_id"), "text", "marks", "first").mapInArrow(cut_out(units), "doc_id long, n_units long, starts array<long>, ends array<long>, kept binary")
+    return cut.withColumnRenamed("doc_id", "key").join(named.select("key", "doc_id"), "key").select(cut.columns) if copies > 1 else cut

@@ -56,10 +56,15 @@ def test_records_come_back_in_order_and_shuffled(spark, tmp_path):
 
     shuffled = read_index(spark, folder).where("doc_id != 4").orderBy("length", "doc_id")
     assert sorted(tuple(r) for r in read_records(spark, folder, shuffled).collect()) == sorted(tuple(r) for r in found if r.doc_id not in (None, 4))
-    assert sum(p.stat().st_size for p in Path(folder).glob("*.tfrecord")) == sum(4 * len(w) + 16 for w in wanted)
+    assert sum(p.stat().st_size for p in Path(folder).glob("*.tfrecord")) == sum(2 * len(w) + 16 for w in wanted)
     assert not list(Path(folder).glob("_part*"))
 
 
+def test_ids_beyond_two_bytes_take_four(spark, tmp_path):
+    folder = write_records(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), str(tmp_path), PATH, end_id=70_000)
+    assert np.frombuffer(read_records(spark, folder).first().ids, "<u4")[-1] == 70_000
+
+
 def test_no_documents_give_no_records(spark, tmp_path):
     folder = write_records(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path), PATH)
     assert read_records(spark, folder).count() == 0

@@ -4,7 +4,7 @@ A record is framed as in TFRecord files, so their readers can open the files:
 
 - length of the data: 8 bytes
 - masked CRC-32C of these 8 bytes: 4 bytes
-- data: the token ids of one document, 4 bytes each
+- data: the token ids of one document, 2 bytes each if the vocabulary allows, else 4
 - masked CRC-32C of the data: 4 bytes
 
 All numbers are unsigned and little-endian. A separate index, a Parquet table
@@ -25,6 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickforge.llm.packing import encode
 from tickforge.llm.texts import keyed, table
@@ -101,6 +102,11 @@ def unframed(record: bytes) -> bytes:
     return data
 
 
+def wide(data: bytes, tokens: int) -> bytes:
+    """The ids of a record as 4 bytes each."""
+    return np.frombuffer(data, f"<u{len(data) // tokens}").astype("<u4").tobytes()
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> str:
     """Encode whole texts, each ended by ``end_id``, and write them in ascending ``doc_id`` order.
 
@@ -118,6 +124,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = EN
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(spark.sparkContext.defaultParallelism, size // FILE_BYTES)
     end = np.array([end_id], "<u4").tobytes()
+    stored = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -132,7 +139,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = EN
                     batch = whole.slice(first, SLICE)
                     rows = []
                     for doc, ids in zip(batch.column("doc_id").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()], tokenizer)):
-                        record = framed(ids + end)
+                        record = framed(np.frombuffer(ids + end, "<u4").astype(stored).tobytes())
                         out.write(record)
                         tokens = len(ids) // 4 + 1
                         rows.append((path, number, offset, len(record), doc, start, tokens))
@@ -168,14 +175,15 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame | None = Non
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, _ = FileSystem.from_uri(folder)
         for batch in batches:
-            rows = list(zip(*[batch.column(c).to_pylist() for c in ("file", "offset", "length")]))
+            rows = list(zip(*[batch.column(c).to_pylist() for c in ("file", "offset", "length", "n_tokens")]))
             done = 0
             for path, of_file in groupby(rows, key=lambda row: row[0]):
                 with fs.open_input_file(path) as source:
-                    for spans in neighbours([(offset, length) for _, offset, length in of_file]):
+                    for spans in neighbours([(offset, length) for _, offset, length, _ in of_file]):
                         first = spans[0][0]
                         data = source.read_at(spans[-1][0] + spans[-1][1] - first, first)
-                        ids = [unframed(data[at - first : at - first + length]) for at, length in spans]
+                        sizes = [tokens for *_, tokens in rows[done : done + len(spans)]]
+                        ids = [wide(unframed(data[at - first : at - first + length]), tokens) for (at, length), tokens in zip(spans, sizes)]
                         part = batch.slice(done, len(spans))
                         yield table({**{c: part.column(c) for c in ("doc_id", "start", "n_tokens")}, "ids": pa.array(ids, pa.binary())})
                         done += len(spans)

@@ -24,7 +24,9 @@ from tickforge.llm.texts import LOWER, ROW, blocks, cut_lineage, free_name, keye
 SHINGLE_WORDS = 5
 PERCENT = 75
 # Shingles known to be common; they come last in the global order. Any order gives the same links.
-COMMON = 50_000
+COMMON = 500_000
+# What is kept of a key; lists that then have the same one are compared together.
+KEY_BITS = (1 << 48) - 1
 # Largest set size that may be handled by subsets of two.
 MOST_SUBSETS = 64
 
@@ -211,7 +213,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     held = sets.where("n_shingles > 0")
     same = held.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
     equal = held.select("doc_id", "set_a", "set_b", "n_shingles").join(same, ["set_a", "set_b", "n_shingles"]).where("doc_id != rep")
-    entries = without_ids(held, equal).select("doc_id", F.explode(join_keys(boundary, percent)).alias("key"))
+    entries = without_ids(held, equal).select("doc_id", F.explode(join_keys(boundary, percent)).alias("key")).withColumn("key", F.col("key").bitwiseAND(KEY_BITS))
     # Entries are compared only where a key has several sets.
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     listed = cut_lineage(entries.join(shared, "key").distinct())

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["trades", "bars", "requests", "holidays", "lineitem"]
+TABLES = ["trades", "bars", "requests", "holidays", "lineitem", "documents", "labels"]
 
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:

@@ -265,3 +265,19 @@ def test_main_text_leaves_out_template_and_notices(spark):
     rows = [(i, f"http://site.example/{i}", page.format(i)) for i in range(4)] + [(8, None, None), (9, "http://other.example", "<article><h1>A</h1><form>b</form>c</article>d")]
     found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Té {i}\nBody {i} xy z on" for i in range(4)} | {8: "", 9: "A\nc"}
+
+
+def test_site_text_inside_the_article_is_left_out(spark):
+    """Made-up pages: all share a line in main, most a box of its own tag, and some are versions of one article."""
+    page = "<html><body><main><h1>Title {0}</h1><p>Body {0}</p>{1}<p class=shop>Buy our mug today</p></main></body></html>"
+    box = "<section class=offer>Half price this week</section>"
+    rows = [(i, f"http://site.example/{i}", page.format(i, box if i % 4 else "")) for i in range(8)]
+    rows += [(10 + i, f"http://few.example/{i}", page.format("same", "")) for i in range(5)]
+    rows += [(20 + i, f"http://news.example/{i}", f"<article><p>First part<p>Second part<p>Seen {i} times</article>" if i < 3 else f"<article><p>Other {i}</article>") for i in range(5)]
+    found = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == (
+        {i: f"Title {i}\nBody {i}" for i in range(8)}
+        | {10 + i: "Title same\nBody same\nBuy our mug today" for i in range(5)}
+        | {20 + i: f"First part\nSecond part\nSeen {i} times" for i in range(3)}
+        | {23: "Other 3", 24: "Other 4"}
+    )

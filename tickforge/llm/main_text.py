@@ -1,11 +1,12 @@
 """Extract the main text of web pages by deducing each site's page template.
 
 Tokens of a page are its tags, with the elements around them, and its text
-blocks outside the article. Tokens that occur equally often on every page of a
-host share an occurrence vector and form an equivalence class. Classes whose
-tokens come on every page once, and repeated classes nested within them, are the
-host's template. What the template doesn't explain fills its slots; the slots of
-menus, notices, forms and the like are left out, and the rest is the main text.
+blocks. Tokens that occur equally often on every page of a host share an
+occurrence vector and form an equivalence class. Classes whose tokens come on
+every page, and repeated classes nested within them, are the host's template,
+inside the article as well as around it. What the template doesn't explain fills
+its slots; the slots of menus, notices, forms and the like are left out, and the
+rest is the main text.
 
 Vectors are compared by keyed sums over a host's pages, so they are computed by
 plain aggregation, however many pages a host has.
@@ -106,6 +107,17 @@ def parts(page: str) -> tuple[list[Block], Counter[str]]:
     return blocks, tags
 
 
+def block_token(block: Block) -> str:
+    """Equal text inside and outside the article plays different parts in a page."""
+    return f"{'article' if block.article else 'page'} text {block.text}"
+
+
+def body(blocks: list[Block]) -> list[Block]:
+    """The blocks that may hold main text: those of the article, or all where a page has none."""
+    inside = any(b.article for b in blocks)
+    return [b for b in blocks if not b.aside and b.article >= inside]
+
+
 def token(text: str) -> int:
     """A 64-bit id of a token."""
     raw = text.encode("utf-8", "surrogatepass")
@@ -113,36 +125,47 @@ def token(text: str) -> int:
 
 
 def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every token of every page with its number of occurrences; text blocks only outside the article."""
+    """Every tag and text block of every page with its number of occurrences.
+
+    A page is known by its body, so copies of one article are one page.
+    """
     for whole in batches:
         for first in range(0, whole.num_rows, 500):
             batch = whole.slice(first, 500)
-            hosts, pages, tokens, counts = [], [], [], []
+            hosts, pages, kinds, tokens, counts = [], [], [], [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 blocks, tags = parts(page or "")
-                tags.update(f"text {b.text}" for b in blocks if not b.article)
-                hosts += [host] * len(tags)
-                pages += [token(page or "")] * len(tags)
-                tokens += map(token, tags)
-                counts += tags.values()
-            yield table({"host": hosts, "page": pages, "token": tokens, "n": counts}, {"host": pa.string(), "page": pa.int64(), "token": pa.int64(), "n": pa.int64()})
+                texts = Counter(map(block_token, blocks))
+                hosts += [host] * (len(tags) + len(texts))
+                pages += [token("\n".join(b.text for b in body(blocks)))] * (len(tags) + len(texts))
+                kinds += ["tag"] * len(tags) + [t.split(" ", 1)[0] for t in texts]
+                tokens += map(token, [*tags, *texts])
+                counts += [*tags.values(), *texts.values()]
+            types = {"host": pa.string(), "page": pa.int64(), "kind": pa.string(), "token": pa.int64(), "n": pa.int64()}
+            yield table(dict(zip(types, (hosts, pages, kinds, tokens, counts))), types)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """The template of every host: ``host`` and ``tokens``, the members of its valid classes.
+    """The template of every host: ``host`` and ``tokens``, the texts of its valid classes.
 
     A class is valid if its tokens come on every page of the host (the frame), or
-    if several tokens share one vector on at least LEAST_PAGES pages (a nested,
-    repeated part such as a list entry).
+    if several tokens share one vector on at least LEAST_PAGES pages and half of
+    all (a nested, repeated part such as a list entry). Inside the article, where
+    versions of one article also share their texts, such a part must have a tag of
+    its own.
     """
-    tokens = pages.select("host", "html").mapInArrow(list_tokens, "host string, page long, token long, n long").distinct()
+    tokens = pages.select("host", "html").mapInArrow(list_tokens, "host string, page long, kind string, token long, n long")
+    tokens = tokens.groupBy("host", "page", "kind", "token").agg(F.max("n").alias("n"))
     # Two tokens have the same sums over pages only if they occur equally often on each.
     weight = F.pmod(F.xxhash64("page"), F.lit(1 << 40)).cast("decimal(18,0)")
-    vectors = tokens.groupBy("host", "token").agg(F.sum(weight * F.col("n")).alias("vector"), F.count("*").alias("pages"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tokens"))
+    vectors = tokens.groupBy("host", "kind", "token").agg(F.sum(weight * F.col("n")).alias("vector"), F.count("*").alias("pages"))
     # A host's classes are reduced to those on most pages at once: its frame is on all of them.
     frame = vectors.groupBy("host").agg(F.max("pages").alias("all_pages"))
-    valid = classes.join(frame, "host").where((F.col("pages") >= LEAST_PAGES) & ((F.col("pages") == F.col("all_pages")) | ((F.size("tokens") > 1) & (2 * F.col("pages") >= F.col("all_pages")))))
+    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.collect_set(F.struct("kind", "token")).alias("members"))
+    nested = (2 * F.col("pages") >= F.col("all_pages")) & (F.size("members") > 1)
+    tagged = F.exists("members", lambda m: m["kind"] == "tag")
+    explained = lambda m: (m["kind"] != "tag") & ((F.col("pages") == F.col("all_pages")) | (nested & (tagged | (m["kind"] == "page"))))
+    valid = classes.join(frame, "host").select("host", F.transform(F.filter("members", explained), lambda m: m["token"]).alias("tokens")).where(F.size("tokens") > 0)
     return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
 
 
@@ -152,12 +175,8 @@ def fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for i in range(batch.num_rows):
             blocks, _ = parts(batch.column("html")[i].as_py() or "")
-            if any(b.article for b in blocks):
-                kept = [b.text for b in blocks if b.article and not b.aside]
-            else:
-                known = set(batch.column("tokens")[i].as_py() or ())
-                kept = [b.text for b in blocks if not b.aside and token(f"text {b.text}") not in known]
-            texts.append("\n".join(kept))
+            known = set(batch.column("tokens")[i].as_py() or ())
+            texts.append("\n".join(b.text for b in body(blocks) if token(block_token(b)) not in known))
         yield table({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": texts}, {"text": pa.string()})
 
 
@@ -169,6 +188,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     character references are decoded. A null or empty page, or one without main
     text, has an empty text. Pages without a host share one template. Repeated
     pages count once for a template and are returned as often as they occur.
+    A line that every page of a host repeats in its article is site text, also if
+    it is a heading; a host needs LEAST_PAGES different pages to show that.
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))

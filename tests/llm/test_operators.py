@@ -281,3 +281,29 @@ def test_site_text_inside_the_article_is_left_out(spark):
         | {20 + i: f"First part\nSecond part\nSeen {i} times" for i in range(3)}
         | {23: "Other 3", 24: "Other 4"}
     )
+
+
+def test_license_scan_equals_a_plain_search_for_contained_shingles(spark):
+    """Made-up notices stand in made-up texts, with more and more of their words changed."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    notices = {f"notice {n}": " ".join(rng.choices(words, k=n)) for n in (5, 7, 12, 40)}
+    texts = []
+    for notice in notices.values():
+        for changes in range(10):
+            copy = notice.split()
+            for at in rng.sample(range(len(copy)), min(changes // 2, len(copy))):
+                copy[at] = "other"
+            texts.append(" ".join([*rng.choices(words, k=rng.randint(0, 60)), *copy, *rng.choices(words, k=rng.randint(0, 60))]))
+    shingles = lambda text: [tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)]
+    contained = lambda notice, text: 4 * len(set(shingles(notice)) & set(shingles(text))) >= 3 * len(set(shingles(notice)))
+    expected = {(i, name) for i, text in enumerate(texts) for name, notice in notices.items() if contained(notice, text)}
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices)
+    assert {(r.doc_id, r.license) for r in found.collect()} == expected
+
+
+def test_license_statements_are_retrieved_by_their_wordings():
+    wordings = licenses.Retrieval(licenses.WORDINGS, licenses.STATEMENT_WORDS, licenses.CONTAINMENT, licenses.COLLISION)
+    text = np.frombuffer(b"Some words. Released under the MIT License. More words", np.uint8)
+    hashes, _, firsts = licenses.text_words(text, np.array([0, len(text)]))
+    assert ("under the MIT License", 3, 6) in {(name, a, b) for _, name, a, b, _, _ in wordings.places(hashes, firsts)}

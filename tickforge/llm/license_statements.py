@@ -1,9 +1,9 @@
 """Short statements that name a license, such as "released under the MIT License".
 
-One word of such a statement decides the license or its version, so it is read
-word by word, not compared by likeness: an opening, the license's name in any
-of its usual forms, and the version. Names follow the SPDX list; a version is
-named only if the text states it.
+Statements are retrieved by their usual wordings (``WORDINGS``). One word decides
+the license or its version, so what is retrieved is then read word by word: an
+opening, the license's name in any of its usual forms, and the version. Names
+follow the SPDX list; a version is named only if the text states it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,25 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+# Words before a license's name, and the names as texts write them, without versions.
+OPENINGS = ["under", "under the", "under a", "under an", "of", "of the", "terms", "conditions", "either", "license", "licence", "license identifier", "licence identifier"]
+WRITTEN_NAMES = [
+    "AGPL", "AGPLv3", "Affero General Public License", "GNU AGPL", "GNU AGPLv3", "GNU Affero General Public License",
+    "Apache", "Apache License", "Apache Software License", "Artistic License",
+    "BSD", "BSD License", "BSD 2 Clause", "BSD 3 Clause", "BSD three clause", "BSD two clause", "BSD style license", "2 Clause BSD", "3 Clause BSD", "two clause BSD", "three clause BSD",
+    "FreeBSD license", "Modified BSD", "New BSD", "Revised BSD", "Simplified BSD",
+    "BSL", "Boost Software License", "CC BY", "CC Attribution", "CC0", "CC Zero", "CDDL", "Common Development and Distribution License",
+    "Creative Commons Attribution", "Creative Commons BY", "Creative Commons CC0", "Creative Commons Zero",
+    "EPL", "Eclipse Public License", "EUPL", "European Union Public License", "Expat", "Expat License",
+    "Free Documentation License", "GFDL", "GNU Free Documentation License", "GNU FDL",
+    "General Public License", "GNU General Public License", "GNU GPL", "GNU GPLv2", "GNU GPLv3", "GPL", "GPLv2", "GPLv3",
+    "GNU LGPL", "GNU LGPLv2", "GNU LGPLv3", "GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv2", "LGPLv3", "Lesser General Public License", "Library General Public License",
+    "ISC", "ISC License", "MIT", "MIT License", "MPL", "MPLv2", "Mozilla Public License",
+    "ODbL", "Open Database License", "Open Data Commons Open Database License", "OFL", "Open Font License", "SIL OFL", "SIL Open Font License",
+    "Unlicense", "zlib", "zlib License",
+]
+WORDINGS = {f"{opening} {name}": f"{opening} {name}" for opening in OPENINGS for name in WRITTEN_NAMES}
+
 # In the patterns a blank stands for whatever separates two words.
 LICENSE = "licen[sc]e"
 FAMILIES = {
@@ -78,10 +97,10 @@ def named(text: bytes, at: int) -> tuple[str, re.Match[bytes]] | None:
     return next(((family, found) for family, name in NAMES if (found := name.match(text, at))), None)
 
 
-def statements(text: bytes) -> Iterator[tuple[str, int, int]]:
-    """Name, first and last byte (exclusive) of every license stated in a text in lower case.
+def statements(text: bytes) -> Iterator[tuple[str, int, int, int]]:
+    """Name, first and last byte (exclusive) of every license stated in a text in lower case, and the statement's first byte.
 
-    A further license joined by "or" or "and" has a range of its own.
+    A further license joined by "or" or "and" has a range of its own in the same statement.
     """
     done = 0
     for opening in OPENING.finditer(text):
@@ -92,10 +111,11 @@ def statements(text: bytes) -> Iterator[tuple[str, int, int]]:
         verb = VERB.search(text[back : opening.start()])
         if not (verb or text.startswith(b"licen", opening.start()) or SURE.search(hit[1][0])):
             continue
-        start, by = back + verb.start() if verb else opening.start(), opening
+        whole = start = back + verb.start() if verb else opening.start()
+        by = opening
         while hit:
             done = hit[1].end()
-            yield license_name(*hit, by), start, done
+            yield license_name(*hit, by), start, done, whole
             joined = JOINED.match(text, done)
             hit, by = named(text, joined.end()) if joined else None, None
             start = joined.end() if joined else done

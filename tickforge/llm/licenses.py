@@ -4,10 +4,14 @@ Each text is cut into overlapping windows of words, sized after the templates.
 A window's MinHash values are compared with the templates' (bands of one
 value); the number of bands follows from the wanted probability that a window
 holding a notice meets its template. Every candidate is then verified by exact
-containment of the template's five-word shingles. Templates of fewer than five
-words are found by their whole word sequence, and short statements that name a
-license are read word by word (``license_statements``). Where notices overlap,
-as those of several versions do, the one with the most words in the text counts.
+containment of the template's five-word shingles. Templates of fewer words than
+a shingle are found by their whole word sequence.
+
+Short statements such as "under the MIT License" are retrieved in the same way by
+their usual wordings, with three-word shingles; as one word decides the license or
+its version, what is retrieved is then read word by word (``license_statements``).
+Where notices overlap, as those of several versions do, the one with the most
+words in the text counts.
 """
 
 from __future__ import annotations
@@ -21,10 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickforge.llm.license_statements import statements
+from tickforge.llm.license_statements import WORDINGS, statements
 from tickforge.llm.texts import ALNUM, LOWER, blocks, keyed, randoms, shingle_hashes, table, word_hashes, word_spans
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS, STATEMENT_WORDS = 5, 3
 CONTAINMENT = 0.75
 COLLISION = 0.999
 
@@ -76,9 +80,9 @@ def notice_words(text: str) -> np.ndarray:
     return text_words(data, np.array([0, len(data)]))[0]
 
 
-def short_templates(notices: dict[str, str]) -> dict[str, np.ndarray]:
+def short_templates(notices: dict[str, str], width: int = SHINGLE_WORDS) -> dict[str, np.ndarray]:
     """Word hashes of the notices that are shorter than a shingle."""
-    return {name: words for name, text in notices.items() if 0 < len(words := notice_words(text)) < SHINGLE_WORDS}
+    return {name: words for name, text in notices.items() if 0 < len(words := notice_words(text)) < width}
 
 
 def sequences(hashes: np.ndarray, firsts: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -93,23 +97,35 @@ def sequences(hashes: np.ndarray, firsts: np.ndarray, words: np.ndarray) -> Iter
             yield i, int(at)
 
 
-def templates(notices: dict[str, str]) -> dict[int, list[Template]]:
+def templates(notices: dict[str, str], width: int = SHINGLE_WORDS) -> dict[int, list[Template]]:
     """Templates grouped by window step, their number of shingles rounded up to a power of two."""
     made: dict[int, list[Template]] = {}
     for name, text in notices.items():
         words = notice_words(text)
-        if len(words) >= SHINGLE_WORDS:
-            shingles, _ = shingle_hashes(words, np.array([0, len(words)]), SHINGLE_WORDS)
+        if len(words) >= width:
+            shingles, _ = shingle_hashes(words, np.array([0, len(words)]), width)
             made.setdefault(1 << (len(shingles) - 1).bit_length(), []).append(Template(name, np.unique(shingles)))
     return made
 
 
 def bands(step: int, group: list[Template], containment: float, collision: float) -> int:
     """Bands so that a window of 2 * step shingles with enough of a template meets it with the wanted probability."""
-    alike = min(containment * len(t.shingles) / (2 * step + (1 - containment) * len(t.shingles)) for t in group)
+    needed = [(math.ceil(containment * len(t.shingles)), len(t.shingles)) for t in group]
+    alike = min(some / (2 * step + size - some) for some, size in needed)
     return math.ceil(math.log(1 - collision) / math.log(1 - alike))
 
 
+def band_values(group: list[Template], n_bands: int) -> list[tuple[np.uint64, np.ndarray, np.ndarray]]:
+    """Factor, MinHash value of every template, and a table of the values' last 16 bits, for each band."""
+    made = []
+    for factor in randoms(n_bands, 23) | np.uint64(1):
+        values = np.array([(t.shingles * factor).min() for t in group])
+        ends = np.zeros(1 << 16, bool)
+        ends[values.astype(np.uint16)] = True
+        made.append((factor, values, ends))
+    return made
+
+
 def best(found: list[tuple[int, int, float, float, str]]) -> list[tuple[int, int, float, float, str]]:
     """Of the notices of a text (start, end, words found, containment, name) that overlap, the one with the most words."""
     kept: list[tuple[int, int, float, float, str]] = []
@@ -120,33 +136,54 @@ def best(found: list[tuple[int, int, float, float, str]]) -> list[tuple[int, int
     return kept
 
 
-def scanner(notices: dict[str, str], stated: bool, containment: float, collision: float):
-    groups, short = templates(notices), short_templates(notices)
+class Retrieval:
+    """Finds the places of notices in a block of texts, by shingles of ``width`` words."""
+
+    def __init__(self, notices: dict[str, str], width: int, containment: float, collision: float):
+        self.width, self.containment = width, containment
+        self.short = short_templates(notices, width)
+        self.groups = [(step, group, band_values(group, bands(step, group, containment, collision))) for step, group in templates(notices, width).items()]
+
+    def places(self, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, str, int, int, float, float]]:
+        """Text number, notice, first and last word, containment and number of words found."""
+        for name, phrase in self.short.items():
+            for i, at in sequences(hashes, firsts, phrase):
+                yield i, name, at, at + len(phrase) - 1, 1.0, len(phrase)
+        shingles, cuts = shingle_hashes(hashes, firsts, self.width)
+        for step, group, values in self.groups:
+            for i, t, a, b, share in matches(shingles, cuts, step, group, values, self.containment):
+                # Shingle numbers to word numbers.
+                word = firsts[i] - cuts[i]
+                yield i, t.name, a + word, min(b + word + self.width - 1, firsts[i + 1] - 1), share, share * len(t.shingles) + self.width - 1
+
+
+def stated(text: np.ndarray, spans: np.ndarray, places: list[tuple[int, int]]) -> Iterator[tuple[int, int, float, float, str]]:
+    """The licenses that a text's statements name, of those that overlap a retrieved place (first and last byte)."""
+    starts, ends = map(np.array, zip(*sorted(places)))
+    for name, start, end, whole in statements(LOWER[text].tobytes()):
+        if np.any((starts < end) & (ends > whole)):
+            a, b = np.searchsorted(spans, (start, end))
+            yield start, end, int(b - a), 1.0, name
+
+
+def scanner(notices: dict[str, str], with_statements: bool, containment: float, collision: float):
+    whole = Retrieval(notices, SHINGLE_WORDS, containment, collision)
+    wordings = Retrieval(WORDINGS if with_statements else {}, STATEMENT_WORDS, containment, collision)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
             for first, data, offsets in blocks(batch.column("text")):
-                hashes, words, firsts = text_words(data, offsets)
-                shingles, cuts = shingle_hashes(hashes, firsts, SHINGLE_WORDS)
+                hashes, (starts, ends), firsts = text_words(data, offsets)
                 found: dict[int, list[tuple[int, int, float, float, str]]] = {}
-
-                def add(i: int, name: str, a: int, b: int, share: float, size: float) -> None:
-                    found.setdefault(i, []).append((int(words[0][a] - offsets[i]), int(words[1][b] - offsets[i]), size, share, name))
-
-                for name, phrase in short.items():
-                    for i, at in sequences(hashes, firsts, phrase):
-                        add(i, name, at, at + len(phrase) - 1, 1.0, len(phrase))
-                for step, group in groups.items():
-                    for i, t, a, b, share in matches(shingles, cuts, step, group, bands(step, group, containment, collision), containment):
-                        # Shingle numbers to word numbers.
-                        word = firsts[i] - cuts[i]
-                        add(i, t.name, a + word, min(b + word + SHINGLE_WORDS - 1, firsts[i + 1] - 1), share, share * len(t.shingles) + SHINGLE_WORDS - 1)
-                lower = LOWER[data].tobytes() if stated else b""
-                for i in range(len(offsets) - 1 if stated else 0):
-                    for name, start, end in statements(lower[offsets[i] : offsets[i + 1]]):
-                        a, b = np.searchsorted(words[0], (start + offsets[i], end + offsets[i]))
-                        found.setdefault(i, []).append((start, end, int(b - a), 1.0, name))
+                for i, name, a, b, share, size in whole.places(hashes, firsts):
+                    found.setdefault(i, []).append((int(starts[a] - offsets[i]), int(ends[b] - offsets[i]), size, share, name))
+                places: dict[int, list[tuple[int, int]]] = {}
+                for i, _, a, b, _, _ in wordings.places(hashes, firsts):
+                    places.setdefault(i, []).append((int(starts[a] - offsets[i]), int(ends[b] - offsets[i])))
+                for i, some in places.items():
+                    text = data[offsets[i] : offsets[i + 1]]
+                    found.setdefault(i, []).extend(stated(text, starts[firsts[i] : firsts[i + 1]] - offsets[i], some))
                 for i, several in found.items():
                     text = data[offsets[i] : offsets[i + 1]]
                     for start, end, _, share, name in best(several):
@@ -157,7 +194,7 @@ def scanner(notices: dict[str, str], stated: bool, containment: float, collision
     return scan
 
 
-def matches(shingles: np.ndarray, cuts: np.ndarray, step: int, group: list[Template], n_bands: int, containment: float) -> Iterator[tuple[int, Template, int, int, float]]:
+def matches(shingles: np.ndarray, cuts: np.ndarray, step: int, group: list[Template], values: list[tuple[np.uint64, np.ndarray, np.ndarray]], containment: float) -> Iterator[tuple[int, Template, int, int, float]]:
     """Text number, template, first and last shingle, and exact containment of each notice."""
     if not len(shingles):
         return
@@ -166,15 +203,17 @@ def matches(shingles: np.ndarray, cuts: np.ndarray, step: int, group: list[Templ
     owner = np.repeat(np.arange(len(steps)), steps)
     begins = cuts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps)) * step
     joined = np.concatenate((owner[1:] == owner[:-1], [False]))
-    met = np.zeros((len(group), len(owner)), bool)
-    for factor in randoms(n_bands, 23) | np.uint64(1):
+    met: list[list[np.ndarray]] = [[] for _ in group]
+    for factor, minima, ends in values:
         least = np.minimum.reduceat(shingles * factor, begins)
         least[:-1] = np.where(joined[:-1], np.minimum(least[:-1], least[1:]), least[:-1])
-        for k, t in enumerate(group):
-            met[k] |= least == (t.shingles * factor).min()
-    for k, t in enumerate(group):
+        near = np.flatnonzero(ends[least.astype(np.uint16)])
+        near = near[np.isin(least[near], minima)]
+        for k in np.flatnonzero(np.isin(minima, least[near])):
+            met[k].append(near[least[near] == minima[k]])
+    for t, windows in zip(group, met):
         last = (-1, -1)
-        for w in np.flatnonzero(met[k]):
+        for w in np.unique(np.concatenate(windows)) if windows else ():
             i = int(owner[w])
             # A step more than the window, as a notice may run over its end.
             found = np.flatnonzero(np.isin(shingles[begins[w] : min(begins[w] + 3 * step, cuts[i + 1])], t.shingles)) + begins[w]

@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickforge.llm import components, decontamination, fingerprints, licenses, main_text, ngram_join, packing, phrase_dedup, pseudonyms, quality, suffix_dedup
 
@@ -216,15 +217,14 @@ def test_quality_is_learned_and_held_out_texts_are_told_apart(spark):
     assert quality.quality_scores(table, labels, "false").where("score = 0.5").count() == 302
 
 
-def test_fingerprints_of_halves_and_neighbours(docs, no_docs):
-    texts, rows = [t or "" for _, t in corpus()], {r.doc_id: r for r in fingerprints.edit_check(docs).collect()}
-    for i, text in enumerate(texts):
-        after, half = texts[(i + 1) % len(texts)], len(text) // 2
-        assert rows[i].edited_sha256 == hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
-    first = [i for i, t in enumerate(texts) if t == texts[0]]
-    assert len({rows[i].fingerprint for i in first}) == 1 and rows[first[1]].near_next == 1.0
-    assert all(0 <= r.near_edited <= 1 for r in rows.values())
-    assert fingerprints.edit_check(no_docs).count() == 0
+def test_fingerprints_stand_beside_the_other_columns(docs, no_docs):
+    rows = fingerprints.fingerprinted(docs, fingerprint="text")
+    assert rows.columns == [*docs.columns, "fingerprint"]
+    found = {r.doc_id: r for r in rows.withColumn("same", fingerprints.resemblance(F.col("fingerprint"), F.col("fingerprint"))).collect()}
+    texts = dict(corpus())
+    assert all((found[i].fingerprint == []) == (not (t or "").split()) and found[i].same == 1 for i, t in texts.items())
+    assert len({tuple(found[i].fingerprint) for i, t in texts.items() if t == texts[0]}) == 1
+    assert fingerprints.fingerprinted(no_docs, fingerprint="text").count() == 0
 
 
 def test_license_notices_are_found_at_their_place(spark):

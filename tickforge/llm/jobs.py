@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import decontamination, filter_audit, fingerprints, licenses, main_text, ngram_join, packing, phrase_dedup, pseudonyms, quality, suffix_dedup, token_records
+from tickforge.llm import decontamination, filter_audit, licenses, main_text, ngram_join, packing, phrase_dedup, pseudonyms, quality, suffix_dedup, token_records
 from tickforge.llm.texts import read_columns
 from tickforge.session import store_root
 
@@ -73,11 +73,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, and how it changes with an edit of half the text."""
-    return fingerprints.edit_check(documents(spark, data_dir))
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     hits = decontamination.benchmark_hits(documents(spark, data_dir), read_columns(spark, data_dir, "benchmark", "item_id", "text"))

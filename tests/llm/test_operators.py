@@ -5,7 +5,6 @@ All texts, names, numbers and secrets are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re

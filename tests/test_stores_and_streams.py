@@ -105,6 +105,14 @@ def test_request_stream_resumes_and_answers_once(spark, small_dir):
     assert same_rows(final, forecasting.forecast_requests_window_mean(spark, small_dir))
 
 
+def test_waiting_trade_files_make_one_batch_of_daily_bars(spark, small_dir):
+    *_, root = arriving(small_dir, "trades")
+    final = streaming.trades_stream_daily_bars(spark, root)
+    expected = streaming.stream_trade_bars(valid_trades(read_trades(spark, small_dir)))
+    assert same_rows(final.drop("volume"), expected.select(final.columns).drop("volume"))
+    assert batches.next_batch(spark, f"{store_root(spark, root)}/stream/trade_bars/valid") == 1
+
+
 def test_batches_merge_and_old_months_are_not_read(spark):
     root = tempfile.mkdtemp(prefix="batches-", dir=spark.conf.get("spark.checkpoint.dir"))
     days = spark.range(1).select("id", F.lit("2024-01-05").cast("date").alias("month"))

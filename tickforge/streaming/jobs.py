@@ -10,6 +10,9 @@ large as the data allows and survives any executor or driver loss:
   restart from the checkpoint never duplicates rows.
 - Earlier batches are read only in the months or symbol buckets that the new
   batch touches, named as literals in the filter.
+- A batch takes all files that have arrived, up to ``BATCH_BYTES``. As each one
+  looks up earlier rows, a backlog of many small files costs no more than the
+  same rows in one file.
 
 The job functions start the stream with an ``availableNow`` trigger, wait for
 it to drain what has arrived, and return the resulting table.
@@ -46,6 +49,7 @@ QUARANTINED_TRADES = T.StructType(
 )
 CLOCK = T.StructType([T.StructField("received_at", T.TimestampNTZType())])
 BEFORE_ALL = dt.date(1000, 1, 1)
+BATCH_BYTES = 8 << 30
 SYMBOL_BUCKETS = 64
 BAR_VERSIONS = T.StructType(
     [
@@ -77,8 +81,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table as a file stream with its fixed schema; a folder of files arrives file by file.
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table as a file stream with its fixed schema; a batch takes whole files of up to ``batch_bytes``, at least one.
 
     A single-file table is watched through a one-file glob, since a file
     source watches folders.
@@ -86,7 +90,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = table_path(data_dir, name)
     if not is_directory(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

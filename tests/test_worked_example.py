@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +125,16 @@ def test_next_trading_days_skip_holidays(spark):
     assert got[(dt.date(2024, 4, 30), 2)] == dt.date(2024, 5, 3)
     none = {(r["last_date"], r["step"]): r["bar_date"] for r in next_trading_days(last, hol.filter(F.lit(False)), 1).collect()}
     assert none[(dt.date(2024, 4, 30), 1)] == dt.date(2024, 5, 1)
+
+
+def test_many_holidays_are_counted_once_per_row(spark):
+    """5,000 steps past 1,500 made-up holidays; comparing holidays with each other for every step takes minutes."""
+    first = np.datetime64("2020-01-01")
+    closed = np.arange(first, first + 4500, 3)
+    hol = spark.createDataFrame([("MYX", d) for d in closed.tolist()], "exchange string, holiday date")
+    last = spark.createDataFrame([("MYX", dt.date(2020, 6, 1))], "exchange string, last_date date")
+    start = time.monotonic()
+    got = {r["step"]: r["bar_date"] for r in next_trading_days(last, hol, 5000).where("bar_date is not null").collect()}
+    assert time.monotonic() - start < 60
+    days = np.busday_offset("2020-06-01", np.arange(5001), roll="backward", holidays=closed).tolist()
+    assert got == dict(enumerate(days[1:], 1))

@@ -126,6 +126,12 @@ def test_waiting_trade_files_make_one_batch(spark, small_dir):
     assert batches.next_batch(spark, f"{store_root(spark, root)}/stream/trades/valid") == 1
 
 
+def test_waiting_request_files_make_one_batch_of_answers(spark, small_dir):
+    *_, root = arriving(small_dir, "requests")
+    assert same_rows(streaming.requests_stream_forecasts(spark, root), forecasting.forecast_requests_window_mean(spark, small_dir))
+    assert batches.next_batch(spark, f"{store_root(spark, root)}/stream/requests/answers") == 1
+
+
 def test_batches_merge_and_old_months_are_not_read(spark):
     root = tempfile.mkdtemp(prefix="batches-", dir=spark.conf.get("spark.checkpoint.dir"))
     days = spark.range(1).select("id", F.lit("2024-01-05").cast("date").alias("month"))

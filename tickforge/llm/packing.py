@@ -39,10 +39,31 @@ BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class WordCodes(dict):
+    """Token ids of words as little-endian 32-bit numbers; a word is encoded when it is first asked for."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        # Final marks are split off and ASCII words lower-cased first, so fewer words are left to encode.
+        parts = stem(word)
+        if parts != (word,):
+            code = b"".join([self[part] for part in parts])
+        elif plain(word):
+            ids = [token.id for token in self.merge(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS))]
+            code = array("I", ids).tobytes()
+        else:
+            code = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = code
+        return code
+
+
 @lru_cache(1)
-def word_encoder(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and this process's cache of encoded words."""
-    return Tokenizer.from_file(path), {}
+def word_codes(path: str) -> WordCodes:
+    """This process's encoded words."""
+    return WordCodes(path)
 
 
 def encode(texts: list[str], path: str) -> Iterator[bytes]:
@@ -51,27 +72,11 @@ def encode(texts: list[str], path: str) -> Iterator[bytes]:
     The tokenizer drops white space and never joins letters across it, so the
     ids of a text are those of its words, and each word is encoded once.
     """
-    tokenizer, known = word_encoder(path)
+    known = word_codes(path)
     if len(known) > CACHED_WORDS:
         known.clear()
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    codes = [list(map(known.get, words)) for words in split]
-    gaps = [[i for i, code in enumerate(row) if code is None] if None in row else () for row in codes]
-    # Final marks are split off and ASCII words lower-cased first, so fewer words are left to encode.
-    stems = {word: stem(word) for words, places in zip(split, gaps) for word in map(words.__getitem__, places)}
-    bare = {part for parts in stems.values() for part in parts if part not in known}
-    whole = [part for part in bare if not plain(part)]
-    for part, code in zip(whole, tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-        known[part] = array("I", code.ids).tobytes()
-    merge = tokenizer.model.tokenize
-    for part in bare.difference(whole):
-        known[part] = array("I", [token.id for token in merge(part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
-    for word, parts in stems.items():
-        known[word] = b"".join([known[part] for part in parts])
-    for words, row, places in zip(split, codes, gaps):
-        for i in places:
-            row[i] = known[words[i]]
-        yield b"".join(row)
+    for text in texts:
+        yield b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def plain(word: str) -> bool:

@@ -102,7 +102,8 @@ def list_anchors(units: Units):
             for first, data, offsets in blocks(batch.column("text")):
                 codes, firsts, _ = units.codes(data, offsets)
                 owner, at, n, anchor = pieces(codes, firsts, units)
-                yield table({"anchor": (anchor >> np.uint64(16)).view(np.int64), "key": keys[first + owner], "start": (at - firsts[owner]).astype(np.int32), "n": n.astype(np.int16)})
+                # Start and number of windows share one column, which makes the shuffled rows smaller.
+                yield table({"anchor": (anchor >> np.uint64(16)).view(np.int64), "key": keys[first + owner], "span": (at - firsts[owner]) << 16 | n})
 
     return write
 
@@ -289,9 +290,10 @@ def without_repeats(docs: DataFrame, units: Units, compare: Compare) -> DataFram
     # The three joins below read one shuffle of the texts, so all start from the same two columns.
     docs = docs.select("key", "text")
 
-    anchors = docs.mapInArrow(list_anchors(units), "anchor long, key long, start int, n short")
+    anchors = docs.mapInArrow(list_anchors(units), "anchor long, key long, span long")
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > HEAVY).alias("heavy"))
-    marked = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "heavy")).alias("marks"))
+    start, n = F.shiftright("span", 16).cast("int").alias("start"), F.col("span").bitwiseAND(0xFFFF).cast("short").alias("n")
+    marked = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", start, n, "heavy")).alias("marks"))
     marked = cut_lineage(marked)
 
     hashed = docs.join(marked, "key").select("key", "text", "marks").mapInArrow(hash_pieces(units), "anchor long, whole long, key long, start int, n short")

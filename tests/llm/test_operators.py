@@ -121,6 +121,18 @@ def test_families_that_share_a_passage_keep_their_links(spark, monkeypatch):
     assert found == groups_by_all_pairs(texts)
 
 
+def test_bitmaps_tell_half_equal_sets_apart_and_pass_similar_ones():
+    values = np.random.default_rng(5).integers(0, 1 << 63, 4000).astype(np.uint64)
+    for size in (200, 400, 1500):
+        for shared in (size // 2, size * 9 // 10, size):
+            a, b = values[:size], values[size - shared : 2 * size - shared]
+            differing, most = 2 * (size - shared), 2 * size * 25 // 175
+            short = np.array(ngram_join.short_bitmaps([a, b]).to_pylist(), np.int64).view(np.uint64)
+            for least in (ngram_join.least_difference(ngram_join.bitmap(a), ngram_join.bitmap(b)), np.bitwise_count(short[0] ^ short[1]).sum()):
+                assert least <= differing
+                assert (least <= most) == (differing <= most)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

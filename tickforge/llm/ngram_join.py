@@ -31,7 +31,7 @@ KEY_BITS = (1 << 48) - 1
 MOST_SUBSETS = 64
 
 # Longs in the short bitmap that the entries of a list carry.
-MARKS = 16
+MARKS = 32
 # A list is dealt over tasks in parts of about this many members; each part meets the whole list.
 PART = 4096
 
@@ -60,26 +60,33 @@ def first_shingles(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether the number of shingles that fall on each of ``bits`` places, a power of two, is odd.
+
+    A shingle that only one of two sets has turns one place over. Those that both
+    have turn none, however full the places are.
+    """
+    return np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2 == 1
+
+
 def bitmap(shingles: np.ndarray) -> bytes:
-    """One bit per shingle in a row of two to four bits for each, a power of two."""
+    """Parities of a set on two to four places for each shingle."""
     size = 1 << max(5, (max(1, len(shingles)) - 1).bit_length() - 2)
-    marks = np.zeros(8 * size, bool)
-    marks[(shingles & np.uint64(8 * size - 1)).astype(np.int64)] = True
-    return np.packbits(marks).tobytes()
+    return np.packbits(parities(shingles, 8 * size)).tobytes()
 
 
 def short_bitmaps(sets: list[np.ndarray]) -> pa.Array:
     """A bitmap of the same length for every set, as longs."""
     marks = np.zeros((len(sets), 64 * MARKS), bool)
     for row, s in zip(marks, sets):
-        row[(s % np.uint64(64 * MARKS)).astype(np.int64)] = True
+        row[:] = parities(s, 64 * MARKS)
     return lists(np.packbits(marks, axis=1).reshape(-1).view(np.int64), np.arange(len(sets) + 1) * MARKS)
 
 
 def least_difference(a: bytes, b: bytes) -> int:
     """A number that the shingles of only one of two sets can't fall below, from their bitmaps."""
     rows = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    return int(np.bitwise_count(rows[0] ^ np.bitwise_or.reduce(rows[1].reshape(-1, len(rows[0])), axis=0)).sum())
+    return int(np.bitwise_count(rows[0] ^ np.bitwise_xor.reduce(rows[1].reshape(-1, len(rows[0])), axis=0)).sum())
 
 
 def set_writer(common: np.ndarray, ranks: np.ndarray, percent: int):
@@ -167,9 +174,9 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
 def across_groups(lists_: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) within a list, of different components, that may be similar enough by sizes and short bitmaps.
 
-    A shingle that only one of two sets has changes at most one bit, so sets
-    whose bitmaps differ in more bits than similar sets may differ in shingles
-    are passed over inside the join; no similar pair is.
+    A shingle that only one of two sets has changes one bit, so sets whose
+    bitmaps differ in more bits than similar sets may differ in shingles are
+    passed over inside the join; no similar pair is.
     """
     parts = lists_.groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     members = lists_.join(parts, "key").select("key", "parts", F.struct("doc_id", "n_shingles", "component", "marks").alias("m"))

@@ -121,6 +121,17 @@ def test_families_that_share_a_passage_keep_their_links(spark, monkeypatch):
     assert found == groups_by_all_pairs(texts)
 
 
+def test_entries_of_shared_lists_are_shuffled_once(spark):
+    """Lists 10 and 11 have the same members, so one of them stays; an entry that is there twice counts once."""
+    entries = spark.createDataFrame([(1, 10), (2, 10), (1, 11), (2, 11), (3, 12), (3, 12), (2, 13), (3, 13), (3, 13)], "doc_id long, key long")
+    sizes = spark.createDataFrame([(1, 7), (2, 8), (3, 9)], "doc_id long, n_shingles long")
+    found = ngram_join.shared_lists(entries, sizes)
+    rows = [(r["key"], r.head, r.head_size, r.doc_id, r.n_shingles) for r in found.collect()]
+    assert sorted(rows) == [(10, 1, 7, 1, 7), (10, 1, 7, 2, 8), (13, 2, 8, 2, 8), (13, 2, 8, 3, 9)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in plan) == 1
+
+
 def test_bitmaps_tell_half_equal_sets_apart_and_pass_similar_ones():
     values = np.random.default_rng(5).integers(0, 1 << 63, 4000).astype(np.uint64)
     for size in (200, 400, 1500):

@@ -32,7 +32,9 @@ MOST_SUBSETS = 64
 
 # Longs in the short bitmap that the entries of a list carry.
 MARKS = 32
-# A list is dealt over tasks in parts of about this many members; each part meets the whole list.
+# In the join each long is a column of its own, never null: otherwise the comparison becomes too long for the JVM to compile.
+MARK_COLUMNS = [f"mark_{i}" for i in range(MARKS)]
+# A list is dealt over tasks in parts of about this many members; every two parts meet in one place.
 PART = 4096
 
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, first array<long>, compared long, bits binary, marks array<long>"
@@ -161,7 +163,7 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
             parts = [s for _, s in shingle_sets(batch.column("text"))]
             yield table({"doc": batch.column("doc_id"), "shingles": lists(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64), np.cumsum([0, *map(len, parts)]))})
 
-    bits = sets.select("doc_id", "n_shingles", "bits")
+    bits = only_ids(sets.select("doc_id", "n_shingles", "bits"), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     pairs = pairs.join(bits.toDF("a", "size_a", "bits_a"), "a").join(bits.toDF("b", "size_b", "bits_b"), "b")
     pairs = cut_lineage(pairs.mapInArrow(possible(percent), "a long, b long").distinct())
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
@@ -171,24 +173,43 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def across_groups(lists_: DataFrame, percent: int) -> DataFrame:
+def shared_lists(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Lists of several documents (key, doc_id), each with its smallest id as ``head``, and the set sizes of both.
+
+    The entries are by far the most rows of the join, so they are shuffled once:
+    counting a list and reading its members use the same shuffle. For that both
+    must ask for the same rows, so nulls are dropped before it.
+    """
+    entries = entries.where("key is not null and doc_id is not null").repartition("key")
+    # Shingles of one passage have lists with the same members; one list of them is enough.
+    # Sums tell lists apart even if an entry is there twice.
+    code = F.xxhash64("doc_id")
+    halves = [F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftright(code, 32)).alias("high")]
+    found = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), *halves).where("head < last")
+    chosen = found.groupBy("head", "n", "low", "high").agg(F.min("key").alias("key")).select("key", "head")
+    return entries.join(chosen, "key").distinct().join(sizes, "doc_id").join(sizes.toDF("head", "head_size"), "head")
+
+
+def across_groups(lists_: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) within a list, of different components, that may be similar enough by sizes and short bitmaps.
 
     A shingle that only one of two sets has changes one bit, so sets whose
     bitmaps differ in more bits than similar sets may differ in shingles are
-    passed over inside the join; no similar pair is.
+    passed over inside the join; no similar pair is. Both sides of the join are
+    the same table, which is shuffled once.
     """
-    parts = lists_.groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    members = lists_.join(parts, "key").select("key", "parts", F.struct("doc_id", "n_shingles", "component", "marks").alias("m"))
-    x = members.select("key", F.expr("pmod(hash(m.doc_id), parts)").alias("part"), F.col("m").alias("x"))
-    y = members.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("m").alias("y"))
-    differing = " + ".join(f"bit_count(x.marks[{i}] ^ y.marks[{i}])" for i in range(MARKS))
-    size_x, size_y = "x.n_shingles", "y.n_shingles"
-    met = x.join(y, ["key", "part"]).where(
-        f"x.component < y.component and {size_x} * 100 >= {percent} * {size_y} and {size_y} * 100 >= {percent} * {size_x}"
-        f" and ({differing}) * {100 + percent} <= ({size_x} + {size_y}) * {100 - percent}"
+    mixed = lists_.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / PART).cast("int").alias("parts")).where("lo != hi")
+    members = lists_.join(mixed.select("key", "parts"), "key").withColumn("part", F.expr("pmod(hash(doc_id), parts)"))
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(marks, ["doc_id", "n_shingles"])
+    dealt = dealt.select("key", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "doc_id", "n_shingles", "component", *MARK_COLUMNS)
+    x, y = (dealt.select("key", "p", "q", *[F.col(c).alias(f"{c}_{side}") for c in dealt.columns[3:]]) for side in "xy")
+    differing = " + ".join(f"bit_count({m}_x ^ {m}_y)" for m in MARK_COLUMNS)
+    met = x.join(y, ["key", "p", "q"]).where(
+        f"component_x < component_y and (p = q or part_x != part_y)"
+        f" and n_shingles_x * 100 >= {percent} * n_shingles_y and n_shingles_y * 100 >= {percent} * n_shingles_x"
+        f" and ({differing}) * {100 + percent} <= (n_shingles_x + n_shingles_y) * {100 - percent}"
     )
-    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    return met.select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -221,28 +242,20 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     same = held.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
     equal = held.select("doc_id", "set_a", "set_b", "n_shingles").join(same, ["set_a", "set_b", "n_shingles"]).where("doc_id != rep")
     entries = without_ids(held, equal).select("doc_id", F.explode(join_keys(boundary, percent)).alias("key")).withColumn("key", F.col("key").bitwiseAND(KEY_BITS))
-    # Entries are compared only where a key has several sets.
-    shared = entries.groupBy("key").count().where("count > 1").select("key")
-    listed = cut_lineage(entries.join(shared, "key").distinct())
-    # Shingles of one passage have lists with the same members; one list of them is enough.
-    members = listed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-    listed = listed.join(members.groupBy("n", "members").agg(F.min("key").alias("key")).select("key"), "key")
-    heads = listed.groupBy("key").agg(F.min("doc_id").alias("head"))
     sizes = held.select("doc_id", "n_shingles").distinct()
-    listed = listed.join(heads, "key").join(sizes, "doc_id").join(sizes.toDF("head", "head_size"), "head")
+    listed = cut_lineage(shared_lists(entries, sizes))
 
     near = lambda x, y: f"{x} * 100 >= {percent} * {y} and {y} * 100 >= {percent} * {x}"
     pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
-    tried = listed.where("doc_id != head and " + near("n_shingles", "head_size")).select(F.col("doc_id").alias("x"), F.col("head").alias("y")).select(*pair).distinct()
+    tried = cut_lineage(listed.where("doc_id != head and " + near("n_shingles", "head_size")).select(F.col("doc_id").alias("x"), F.col("head").alias("y")).select(*pair).distinct())
     links = cut_lineage(verified(tried, held, docs, percent))
     groups = connected_components(links)
 
     # What is left: lists that still hold members of different groups.
-    labelled = listed.drop("head", "head_size").join(groups, listed["doc_id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("key")
-    marks = held.select("doc_id", "n_shingles", "marks").distinct()
-    open_lists = cut_lineage(labelled.join(mixed, "key", "semi").join(marks, ["doc_id", "n_shingles"]))
-    rest = across_groups(open_lists, percent)
+    labelled = listed.select("key", "doc_id", "n_shingles").distinct().join(groups, F.col("doc_id") == groups["node"], "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+    marks = held.select("doc_id", "n_shingles", *[F.coalesce(F.col("marks")[i], F.lit(0)).alias(m) for i, m in enumerate(MARK_COLUMNS)])
+    marks = marks.repartition("doc_id", "n_shingles").distinct()
+    rest = across_groups(labelled, marks, percent)
     found = verified(cut_lineage(rest.join(tried, ["a", "b"], "anti")), held, docs, percent)
     groups = connected_components(links.union(found))
 

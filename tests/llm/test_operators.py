@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,21 @@ def test_sequences_are_gapless_and_hold_the_tokens(docs, no_docs):
     assert packing.packed_sequences(no_docs, path).count() == 0
 
 
+def test_a_packing_task_keeps_a_bounded_number_of_words_and_leaves_none(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    text = " ".join(f"word{i} Other{i}." for i in range(200))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, None]})
+    cut = packing.piece_cutter(path, 4096, 1)(iter([batch]))
+    rows = next(cut).to_pylist()
+    assert 0 < len(packing.word_codes(path)) <= 20
+    assert next(cut, None) is None and not packing.word_codes(path)
+    ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1], "<u4")
+    assert [(r["doc_id"], r["length"], r["ids_crc32"]) for r in rows] == [(1, len(ids), zlib.crc32(ids.tobytes())), (2, 1, zlib.crc32(np.array([1], "<u4").tobytes()))]
+
+
 def test_quality_is_learned_and_held_out_texts_are_told_apart(spark):
     rng = random.Random(2)
     noise = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) + rng.choice(("###", "%%%")) for _ in range(40))

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickforge.llm.texts import cut_lineage, keyed, table
+from tickforge.llm.texts import cut_lineage, keyed, release_memory, table
 
 SEQUENCE_LENGTH = 4096
 OPEN_SEQUENCES = 2048
 END_ID = 1
 # Pieces that one packing task takes; each task ends with a few unfilled sequences.
 TASK_PIECES = 1_000_000
+# Most words whose token ids a process keeps.
 CACHED_WORDS = 1_000_000
 
 # Letters before this one have a lower case that doesn't depend on their neighbours.
@@ -56,6 +57,8 @@ class WordCodes(dict):
             code = array("I", ids).tobytes()
         else:
             code = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        if len(self) >= CACHED_WORDS:
+            self.clear()
         self[word] = code
         return code
 
@@ -73,8 +76,6 @@ def encode(texts: list[str], path: str) -> Iterator[bytes]:
     ids of a text are those of its words, and each word is encoded once.
     """
     known = word_codes(path)
-    if len(known) > CACHED_WORDS:
-        known.clear()
     for text in texts:
         yield b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
@@ -92,8 +93,11 @@ def stem(word: str) -> tuple[str, ...]:
     return (word.lower() if word.isalpha() and (word.isascii() or max(word) < LATIN_END) else word,)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
-    """Tokenise whole texts, end each with ``end_id``, and cut those over ``length`` tokens."""
+def piece_cutter(tokenizer: str, length: int, end_id: int):
+    """An Arrow scan that tokenises whole texts, ends each with ``end_id``, and cuts those over ``length`` tokens.
+
+    The words are forgotten when it ends; otherwise every Python worker would go on holding them.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +113,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
                         rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
                 doc, piece, start, size, crc = zip(*rows)
                 yield table({"doc_id": list(doc), "piece": list(piece), "start": list(start), "length": list(size), "ids_crc32": list(crc)}, {"doc_id": pa.int64(), "piece": pa.int32()})
+        word_codes(tokenizer).clear()
+        release_memory()
 
-    return keyed(docs).mapInArrow(cut, PIECES)
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID) -> DataFrame:
+    """Tokenise whole texts, end each with ``end_id``, and cut those over ``length`` tokens."""
+    return keyed(docs).mapInArrow(piece_cutter(tokenizer, length, end_id), PIECES)
 
 
 class OpenSequences:

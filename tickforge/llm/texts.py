@@ -7,6 +7,8 @@ one NumPy pass hashes the words of many documents. Words and shingles are
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -66,8 +68,19 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
+def release_memory() -> None:
+    """Give this process's free memory back to the machine, as Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most ``size`` bytes of text, or with one longer text, without copying."""
+    """Cut batches into runs of rows with at most ``size`` bytes of text, or with one longer text, without copying.
+
+    After the last one, memory that the work on them left free is released.
+    """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
@@ -76,6 +89,7 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: s
             last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(first, last - first)
             first = last
+    release_memory()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
